@@ -64,7 +64,9 @@ def price_common_date(positions: DataFrame, usable: DataFrame, days: int = 5) ->
     # Window days are bounded by the calendar, so broadcasting them is safe.
     closes = px.clean_closes(usable.join(F.broadcast(window_days), "date", "left_semi"))
     held = positions.select(*BOOK, "ticker").distinct()
-    hits = held.join(F.broadcast(windows), "as_of").join(closes, ["ticker", "date"])
+    # Each close meets the (at most ``days``) valuation dates whose window holds
+    # its day, then the positions by (ticker, as_of): equi-joins throughout.
+    hits = closes.join(F.broadcast(windows), "date").join(held, ["ticker", "as_of"])
     price_dates = hits.groupBy(*BOOK).agg(F.max("date").alias("price_date"))
     on_date = closes.select("ticker", F.col("date").alias("price_date"), F.col("close").alias("price"))
     return (

@@ -32,7 +32,7 @@ def clean_series(obs: DataFrame) -> DataFrame:
     parsed = cur.select(
         "series_id",
         F.when(F.col("observation_date").rlike(_DATE_PATTERN),
-               F.try_to_date(F.col("observation_date"), F.lit("yyyy-MM-dd"))).alias("date"),
+               F.try_to_date(F.col("observation_date"), "yyyy-MM-dd")).alias("date"),
         parse_number(strip_space("value")).alias("value"),
         "vintage_date",
     )

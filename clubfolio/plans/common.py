@@ -11,7 +11,7 @@ from clubfolio.functions import as_date
 from clubfolio.operators import positions as pos
 from clubfolio.operators import prices as px
 from clubfolio.operators import universe as uni
-from clubfolio.sources import tables
+from clubfolio.sources import sinks, tables
 
 # Run date used when a job is not given one: the last day of the data's year.
 DEFAULT_AS_OF = _dt.date(2025, 12, 31)
@@ -34,7 +34,7 @@ def current_positions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     """latest_positions at ``as_of`` with the valuation date as ``as_of``."""
     rows = sheet_rows(spark, data_dir)
     latest = pos.latest_positions(rows, sheet_status(rows), as_of)
-    return latest.withColumn("as_of", F.lit(as_date(as_of)))
+    return sinks.materialize(latest.withColumn("as_of", F.lit(as_date(as_of))))
 
 
 def usable_prices(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,11 +130,19 @@ def read_published(spark: SparkSession, root: str, fmt: str = "parquet",
     return reader.load(current_version(spark, root))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet in the shared folder and read it back.
+
+    Jobs use this for intermediate tables that several branches of a plan
+    read (positions, priced holdings, returns).  Without it every branch
+    would re-derive the table from the raw scans.  The written copy cuts the
+    lineage, survives the loss of the executors that computed it, and gives
+    the optimizer the table's real size, so a small one can be broadcast.
+    """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "clubfolio", "rdd"))
-    return df.checkpoint(eager=True)
+    path = os.path.join(shared_dir(spark), "clubfolio", "tables", uuid.uuid4().hex)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -173,7 +181,7 @@ def merge_snapshots(snaps: DataFrame, path: str) -> None:
         .drop("w")
         .dropDuplicates(["portfolio_id", "as_of", "ticker", "export_id"])
     )
-    _overwrite_partitions(_checkpointed(merged).repartition("as_of"), path, "as_of")
+    _overwrite_partitions(materialize(merged).repartition("as_of"), path, "as_of")
 
 
 PRICE_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume", "fetched_at"]
@@ -203,4 +211,4 @@ def merge_price_rows(bars: DataFrame, path: str) -> None:
         stored = spark.read.parquet(path).join(touched, "month", "left_semi")
         incoming = incoming.unionByName(stored.select(*PRICE_COLUMNS, "month"))
     merged = latest_delivery(incoming.drop("month")).withColumn("month", F.trunc("date", "month"))
-    _overwrite_partitions(_checkpointed(merged).repartition("month"), path, "month")
+    _overwrite_partitions(materialize(merged).repartition("month"), path, "month")
