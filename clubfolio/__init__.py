@@ -17,3 +17,21 @@ Layout:
 """
 
 __all__ = ["functions", "sources", "operators", "plans", "streaming"]
+
+
+def _ship_helpers_by_value() -> None:
+    """Send the package's Python helpers (pandas UDF bodies) to executors by value.
+
+    Executors then need no installed copy of the package, as with a job
+    submitted from a notebook or a zip that is not on the workers' path.
+    """
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_helpers_by_value()

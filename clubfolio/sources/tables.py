@@ -100,15 +100,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables.
 
     This is ``spark.checkpoint.dir`` as the session names it.  Jobs that write
-    intermediate tables put them here, never in a machine-local folder.
+    intermediate tables put them here, never in a machine-local folder.  A
+    session that names no checkpoint folder falls back to its warehouse
+    location, which holds managed tables and is shared storage as well.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job tables"
-        )
+        path = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_clubfolio_work")
     return path
 
 
