@@ -6,19 +6,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from clubfolio.functions import utc_date
 from clubfolio.operators import positions as pos
 from clubfolio.plans.common import DEFAULT_AS_OF, sheet_rows, sheet_status
-from clubfolio.sources import sinks, tables
+from clubfolio.sources import handoff, sinks, tables
 
 SNAPSHOT_COLUMNS = ["portfolio_id", "as_of", "ticker", "shares", "name", "sector"]
 
 
-class PositionRuleError(ValueError):
-    """A sheet export broke a position rule; nothing of it was written."""
-
-
 def canonicalize_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map, clean and date every export into canonical position rows."""
     rows = sheet_rows(spark, data_dir)
@@ -71,7 +67,7 @@ def run_position_sync(sheets: DataFrame, snapshot_path: str, latest_path: str,
     latest = stored.join(newest, ["portfolio_id", "as_of"]).select(
         "portfolio_id", F.col("as_of").alias("snapshot_date"), "ticker", "shares", "name", "sector"
     )
-    sinks.publish(latest, latest_path, fmt="csv")
+    handoff.write_positions(latest, latest_path)
     status.unpersist()
     return violations
 
@@ -114,11 +110,49 @@ def approx_ticker_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-LATEST_POSITIONS_CSV = T.StructType([
-    T.StructField("portfolio_id", T.LongType()),
-    T.StructField("snapshot_date", T.DateType()),
-    T.StructField("ticker", T.StringType()),
-    T.StructField("shares", T.DoubleType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("sector", T.StringType()),
-])
+def finished_days(spark: SparkSession, progress_path: str) -> set:
+    """Days already synced, from the progress table (one marker row per day)."""
+    if not sinks.path_exists(spark, progress_path):
+        return set()
+    return {r["day"] for r in spark.read.parquet(progress_path).select("day").distinct().collect()}
+
+
+def sync_day_by_day(sheets: DataFrame, work_dir: str, days_per_step: int = 1,
+                    stop_after_steps: int | None = None) -> bool:
+    """Sync exports in order of their UTC day, recording progress after each step.
+
+    Each step merges the snapshots of its days (a portfolio-day is replaced,
+    never appended to) and then appends the finished days to the progress
+    table.  A restart skips finished days; if a run stops between the merge
+    and the progress write, the restart merges the same exports again, which
+    changes nothing.  Only the distinct export days reach the driver, a
+    calendar-sized list.  Returns True when every day is done.
+    """
+    spark = sheets.sparkSession
+    snap = os.path.join(work_dir, "snapshots")
+    progress = os.path.join(work_dir, "progress")
+    done = finished_days(spark, progress)
+    dated = sheets.withColumn("_day", utc_date("exported_at"))
+    days = sorted(r["_day"] for r in dated.select("_day").distinct().collect())
+    pending = [d for d in days if d not in done]
+    steps = [pending[i:i + days_per_step] for i in range(0, len(pending), days_per_step)]
+    for n, step in enumerate(steps):
+        if stop_after_steps is not None and n >= stop_after_steps:
+            return False
+        batch = dated.filter(F.col("_day").isin(step)).drop("_day")
+        rows = pos.clean_sheet_rows(batch)
+        sinks.merge_snapshots(pos.snapshots(rows, pos.export_status(rows)), snap)
+        marks = spark.createDataFrame([(d,) for d in step], "day date")
+        marks.write.mode("append").parquet(progress)
+    return True
+
+
+def position_sync_restart(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                          days_per_step: int = 7) -> DataFrame:
+    """Sync day by day, stop part-way, restart, and return the final snapshots."""
+    work_dir = work_dir or tables.new_work_dir(spark, "position_sync_restart")
+    sheets = tables.position_sheets(spark, data_dir)
+    sync_day_by_day(sheets, work_dir, days_per_step, stop_after_steps=1)
+    sync_day_by_day(sheets, work_dir, days_per_step, stop_after_steps=2)
+    sync_day_by_day(sheets, work_dir, days_per_step)
+    return read_snapshots(spark, os.path.join(work_dir, "snapshots")).select(*SNAPSHOT_COLUMNS)

@@ -41,6 +41,9 @@ CSV_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# An unquoted empty cell is null and a quoted one ("") the empty string.  The
+# reader's null marker must differ from "" for the two to stay apart, so it is
+# a NUL character, which never stands alone in an unquoted cell.
 CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -48,7 +51,7 @@ CSV_READ_OPTIONS = {
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
     "enforceSchema": "false",
     "mode": "FAILFAST",
@@ -145,7 +148,7 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _hadoop_fs(spark, path)
     return bool(fs.exists(p))
 
@@ -169,7 +172,7 @@ def merge_snapshots(snaps: DataFrame, path: str) -> None:
     spark = snaps.sparkSession
     cols = ["portfolio_id", "ticker", "shares", "name", "sector", "export_id", "exported_at", "as_of"]
     incoming = snaps.select(*cols)
-    if _path_exists(spark, path):
+    if path_exists(spark, path):
         touched = incoming.select("as_of").distinct()
         stored = spark.read.parquet(path).join(touched, "as_of", "left_semi").select(*cols)
         incoming = incoming.unionByName(stored)
@@ -206,7 +209,7 @@ def merge_price_rows(bars: DataFrame, path: str) -> None:
     """
     spark = bars.sparkSession
     incoming = bars.select(*PRICE_COLUMNS).withColumn("month", F.trunc("date", "month"))
-    if _path_exists(spark, path):
+    if path_exists(spark, path):
         touched = incoming.select("month").distinct()
         stored = spark.read.parquet(path).join(touched, "month", "left_semi")
         incoming = incoming.unionByName(stored.select(*PRICE_COLUMNS, "month"))
