@@ -81,7 +81,7 @@ def solve(m: DataFrame) -> DataFrame:
         "i23": (c("c12") * c("c13") - c("c11") * c("c23")),
         "i33": (c("c11") * c("c22") - c("c12") * c("c12")),
     }
-    m = m.withColumns({k: F.when(ok, v / c("_det")) for k, v in inv.items()})
+    m = m.withColumns({k: F.when(ok, F.try_divide(v, c("_det"))) for k, v in inv.items()})
     m = m.withColumns({
         "b1": c("i11") * c("cy1") + c("i12") * c("cy2") + c("i13") * c("cy3"),
         "b2": c("i12") * c("cy1") + c("i22") * c("cy2") + c("i23") * c("cy3"),
@@ -95,17 +95,18 @@ def solve(m: DataFrame) -> DataFrame:
     })
     m = m.withColumn("ssr", F.greatest(c("sst") - c("ess_raw"), F.lit(0.0)))
     m = m.withColumn("ess", c("sst") - c("ssr"))
-    m = m.withColumn("s2", c("ssr") / c("df_resid"))
+    m = m.withColumn("s2", F.try_divide(c("ssr"), c("df_resid")))
     quad = (
         c("m1") * c("m1") * c("i11") + c("m2") * c("m2") * c("i22") + c("m3") * c("m3") * c("i33")
         + F.lit(2.0) * (c("m1") * c("m2") * c("i12") + c("m1") * c("m3") * c("i13")
                         + c("m2") * c("m3") * c("i23"))
     )
+    s2n = F.try_divide(c("s2"), c("n"))
     m = m.withColumns({
-        "se0": F.sqrt(c("s2") / c("n") * (F.lit(1.0) + quad)),
-        "se1": F.sqrt(c("s2") / c("n") * c("i11")),
-        "se2": F.sqrt(c("s2") / c("n") * c("i22")),
-        "se3": F.sqrt(c("s2") / c("n") * c("i33")),
+        "se0": F.sqrt(s2n * (F.lit(1.0) + quad)),
+        "se1": F.sqrt(s2n * c("i11")),
+        "se2": F.sqrt(s2n * c("i22")),
+        "se3": F.sqrt(s2n * c("i33")),
     })
     return m
 
@@ -139,12 +140,13 @@ def fit_statistics(fits: DataFrame, keys) -> DataFrame:
     ok = c("status") == F.lit("ok")
     r2 = F.try_divide(c("ess"), c("sst"))
     f_stat = F.try_divide(c("ess") / F.lit(float(K)), c("s2"))
-    log_lik = -c("n") / F.lit(2.0) * (F.lit(math.log(2 * math.pi)) + F.log(c("ssr") / c("n")) + F.lit(1.0))
+    log_lik = -c("n") / F.lit(2.0) * (F.lit(math.log(2 * math.pi)) + F.log(F.try_divide(c("ssr"), c("n")))
+                                      + F.lit(1.0))
     out = fits.select(
         *keys, c("n").cast("long").alias("n_obs"), F.lit(K).alias("df_model"),
         F.when(ok, c("df_resid")).alias("df_resid"),
         F.when(ok, r2).alias("r2"),
-        F.when(ok, F.lit(1.0) - (F.lit(1.0) - r2) * (c("n") - 1) / c("df_resid")).alias("adj_r2"),
+        F.when(ok, F.lit(1.0) - F.try_divide((F.lit(1.0) - r2) * (c("n") - 1), c("df_resid"))).alias("adj_r2"),
         F.when(ok, f_stat).alias("f_stat"),
         F.when(ok, log_lik).alias("log_lik"),
         "status",
