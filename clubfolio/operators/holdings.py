@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubfolio.functions import strip_space
+from clubfolio.functions import as_date, strip_space
 from clubfolio.operators import prices as px
 
 BOOK = ["portfolio_id", "as_of"]
@@ -52,14 +52,18 @@ def price_windows(usable: DataFrame, as_ofs: DataFrame, days: int = 5) -> DataFr
     return wanted.join(numbered, "day_no").select("as_of", "date").distinct()
 
 
-def price_common_date(positions: DataFrame, usable: DataFrame, days: int = 5) -> DataFrame:
+def price_common_date(positions: DataFrame, usable: DataFrame, days: int = 5, as_of=None) -> DataFrame:
     """Positions with ``price_date`` (per portfolio and as_of) and ``price``.
 
     ``price_date`` is null when none of the portfolio's tickers has a close in
     the window; ``price`` is null when the ticker has no close on that day.
+    When every position has the same valuation date, pass it as ``as_of``: the
+    window is then a top-``days`` of the market days, a single small stage.
     """
-    as_ofs = positions.select("as_of").distinct()
-    windows = price_windows(usable, as_ofs, days)
+    if as_of is not None:
+        windows = px.recent_window(usable, as_of, days).withColumn("as_of", F.lit(as_date(as_of)))
+    else:
+        windows = price_windows(usable, positions.select("as_of").distinct(), days)
     window_days = windows.select("date").distinct()
     # Window days are bounded by the calendar, so broadcasting them is safe.
     closes = px.clean_closes(usable.join(F.broadcast(window_days), "date", "left_semi"))
@@ -168,8 +172,6 @@ def daily_values(positions: DataFrame, usable: DataFrame, as_of) -> DataFrame:
 
     Only positions with non-null shares count; no price is carried forward.
     """
-    from clubfolio.functions import as_date
-
     counted = positions.filter(F.col("shares").isNotNull()).select("portfolio_id", "ticker", "shares")
     n = counted.groupBy("portfolio_id").agg(F.count(F.lit(1)).alias("n"))
     held = counted.select("ticker").distinct()

@@ -63,6 +63,17 @@ def _book_bars(spark, data_dir, holdings, as_of, months):
     return ret.book_bars(holdings, bars, PID)
 
 
+def _returns(spark, data_dir, as_of, months, holdings=None):
+    """(holdings, ticker returns, portfolio returns), each computed once."""
+    holdings = holdings if holdings is not None else _holdings(spark, data_dir, as_of)
+    bars = sinks.materialize(_book_bars(spark, data_dir, holdings, as_of, months))
+    if bars.isEmpty() and not holdings.isEmpty():
+        raise EmptyPriceHistoryError(f"no month-end prices for the held tickers up to {as_of}")
+    rets = sinks.materialize(ret.ticker_returns(bars, PID))
+    weights = sinks.materialize(ret.book_weights(holdings, PID))
+    return holdings, rets, ret.portfolio_returns(weights, rets, PID)
+
+
 def ticker_monthly_returns(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                            months: int = LOOKBACK_MONTHS) -> DataFrame:
     """Monthly returns of each held ticker over its portfolio's numbered months."""
@@ -70,17 +81,10 @@ def ticker_monthly_returns(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
     return ret.ticker_returns(_book_bars(spark, data_dir, holdings, as_of, months), PID)
 
 
-def _portfolio_returns(spark, data_dir, as_of, months):
-    holdings = _holdings(spark, data_dir, as_of)
-    rets = sinks.materialize(ret.ticker_returns(_book_bars(spark, data_dir, holdings, as_of, months), PID))
-    weights = sinks.materialize(ret.book_weights(holdings, PID))
-    return holdings, rets, ret.portfolio_returns(weights, rets, PID)
-
-
 def portfolio_monthly_returns(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                               months: int = LOOKBACK_MONTHS) -> DataFrame:
     """Monthly returns of each portfolio held at today's weights."""
-    return _portfolio_returns(spark, data_dir, as_of, months)[2]
+    return _returns(spark, data_dir, as_of, months)[2]
 
 
 def weight_violations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -89,21 +93,25 @@ def weight_violations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
     return ret.weight_check(weights, PID).filter(~F.col("weights_ok")).drop("weights_ok")
 
 
+def _regression_rows(spark, data_dir, as_of, months=LOOKBACK_MONTHS):
+    """(holdings, regression rows) with the holdings computed once."""
+    holdings, _, port = _returns(spark, data_dir, as_of, months)
+    factors = factor_file_load(spark, data_dir)
+    return holdings, sinks.materialize(ret.regression_input(port, factors, PID))
+
+
 def regression_input(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                      months: int = LOOKBACK_MONTHS) -> DataFrame:
     """Portfolio excess returns aligned with the factors of the same month."""
-    factors = factor_file_load(spark, data_dir)
-    return sinks.materialize(
-        ret.regression_input(portfolio_monthly_returns(spark, data_dir, as_of, months), factors, PID)
-    )
+    return _regression_rows(spark, data_dir, as_of, months)[1]
 
 
 # --- factor model ----------------------------------------------------------------
 
 def _fits(spark, data_dir, as_of):
     """(regression rows, fits) for every valued portfolio, including those without rows."""
-    rows = regression_input(spark, data_dir, as_of)
-    books = _holdings(spark, data_dir, as_of).select("portfolio_id").distinct()
+    holdings, rows = _regression_rows(spark, data_dir, as_of)
+    books = holdings.select("portfolio_id").distinct()
     moments = reg.moments(rows, PID)
     fits = sinks.materialize(reg.solve(books.join(moments, PID, "left").fillna({"n": 0})))
     return rows, fits
@@ -258,7 +266,7 @@ def benchmark_relative_returns(spark: SparkSession, data_dir: str, as_of=DEFAULT
 
 def holding_return_correlations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Pairwise correlation of the held tickers' monthly returns over kept months."""
-    _, rets, port = _portfolio_returns(spark, data_dir, as_of, LOOKBACK_MONTHS)
+    _, rets, port = _returns(spark, data_dir, as_of, LOOKBACK_MONTHS)
     return ret.pair_correlations(rets, port)
 
 

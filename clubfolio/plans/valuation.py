@@ -15,9 +15,11 @@ from clubfolio.sources import sinks, tables
 HOLDINGS_COLUMNS = ["portfolio_id", "as_of", "ticker", "shares", "price", "value", "weight"]
 
 
-def _priced_common(spark: SparkSession, data_dir: str, as_of) -> DataFrame:
-    positions = current_positions(spark, data_dir, as_of).select("portfolio_id", "as_of", "ticker", "shares")
-    return sinks.materialize(hold.price_common_date(positions, usable_prices(spark, data_dir)))
+def _priced_common(spark: SparkSession, data_dir: str, as_of, positions: DataFrame | None = None) -> DataFrame:
+    if positions is None:
+        positions = current_positions(spark, data_dir, as_of)
+    positions = positions.select("portfolio_id", "as_of", "ticker", "shares")
+    return sinks.materialize(hold.price_common_date(positions, usable_prices(spark, data_dir), as_of=as_of))
 
 
 def latest_prices(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -25,10 +27,15 @@ def latest_prices(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> Da
     return _priced_common(spark, data_dir, as_of).select("portfolio_id", "ticker", "price_date", "price")
 
 
-def holdings_valuation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Holdings valued at each portfolio's common price date, with weights."""
+def holdings_valuation(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                       positions: DataFrame | None = None) -> DataFrame:
+    """Holdings valued at each portfolio's common price date, with weights.
+
+    ``positions`` may pass in the current positions when the caller already
+    has them.
+    """
     return sinks.materialize(
-        hold.value_positions(_priced_common(spark, data_dir, as_of)).select(*HOLDINGS_COLUMNS)
+        hold.value_positions(_priced_common(spark, data_dir, as_of, positions)).select(*HOLDINGS_COLUMNS)
     )
 
 
@@ -63,8 +70,8 @@ def _with_sector(holdings: DataFrame, positions: DataFrame, keys) -> DataFrame:
 
 def sector_weights(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Weight, value and position count per portfolio and sector."""
-    h = holdings_valuation(spark, data_dir, as_of)
     p = current_positions(spark, data_dir, as_of)
+    h = holdings_valuation(spark, data_dir, as_of, p)
     return hold.sector_weights(_with_sector(h, p, ["portfolio_id"])).select(
         "portfolio_id", "sector", "positions", "value", "weight"
     )
@@ -142,6 +149,7 @@ def positions_current_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
                              export_dir: str | None = None) -> DataFrame:
     """Write current positions with prices and weights as one CSV file; return what was written."""
     export_dir = export_dir or os.path.join(tables.new_work_dir(spark, "exports"), "positions_current")
-    out = positions_current(holdings_valuation(spark, data_dir, as_of), current_positions(spark, data_dir, as_of))
+    p = current_positions(spark, data_dir, as_of)
+    out = positions_current(holdings_valuation(spark, data_dir, as_of, p), p)
     sinks.publish(out, export_dir, fmt="csv", single_file=True)
     return sinks.read_published(spark, export_dir, fmt="csv", schema=out.schema)
