@@ -84,11 +84,14 @@ def clean_factors(lines: DataFrame, order: list[str] | None = None) -> DataFrame
 
 
 def validate_factors(factors: DataFrame) -> None:
-    """Raise when the clean table is empty or repeats a month (runs one small action)."""
-    dup = factors.groupBy("month").count().filter(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise FactorFileError(f"month {dup[0]['month']} appears on two monthly lines")
-    if factors.limit(1).count() == 0:
+    """Raise when the clean table is empty or repeats a month (one small action)."""
+    check = factors.groupBy("month").count().agg(
+        F.count(F.lit(1)).alias("months"),
+        F.max(F.when(F.col("count") > 1, F.col("month"))).alias("repeated"),
+    ).collect()[0]
+    if check["repeated"] is not None:
+        raise FactorFileError(f"month {check['repeated']} appears on two monthly lines")
+    if check["months"] == 0:
         raise FactorFileError("factor file has no monthly rows")
 
 

@@ -70,7 +70,7 @@ def _returns(spark, data_dir, as_of, months, holdings=None):
     if bars.isEmpty() and not holdings.isEmpty():
         raise EmptyPriceHistoryError(f"no month-end prices for the held tickers up to {as_of}")
     rets = sinks.materialize(ret.ticker_returns(bars, PID))
-    weights = sinks.materialize(ret.book_weights(holdings, PID))
+    weights = ret.book_weights(holdings, PID)
     return holdings, rets, ret.portfolio_returns(weights, rets, PID)
 
 

@@ -45,33 +45,41 @@ def export_file_name(portfolio_id: int, export_id: int) -> str:
     return f"{portfolio_id}_{export_id}.csv"
 
 
+def _row(pid=None, eid=None, error=None, cells=None):
+    row = {"portfolio_id": pid, "export_id": eid, "_error": error}
+    row.update({c: (cells or {}).get(c) for c in SHEET_COLUMNS})
+    return row
+
+
 def _parse_files(batches):
+    names = [f.name for f in SHEET_EXPORT_SCHEMA.fields]
     for pdf in batches:
         out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             name = os.path.basename(path)
             m = FILE_NAME.search(name)
             if not m:
-                out.append({"_error": f"unexpected file name {name}"})
+                out.append(_row(error=f"unexpected file name {name}"))
                 continue
             pid, eid = int(m["portfolio_id"]), int(m["export_id"])
             reader = csv.reader(io.StringIO(bytes(content).decode("utf-8"), newline=""))
             header = next(reader, None)
-            names = [h.strip() for h in header] if header else []
-            missing = [c for c in REQUIRED_COLUMNS if c not in names]
+            header_names = [h.strip() for h in header] if header else []
+            missing = [c for c in REQUIRED_COLUMNS if c not in header_names]
             if missing:
-                out.append({"portfolio_id": pid, "export_id": eid,
-                            "_error": f"{name}: header lacks {missing}"})
+                out.append(_row(pid, eid, f"{name}: header lacks {missing}"))
                 continue
-            index = {c: names.index(c) for c in SHEET_COLUMNS if c in names}
+            index = {c: header_names.index(c) for c in SHEET_COLUMNS if c in header_names}
             for cells in reader:
-                row = {"portfolio_id": pid, "export_id": eid, "_error": None}
-                for c in SHEET_COLUMNS:
-                    i = index.get(c)
-                    v = cells[i] if i is not None and i < len(cells) else ""
-                    row[c] = v if v != "" else None
-                out.append(row)
-        yield pd.DataFrame(out, columns=[f.name for f in SHEET_EXPORT_SCHEMA.fields])
+                values = {}
+                for c, i in index.items():
+                    v = cells[i] if i < len(cells) else ""
+                    values[c] = v if v != "" else None
+                out.append(_row(pid, eid, None, values))
+        frame = pd.DataFrame(out, columns=names).astype(
+            {"portfolio_id": "Int64", "export_id": "Int64", **{c: object for c in names[2:]}}
+        )
+        yield frame
 
 
 def parse_sheet_exports(spark: SparkSession, path: str) -> DataFrame:
