@@ -81,8 +81,7 @@ def price_common_date(positions: DataFrame, usable: DataFrame, days: int = 5, as
 
 def price_per_ticker(positions: DataFrame, usable: DataFrame, as_of) -> DataFrame:
     """Positions with each ticker's own last clean close on or before ``as_of``."""
-    held = positions.select("ticker").distinct()
-    last = px.last_close(usable.join(held, "ticker", "left_semi"), as_of).select(
+    last = px.last_close(usable, as_of).select(
         "ticker", F.col("close_date").alias("price_date"), F.col("close").alias("price")
     )
     return positions.join(last, "ticker", "left")
@@ -174,10 +173,7 @@ def daily_values(positions: DataFrame, usable: DataFrame, as_of) -> DataFrame:
     """
     counted = positions.filter(F.col("shares").isNotNull()).select("portfolio_id", "ticker", "shares")
     n = counted.groupBy("portfolio_id").agg(F.count(F.lit(1)).alias("n"))
-    held = counted.select("ticker").distinct()
-    closes = px.clean_closes(
-        usable.filter(F.col("date") <= F.lit(as_date(as_of))).join(held, "ticker", "left_semi")
-    )
+    closes = px.clean_closes(usable.filter(F.col("date") <= F.lit(as_date(as_of))))
     per_day = counted.join(closes, "ticker").groupBy("portfolio_id", "date").agg(
         F.sum(F.col("shares") * F.col("close")).alias("value"),
         F.count(F.lit(1)).alias("positions"),

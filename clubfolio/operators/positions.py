@@ -22,25 +22,52 @@ from clubfolio.functions import (
 )
 
 
-def clean_sheet_rows(sheets: DataFrame) -> DataFrame:
+# Sheet header of each canonical column; name and sector are optional.
+DEFAULT_MAPPING = {"ticker": "TICKER", "shares": "SHARES", "name": "STOCK", "sector": "SECTOR"}
+
+
+class SheetMappingError(ValueError):
+    """The column mapping lacks ticker or shares, or names a column the sheet lacks."""
+
+
+def check_mapping(columns, mapping: dict[str, str]) -> None:
+    """Raise unless ticker and shares are mapped and every mapped column exists.
+
+    Names are compared case-sensitively, as the sheet's header is typed.
+    """
+    missing = [k for k in ("ticker", "shares") if k not in mapping]
+    if missing:
+        raise SheetMappingError(f"mapping lacks {missing}")
+    absent = [mapping[k] for k in ("ticker", "shares", "name", "sector") if k in mapping
+              and mapping[k] not in columns]
+    if absent:
+        raise SheetMappingError(f"sheet lacks mapped column(s) {absent}; it has {list(columns)}")
+
+
+def clean_sheet_rows(sheets: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
     """Every sheet row with its cleaned ticker and parsed shares.
 
+    ``mapping`` names the sheet column behind each canonical column.
     Columns: export_id, portfolio_id, exported_at, as_of, sheet_row, ticker
     ('' when blank), shares (null when empty or junk), junk, raw_shares, name,
     sector.
     """
+    mapping = mapping or DEFAULT_MAPPING
+    check_mapping(sheets.columns, mapping)
+    ticker, shares = F.col(mapping["ticker"]), F.col(mapping["shares"])
+    optional = {k: (F.col(mapping[k]) if k in mapping else F.lit(None).cast("string")) for k in ("name", "sector")}
     return sheets.select(
         "export_id",
         "portfolio_id",
         "exported_at",
         utc_date("exported_at").alias("as_of"),
         "sheet_row",
-        clean_ticker("TICKER").alias("ticker"),
-        parse_shares("SHARES").alias("shares"),
-        is_junk_shares("SHARES").alias("junk"),
-        F.col("SHARES").alias("raw_shares"),
-        F.col("STOCK").alias("name"),
-        F.col("SECTOR").alias("sector"),
+        clean_ticker(ticker).alias("ticker"),
+        parse_shares(shares).alias("shares"),
+        is_junk_shares(shares).alias("junk"),
+        shares.alias("raw_shares"),
+        optional["name"].alias("name"),
+        optional["sector"].alias("sector"),
     )
 
 

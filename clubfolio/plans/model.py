@@ -57,9 +57,7 @@ def _holdings(spark, data_dir, as_of):
 
 
 def _book_bars(spark, data_dir, holdings, as_of, months):
-    held = holdings.select("ticker").distinct()
-    usable = usable_prices(spark, data_dir).join(held, "ticker", "left_semi")
-    bars = px.monthly_bars(usable, lookback_start(as_of, months), as_of)
+    bars = px.monthly_bars(usable_prices(spark, data_dir), lookback_start(as_of, months), as_of)
     return ret.book_bars(holdings, bars, PID)
 
 
@@ -199,8 +197,7 @@ def factor_model_history(spark: SparkSession, data_dir: str, months: int = LOOKB
     keys = ["portfolio_id", "as_of"]
     hist = holdings_history(spark, data_dir)
     weights = sinks.materialize(ret.book_weights(hist, keys))
-    held = weights.select("ticker").distinct()
-    usable = usable_prices(spark, data_dir).join(held, "ticker", "left_semi")
+    usable = usable_prices(spark, data_dir)
     full = px.monthly_bars(usable).select("ticker", "month", "close")
     closes = px.clean_closes(usable).withColumn("month", F.trunc("date", "month"))
     ticker_asof = weights.select("ticker", "as_of").distinct().withColumn("month", F.trunc("as_of", "month"))
@@ -253,8 +250,8 @@ def benchmark_relative_returns(spark: SparkSession, data_dir: str, as_of=DEFAULT
         "portfolio_id", F.col("ticker").alias("benchmark")
     ).distinct()
     names = bench.select(F.col("benchmark").alias("ticker")).distinct()
-    usable = usable_prices(spark, data_dir).join(names, "ticker", "left_semi")
-    bret = ret.calendar_returns(px.monthly_bars(usable, None, as_of)).select(
+    bars = px.monthly_bars(usable_prices(spark, data_dir), None, as_of).join(names, "ticker", "left_semi")
+    bret = ret.calendar_returns(bars).select(
         F.col("ticker").alias("benchmark"), "month", F.col("ret").alias("benchmark_return")
     )
     port = portfolio_monthly_returns(spark, data_dir, as_of)
@@ -282,12 +279,12 @@ def watchlist_performance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     names = watch.select("ticker").distinct()
     d = as_date(as_of)
     cutoffs = {"last": d, "m1": add_months(d, -1), "m3": add_months(d, -3), "m12": add_months(d, -12)}
-    usable = usable_prices(spark, data_dir).filter(F.col("date") <= F.lit(d)).join(names, "ticker", "left_semi")
+    usable = usable_prices(spark, data_dir).filter(F.col("date") <= F.lit(d))
     aggs = [
         F.max(F.when(F.col("date") <= F.lit(c), F.struct("date", "fetched_at", "close"))).alias(k)
         for k, c in cutoffs.items()
     ]
-    closes = usable.groupBy("ticker").agg(*aggs)
+    closes = usable.groupBy("ticker").agg(*aggs).join(names, "ticker", "left_semi")
     out = watch.join(closes, "ticker", "left")
 
     def r(k):
@@ -298,3 +295,39 @@ def watchlist_performance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
         F.col("last.close").alias("last_close"),
         r("m1").alias("ret_1m"), r("m3").alias("ret_3m"), r("m12").alias("ret_12m"),
     )
+
+
+def run_factor_model(spark: SparkSession, data_dir: str, holdings_root: str, out_root: str,
+                     as_of=DEFAULT_AS_OF, months: int = LOOKBACK_MONTHS) -> dict[str, str]:
+    """The model job over the holdings the valuation job handed on.
+
+    Reads weights from the holdings CSV table, reports portfolios whose
+    weights do not sum to 1 (they are not fitted), fails when no price
+    history exists for the held tickers or the factor file is missing, and
+    stores coefficients, fit statistics and residual diagnostics as tables.
+    Returns the folder of each table written.
+    """
+    import os
+
+    from clubfolio.sources import handoff
+
+    holdings = sinks.materialize(handoff.read_holdings(spark, holdings_root))
+    factors = factor_file_load(spark, data_dir)
+    _, _, port = _returns(spark, data_dir, as_of, months, holdings)
+    rows = sinks.materialize(ret.regression_input(port, factors, PID))
+    books = holdings.select("portfolio_id").distinct()
+    fits = sinks.materialize(reg.solve(books.join(reg.moments(rows, PID), PID, "left").fillna({"n": 0})))
+    weights = ret.book_weights(holdings, PID)
+    tables_out = {
+        "weight_violations": ret.weight_check(weights, PID).filter(~F.col("weights_ok")).drop("weights_ok"),
+        "coefficients": reg.coefficient_table(fits, PID).select(
+            "portfolio_id", "term", "coef", "std_err", "t_stat", "p_value", "ci_low", "ci_high", "status"),
+        "fit_statistics": reg.fit_statistics(fits, PID),
+        "residual_diagnostics": fits.select("portfolio_id", "status").join(
+            reg.residual_diagnostics(rows, fits, PID), PID, "left"),
+    }
+    written = {}
+    for name, df in tables_out.items():
+        written[name] = os.path.join(out_root, name)
+        sinks.publish(df, written[name])
+    return written

@@ -34,7 +34,9 @@ def clean_daily_prices(spark: SparkSession, data_dir: str, start=DEFAULT_START,
     usable = usable_prices(spark, data_dir).filter(
         F.col("date").between(F.lit(as_date(start)), F.lit(as_date(end)))
     )
-    return px.current_bars(usable.join(tracked, "ticker", "left_semi"))
+    # Reduce to one bar per ticker and day first (map-side partial aggregation
+    # collapses a hot ticker's repeats), then keep the tracked tickers.
+    return px.current_bars(usable).join(tracked, "ticker", "left_semi")
 
 
 def check_unique_bars(bars: DataFrame) -> None:
@@ -80,8 +82,8 @@ def recent_prices(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days:
     held = current_positions(spark, data_dir, as_of).select("ticker").distinct()
     # The window has at most ``days`` rows, so it is broadcast.
     window = F.broadcast(px.recent_window(usable, as_of, days))
-    return px.clean_closes(
-        usable.join(window, "date", "left_semi").join(held, "ticker", "left_semi")
+    return px.clean_closes(usable.join(window, "date", "left_semi")).join(
+        held, "ticker", "left_semi"
     ).select("ticker", "date", "close")
 
 
@@ -95,7 +97,7 @@ def price_history(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     usable = usable_prices(spark, data_dir).filter(
         F.col("date").between(F.lit(start), F.lit(as_date(as_of)))
     )
-    return px.clean_closes(usable.join(held, "ticker", "left_semi")).select("ticker", "date", "close")
+    return px.clean_closes(usable).join(held, "ticker", "left_semi").select("ticker", "date", "close")
 
 
 def approx_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:

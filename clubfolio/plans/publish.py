@@ -66,11 +66,13 @@ def nightly_portfolio_run(spark: SparkSession, data_dir: str, out_dir: str | Non
                           as_of=DEFAULT_AS_OF) -> DataFrame:
     """Run the club's whole workload for one date and return what each step wrote.
 
-    Steps: sync sheets into snapshots and latest positions; publish clean
-    prices, holdings and universe; value holdings; load factors; fit every
-    portfolio's model and publish coefficients, fit statistics and residual
-    diagnostics; write the dashboard exports.  The summary has one row per
-    table written.
+    Steps, each reading what the previous one handed on: sync sheets into
+    snapshots and the latest-positions CSV; publish clean prices, holdings
+    and universe; value the synced positions into the holdings CSV; fit every
+    portfolio's model from those weights and publish coefficients, fit
+    statistics and residual diagnostics; align macro series with the factor
+    months; write the dashboard exports.  The summary has one row per table
+    written.
     """
     from clubfolio.plans import macro, model, positions, valuation
 
@@ -92,17 +94,19 @@ def nightly_portfolio_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     cleaned = write_cleaned_tables(spark, data_dir, os.path.join(out_dir, "cleaned"), as_of)
     record("prices", "prices", cleaned, os.path.join(out_dir, "cleaned", "prices"))
 
-    model_dir = os.path.join(out_dir, "model")
-    outputs = {
-        "coefficients": model.factor_model_coefficients(spark, data_dir, as_of),
-        "fit_statistics": model.factor_model_fit_statistics(spark, data_dir, as_of),
-        "residual_diagnostics": model.factor_model_residual_diagnostics(spark, data_dir, as_of),
-        "macro_panel": macro.macro_monthly_panel(spark, data_dir),
-    }
-    for name, df in outputs.items():
-        path = os.path.join(model_dir, name)
-        sinks.publish(df, path)
+    holdings = valuation.run_valuation(
+        spark, data_dir, os.path.join(sync_dir, "positions_latest"),
+        os.path.join(out_dir, "valuation", "holdings_latest"),
+        os.path.join(out_dir, "valuation", "violations"), as_of)
+    record("valuation", "holdings", holdings, os.path.join(out_dir, "valuation", "holdings_latest"))
+
+    written = model.run_factor_model(spark, data_dir, os.path.join(out_dir, "valuation", "holdings_latest"),
+                                     os.path.join(out_dir, "model"), as_of)
+    for name, path in written.items():
         record("model", name, sinks.read_published(spark, path), path)
+    panel = os.path.join(out_dir, "model", "macro_panel")
+    sinks.publish(macro.macro_monthly_panel(spark, data_dir), panel)
+    record("model", "macro_panel", sinks.read_published(spark, panel), panel)
 
     export_dir = os.path.join(out_dir, "exports")
     summary_df = valuation.portfolio_summary_export(spark, data_dir, as_of,

@@ -37,8 +37,7 @@ def universe_unpriced_tickers(spark: SparkSession, data_dir: str, as_of=DEFAULT_
     usable = usable_prices(spark, data_dir)
     window = F.broadcast(px.recent_window(usable, as_of, days))
     recent = usable.join(window, "date", "left_semi").select("ticker").distinct()
-    names = tracked.select("ticker").distinct()
-    last = px.last_close(usable.join(names, "ticker", "left_semi"), as_of).select(
+    last = px.last_close(usable, as_of).select(
         "ticker", F.col("close_date").alias("last_close_date")
     )
     return (

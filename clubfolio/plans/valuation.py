@@ -153,3 +153,30 @@ def positions_current_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     out = positions_current(holdings_valuation(spark, data_dir, as_of, p), p)
     sinks.publish(out, export_dir, fmt="csv", single_file=True)
     return sinks.read_published(spark, export_dir, fmt="csv", schema=out.schema)
+
+
+def run_valuation(spark: SparkSession, data_dir: str, positions_root: str, holdings_root: str,
+                  violations_root: str | None = None, as_of=DEFAULT_AS_OF, mode: str = "common_date") -> DataFrame:
+    """The valuation job over the positions the sync job handed on.
+
+    Reads the latest-positions CSV table (tickers re-cleaned), prices it from
+    the price table (``mode`` 'common_date' or 'per_ticker'), writes the
+    portfolios that cannot be valued with their rule to ``violations_root``
+    and replaces the holdings CSV table.  Returns the holdings written.
+    """
+    from clubfolio.functions import as_date
+    from clubfolio.sources import handoff
+
+    positions = handoff.read_positions(spark, positions_root).withColumn("as_of", F.lit(as_date(as_of)))
+    positions = positions.select("portfolio_id", "as_of", "ticker", "shares")
+    usable = usable_prices(spark, data_dir)
+    if mode == "per_ticker":
+        priced = hold.price_per_ticker(positions, usable, as_of).withColumn(
+            "price_date", F.coalesce("price_date", F.lit(as_date(as_of))))
+    else:
+        priced = hold.price_common_date(positions, usable, as_of=as_of)
+    priced = sinks.materialize(priced)
+    if violations_root:
+        sinks.publish(hold.valuation_violations(priced), violations_root)
+    handoff.write_holdings(hold.value_positions(priced).select(*HOLDINGS_COLUMNS), holdings_root)
+    return handoff.read_holdings(spark, holdings_root)

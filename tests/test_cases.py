@@ -298,3 +298,15 @@ def test_portfolio_alone_equals_in_batch(spark):
     batch = {r.term: r.coef for r in reg.coefficient_table(reg.group_fit(a.unionByName(b), ["portfolio_id"]),
                                                           ["portfolio_id"], False).collect() if r.portfolio_id == 1}
     assert alone == pytest.approx(batch, rel=1e-12, abs=1e-15)
+
+
+def test_mapping_is_checked(spark):
+    df = sheet(spark, [("AAA", "1", "A", "S")])
+    with pytest.raises(pos.SheetMappingError):
+        pos.clean_sheet_rows(df, {"ticker": "TICKER"})
+    with pytest.raises(pos.SheetMappingError):
+        pos.clean_sheet_rows(df, {"ticker": "Ticker", "shares": "SHARES"})
+    with pytest.raises(pos.SheetMappingError):
+        pos.clean_sheet_rows(df, {"ticker": "TICKER", "shares": "SHARES", "sector": "SECTORS"})
+    rows = pos.clean_sheet_rows(df, {"ticker": "TICKER", "shares": "SHARES"}).collect()
+    assert rows[0].name is None and rows[0].ticker == "AAA"
