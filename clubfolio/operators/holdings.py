@@ -190,5 +190,5 @@ def daily_returns(values: DataFrame) -> DataFrame:
     return values.select(
         "portfolio_id", "date",
         F.lag("date").over(w).alias("previous_date"),
-        F.when(prev_v != 0, F.col("value") / prev_v - F.lit(1.0)).alias("ret"),
+        (F.try_divide(F.col("value"), F.when(prev_v != 0, prev_v)) - F.lit(1.0)).alias("ret"),
     ).filter(F.col("previous_date").isNotNull())

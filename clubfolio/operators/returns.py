@@ -19,8 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubfolio.functions import month_index
-
 
 def book_bars(held: DataFrame, bars: DataFrame, keys) -> DataFrame:
     """Month-end bars of each book's tickers: (keys..., ticker, month, close)."""
@@ -154,7 +152,7 @@ def risk_adjusted(reg_input: DataFrame) -> DataFrame:
     sd = F.when(F.col("months") >= 2, F.col("sd"))
     return out.select(
         "portfolio_id", "months", "mean_excess", sd.alias("sd_excess"),
-        F.when(sd != 0, F.col("mean_excess") / sd * F.sqrt(F.lit(12.0))).alias("sharpe"),
+        (F.try_divide(F.col("mean_excess"), F.when(sd != 0, sd)) * F.sqrt(F.lit(12.0))).alias("sharpe"),
         "hit_rate",
     )
 
@@ -184,7 +182,7 @@ def pair_correlations(rets: DataFrame, kept_months: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "book_bars", "book_weights", "calendar_returns", "month_index", "pair_correlations",
+    "book_bars", "book_weights", "calendar_returns", "pair_correlations",
     "portfolio_returns", "regression_input", "return_summary", "risk_adjusted",
     "ticker_returns", "value_at_risk", "weight_check",
 ]

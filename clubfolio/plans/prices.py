@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubfolio.functions import as_date, lookback_start
-from clubfolio.operators import holdings as hold
 from clubfolio.operators import prices as px
 from clubfolio.plans.common import (
     DEFAULT_AS_OF,
@@ -169,7 +168,7 @@ def price_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None
 
 
 __all__ = [
-    "approx_return_quantiles", "check_unique_bars", "clean_daily_prices", "hold",
+    "approx_return_quantiles", "check_unique_bars", "clean_daily_prices",
     "last_close_per_ticker", "monthly_bars", "price_coverage", "price_history",
     "price_quality_report", "price_quarantine", "price_revisions", "price_upsert",
     "recent_prices",

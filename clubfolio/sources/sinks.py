@@ -161,20 +161,21 @@ def _overwrite_partitions(merged: DataFrame, path: str, partition_col: str) -> N
 
 
 def merge_snapshots(snaps: DataFrame, path: str) -> None:
-    """Upsert daily snapshots into a table partitioned by ``as_of``.
+    """Upsert daily snapshots into a table partitioned by the month of ``as_of``.
 
     ``snaps`` holds whole exports: portfolio_id, as_of, ticker, shares, name,
     sector, export_id, exported_at.  For each portfolio and day the rows of
     the latest export (exported_at, then export_id) win, whether stored or
     incoming, so replaying a run changes nothing and a rerun replaces only
-    that portfolio-day.
+    that portfolio-day.  Month partitions keep the number of folders small;
+    only the months the incoming rows touch are read and rewritten.
     """
     spark = snaps.sparkSession
-    cols = ["portfolio_id", "ticker", "shares", "name", "sector", "export_id", "exported_at", "as_of"]
-    incoming = snaps.select(*cols)
+    cols = ["portfolio_id", "as_of", "ticker", "shares", "name", "sector", "export_id", "exported_at"]
+    incoming = snaps.select(*cols).withColumn("month", F.trunc("as_of", "month"))
     if path_exists(spark, path):
-        touched = incoming.select("as_of").distinct()
-        stored = spark.read.parquet(path).join(touched, "as_of", "left_semi").select(*cols)
+        touched = incoming.select("month").distinct()
+        stored = spark.read.parquet(path).join(touched, "month", "left_semi").select(*cols, "month")
         incoming = incoming.unionByName(stored)
     keys = ["portfolio_id", "as_of"]
     winners = incoming.groupBy(*keys).agg(F.max(F.struct("exported_at", "export_id")).alias("w"))
@@ -184,7 +185,7 @@ def merge_snapshots(snaps: DataFrame, path: str) -> None:
         .drop("w")
         .dropDuplicates(["portfolio_id", "as_of", "ticker", "export_id"])
     )
-    _overwrite_partitions(materialize(merged).repartition("as_of"), path, "as_of")
+    _overwrite_partitions(materialize(merged).repartition("month"), path, "month")
 
 
 PRICE_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume", "fetched_at"]
