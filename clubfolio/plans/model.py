@@ -25,10 +25,11 @@ class EmptyPriceHistoryError(RuntimeError):
 def load_factors(lines: DataFrame) -> DataFrame:
     """Clean monthly factors from the file's text lines, validated.
 
-    The factor table is a small dimension (one row per month), computed once.
+    The factor table is a small dimension (one row per month of the file), so
+    re-parsing it where it is used costs less than storing it.
     """
     order = fac.header_order(lines)
-    factors = sinks.materialize(fac.clean_factors(lines, order))
+    factors = fac.clean_factors(lines, order)
     fac.validate_factors(factors)
     return factors
 
@@ -67,7 +68,7 @@ def _returns(spark, data_dir, as_of, months, holdings=None):
     bars = sinks.materialize(_book_bars(spark, data_dir, holdings, as_of, months))
     if bars.isEmpty() and not holdings.isEmpty():
         raise EmptyPriceHistoryError(f"no month-end prices for the held tickers up to {as_of}")
-    rets = sinks.materialize(ret.ticker_returns(bars, PID))
+    rets = ret.ticker_returns(bars, PID)
     weights = ret.book_weights(holdings, PID)
     return holdings, rets, ret.portfolio_returns(weights, rets, PID)
 
@@ -111,7 +112,7 @@ def _fits(spark, data_dir, as_of):
     holdings, rows = _regression_rows(spark, data_dir, as_of)
     books = holdings.select("portfolio_id").distinct()
     moments = reg.moments(rows, PID)
-    fits = sinks.materialize(reg.solve(books.join(moments, PID, "left").fillna({"n": 0})))
+    fits = reg.solve(books.join(moments, PID, "left").fillna({"n": 0}))
     return rows, fits
 
 
@@ -132,6 +133,7 @@ def factor_model_fit_statistics(spark: SparkSession, data_dir: str, as_of=DEFAUL
 def factor_model_residual_diagnostics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Durbin-Watson, normality tests and condition number of every fit."""
     rows, fits = _fits(spark, data_dir, as_of)
+    fits = sinks.materialize(fits)
     diag = reg.residual_diagnostics(rows, fits, PID)
     return fits.select("portfolio_id", "status").join(diag, PID, "left").select(
         "portfolio_id", "durbin_watson", "skew", "kurtosis", "jarque_bera", "jb_p_value",
@@ -216,10 +218,10 @@ def factor_model_history(spark: SparkSession, data_dir: str, months: int = LOOKB
     whole = book_months.filter(F.col("month") < F.trunc("as_of", "month")).join(full, ["ticker", "month"])
     last = book_months.filter(F.col("month") == F.trunc("as_of", "month")).join(
         partial, ["ticker", "as_of", "month"])
-    bars = whole.unionByName(last)
-    rets = sinks.materialize(ret.ticker_returns(bars, keys))
+    bars = sinks.materialize(whole.unionByName(last))
+    rets = ret.ticker_returns(bars, keys)
     port = ret.portfolio_returns(weights, rets, keys)
-    rows = sinks.materialize(ret.regression_input(port, factor_file_load(spark, data_dir), keys))
+    rows = ret.regression_input(port, factor_file_load(spark, data_dir), keys)
     books = hist.select(*keys).distinct()
     fits = reg.solve(books.join(reg.moments(rows, keys), keys, "left").fillna({"n": 0}))
     return reg.coefficient_table(fits, keys, with_inference=False).select(
@@ -264,7 +266,7 @@ def benchmark_relative_returns(spark: SparkSession, data_dir: str, as_of=DEFAULT
 def holding_return_correlations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Pairwise correlation of the held tickers' monthly returns over kept months."""
     _, rets, port = _returns(spark, data_dir, as_of, LOOKBACK_MONTHS)
-    return ret.pair_correlations(rets, port)
+    return ret.pair_correlations(sinks.materialize(rets), port)
 
 
 def watchlist_performance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
