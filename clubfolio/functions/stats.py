@@ -3,13 +3,15 @@
 Spark SQL has no Student's t or F distribution.  Tail probabilities call the
 regularised incomplete beta function of Apache Commons Math, which ships with
 Spark, through ``reflect``, so they are evaluated in the JVM.  The t quantile
-and the eigenvalues behind the condition number need numerical work; they are
-Arrow-batched pandas UDFs over the one-row-per-model tables, never over price
+is a column expression too (exact values for small degrees of freedom, an
+expansion above).  Only the eigenvalues behind the condition number use an
+Arrow-batched pandas UDF, over the one-row-per-model table, never over price
 rows.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -80,24 +82,57 @@ def t_quantile_value(p: float, nu: int) -> float:
     return 0.5 * (lo + hi)
 
 
-@F.pandas_udf(T.DoubleType())
-def _t_975(df: pd.Series) -> pd.Series:
-    cache: dict[int, float] = {}
-    out = []
-    for v in df:
-        if v is None or pd.isna(v) or v < 1:
-            out.append(None)
-            continue
-        n = int(v)
-        if n not in cache:
-            cache[n] = t_quantile_value(0.975, n)
-        out.append(cache[n])
-    return pd.Series(out, dtype="float64")
+# Degrees of freedom up to which t quantiles are tabulated exactly; above it
+# the Cornish-Fisher expansion in 1/df is accurate to far below 1e-10.
+_EXACT_DF = 100
+
+
+def _cornish_fisher(z: Column, df: Column) -> Column:
+    """t quantile from the normal quantile ``z`` by the Cornish-Fisher expansion in 1/df."""
+    g1 = (z ** 3 + z) / 4.0
+    g2 = (5 * z ** 5 + 16 * z ** 3 + 3 * z) / 96.0
+    g3 = (3 * z ** 7 + 19 * z ** 5 + 17 * z ** 3 - 15 * z) / 384.0
+    g4 = (79 * z ** 9 + 776 * z ** 7 + 1482 * z ** 5 - 1920 * z ** 3 - 945 * z) / 92160.0
+    v = df.cast("double")
+    return z + g1 / v + g2 / v ** 2 + g3 / v ** 3 + g4 / v ** 4
+
+
+def t_quantile(p: float, df: Column) -> Column:
+    """Quantile of Student's t at probability ``p`` (> 0.5) for integer ``df``, in the JVM.
+
+    Degrees of freedom up to 100 take exact values computed once on the
+    driver by bisection on the finite series; larger ones use the expansion.
+    """
+    exact = F.create_map(*[x for n, q in enumerate(_exact_table(p), start=1) for x in (F.lit(n), F.lit(q))])
+    z = F.lit(_normal_quantile(p))
+    d = df.cast("long")
+    return (
+        F.when(d < 1, F.lit(None).cast("double"))
+        .when(d <= _EXACT_DF, F.element_at(exact, d.cast("int")))
+        .otherwise(_cornish_fisher(z, d))
+    )
+
+
+@functools.lru_cache(maxsize=8)
+def _exact_table(p: float) -> tuple[float, ...]:
+    return tuple(t_quantile_value(p, n) for n in range(1, _EXACT_DF + 1))
+
+
+def _normal_quantile(p: float) -> float:
+    """Standard normal quantile by bisection on the error function."""
+    lo, hi = -40.0, 40.0
+    for _ in range(200):
+        mid = 0.5 * (lo + hi)
+        if 0.5 * math.erfc(-mid / math.sqrt(2.0)) < p:
+            lo = mid
+        else:
+            hi = mid
+    return 0.5 * (lo + hi)
 
 
 def t_975(df: Column) -> Column:
     """t_0.975(df): the two-sided 95% critical value, null when df < 1."""
-    return _t_975(df.cast("long"))
+    return t_quantile(0.975, df)
 
 
 @F.pandas_udf(T.DoubleType())

@@ -310,3 +310,13 @@ def test_mapping_is_checked(spark):
         pos.clean_sheet_rows(df, {"ticker": "TICKER", "shares": "SHARES", "sector": "SECTORS"})
     rows = pos.clean_sheet_rows(df, {"ticker": "TICKER", "shares": "SHARES"}).collect()
     assert rows[0].name is None and rows[0].ticker == "AAA"
+
+
+def test_t_quantile_column(spark):
+    from clubfolio.functions.stats import t_975
+
+    dfs = [1, 2, 3, 4, 30, 99, 100, 101, 150, 400]
+    got = spark.createDataFrame([(d,) for d in dfs], "df long").select("df", t_975(F.col("df")).alias("t")).collect()
+    for r in got:
+        assert math.isclose(r.t, t_quantile_value(0.975, r.df), rel_tol=1e-10)
+    assert math.isclose(dict((r.df, r.t) for r in got)[1], 12.706204736174703, rel_tol=1e-12)
