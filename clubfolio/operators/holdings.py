@@ -31,25 +31,25 @@ BOOK = ["portfolio_id", "as_of"]
 def price_windows(usable: DataFrame, as_ofs: DataFrame, days: int = 5) -> DataFrame:
     """(as_of, date): the ``days`` latest market days on or before each valuation date.
 
-    Market days are numbered once; each valuation date finds the number of
-    the last market day on or before it by a running maximum over the merged
-    calendar, then takes that day and the ``days - 1`` before it.
+    Market days carry their number in date order.  A valuation date's last
+    market day is number k = (market days of earlier years) + (market days of
+    its own year up to it), counted by an equi-join on the year; its window
+    is days k - days + 1 to k.  Every table here is calendar-sized.
     """
-    mdays = px.market_days(usable)
-    numbered = mdays.select("date", F.row_number().over(Window.orderBy("date")).alias("day_no"))
-    calendar = numbered.select("date", "day_no", F.lit(0).alias("kind")).unionByName(
-        as_ofs.select(F.col("as_of").alias("date"), F.lit(None).cast("int").alias("day_no"),
-                      F.lit(1).alias("kind"))
+    numbered, counts = px.market_calendar(usable)
+    dated = as_ofs.select("as_of", F.year("as_of").alias("year"))
+    in_year = (
+        dated.join(numbered.select("year", "date"), "year", "left")
+        .filter(F.col("date").isNull() | (F.col("date") <= F.col("as_of")))
+        .groupBy("as_of", "year")
+        .agg(F.count("date").alias("in_year"))
     )
-    upto = Window.orderBy("date", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    last_no = calendar.select("date", "kind", F.max("day_no").over(upto).alias("k")).filter(
-        (F.col("kind") == 1) & F.col("k").isNotNull()
-    )
-    wanted = last_no.select(
-        F.col("date").alias("as_of"),
+    k = in_year.select("as_of", (px.days_before(F.col("year"), counts) + F.col("in_year")).alias("k"))
+    wanted = k.filter(F.col("k") >= 1).select(
+        "as_of",
         F.explode(F.sequence(F.greatest(F.col("k") - F.lit(days - 1), F.lit(1)), F.col("k"))).alias("day_no"),
     )
-    return wanted.join(numbered, "day_no").select("as_of", "date").distinct()
+    return wanted.join(numbered.select("day_no", "date"), "day_no").select("as_of", "date").distinct()
 
 
 def price_common_date(positions: DataFrame, usable: DataFrame, days: int = 5, as_of=None) -> DataFrame:

@@ -75,6 +75,34 @@ def market_days(usable: DataFrame) -> DataFrame:
     return usable.select("date").distinct()
 
 
+def market_calendar(usable: DataFrame):
+    """Market days numbered from 1 in date order, and the market days per year.
+
+    Returns ``(numbered, counts)``: ``numbered`` has (date, year, day_no) and
+    ``counts`` is a sorted list of (year, market days).  Days are numbered
+    within their year by a window partitioned by year (at most 366 rows
+    each) and shifted by the market days of earlier years.  Only the
+    per-year counts reach the driver: one number per calendar year.
+    """
+    days = market_days(usable).withColumn("year", F.year("date"))
+    counts = sorted(
+        (r["year"], r["n"]) for r in days.groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()
+    )
+    w = Window.partitionBy("year").orderBy("date")
+    numbered = days.select(
+        "date", "year", (days_before(F.col("year"), counts) + F.row_number().over(w)).cast("long").alias("day_no")
+    )
+    return numbered, counts
+
+
+def days_before(year, counts) -> "F.Column":
+    """Market days in the years before ``year`` (a column), from the per-year counts."""
+    out = F.lit(0).cast("long")
+    for y, n in counts:
+        out = out + F.when(year > F.lit(y), F.lit(n)).otherwise(F.lit(0))
+    return out
+
+
 def recent_window(usable: DataFrame, as_of, days: int = 5) -> DataFrame:
     """The ``days`` latest market days on or before ``as_of`` (at most ``days`` rows)."""
     return (
@@ -133,12 +161,11 @@ def revisions(usable: DataFrame) -> DataFrame:
 def coverage(usable: DataFrame) -> DataFrame:
     """How completely each ticker trades between its first and last usable date.
 
-    Market days are numbered once (a calendar-sized table); a ticker's gaps
-    are differences of consecutive market-day numbers over its own days,
-    which is a window over at most one row per trading day.
+    Market days are numbered once (a calendar-sized table, so it is
+    broadcast); a ticker's gaps are differences of consecutive market-day
+    numbers over its own days, a window over at most one row per trading day.
     """
-    days = market_days(usable)
-    numbered = days.select("date", F.row_number().over(Window.orderBy("date")).alias("day_no"))
+    numbered = market_calendar(usable)[0].select("date", "day_no")
     ticker_days = usable.select("ticker", "date").distinct().join(F.broadcast(numbered), "date")
     w = Window.partitionBy("ticker").orderBy("day_no")
     gaps = ticker_days.select(

@@ -35,9 +35,9 @@ JOBS = [
 
 
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
-def test_no_cartesian_or_row_udf(spark, data_dir_for, job):
+def test_no_cartesian_single_task_or_row_udf(spark, data_dir_for, job):
     text = plan_text(job(spark, data_dir_for("sf0.001")))
-    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition"):
         assert bad not in text, f"{job.__name__} plans {bad}"
 
 
