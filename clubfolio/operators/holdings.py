@@ -111,6 +111,22 @@ def value_positions(priced: DataFrame) -> DataFrame:
     ).withColumn("weight", F.col("value") / F.col("total")).drop("total")
 
 
+def value_at_own_prices(priced: DataFrame) -> DataFrame:
+    """Holdings valued with each position's own price (no common date).
+
+    A portfolio with a position lacking a price, or a total at or below zero,
+    gives no rows.  Null shares give null value and weight.
+    """
+    value = F.col("shares") * F.col("price")
+    t = priced.groupBy(*BOOK).agg(
+        F.coalesce(F.sum(value), F.lit(0.0)).alias("total"),
+        F.count(F.when(F.col("price").isNull(), F.lit(1))).alias("unpriced"),
+    ).filter((F.col("unpriced") == 0) & (F.col("total") > 0))
+    return priced.join(t.select(*BOOK, "total"), BOOK).withColumn("value", value).withColumn(
+        "weight", F.col("value") / F.col("total")
+    ).drop("total")
+
+
 def valuation_violations(priced: DataFrame) -> DataFrame:
     """Why portfolios cannot be valued, checked in order: no_prices, missing_price, non_positive_total."""
     t = totals(priced)

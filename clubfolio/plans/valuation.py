@@ -48,12 +48,8 @@ def holdings_valuation_per_ticker(spark: SparkSession, data_dir: str, as_of=DEFA
     """Holdings valued with each ticker's own last close on or before ``as_of``."""
     positions = current_positions(spark, data_dir, as_of).select("portfolio_id", "as_of", "ticker", "shares")
     priced = hold.price_per_ticker(positions, usable_prices(spark, data_dir), as_of)
-    t = hold.totals(priced)
-    ok = t.filter((F.col("unpriced") == 0) & (F.col("total") > 0)).select("portfolio_id", "as_of", "total")
-    return priced.join(ok, ["portfolio_id", "as_of"]).select(
-        "portfolio_id", "as_of", "ticker", "shares", "price_date", "price",
-        (F.col("shares") * F.col("price")).alias("value"),
-        (F.col("shares") * F.col("price") / F.col("total")).alias("weight"),
+    return hold.value_at_own_prices(priced).select(
+        "portfolio_id", "as_of", "ticker", "shares", "price_date", "price", "value", "weight"
     )
 
 

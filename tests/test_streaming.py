@@ -106,3 +106,17 @@ def test_sync_rerun_replaces_only_its_portfolio_day(spark, data_dir_for, work):
     positions.run_position_sync(sheets, snap, latest)
     again = spark.read.parquet(snap).select(*positions.SNAPSHOT_COLUMNS).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+
+
+def test_holdings_revaluation_stream_with_restart(spark, data_dir_for, work):
+    from clubfolio.plans.common import current_positions
+
+    d = data_dir_for("odd")
+    landing = os.path.join(work, "landing")
+    positions_now = current_positions(spark, d, "2025-12-31")
+    land(d, "price_bars", landing, 4, 0, 2)
+    jobs.holdings_revaluation_stream(spark, landing, positions_now, work, "2025-12-31", max_files_per_trigger=1)
+    land(d, "price_bars", landing, 4, 2, 4)
+    jobs.holdings_revaluation_stream(spark, landing, positions_now, work, "2025-12-31", max_files_per_trigger=1)
+    got = sinks.read_published(spark, os.path.join(work, "holdings"))
+    assert_same_rows(got, duckdb_result(d, reference_sql("holdings_at_own_prices")))
