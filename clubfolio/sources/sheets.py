@@ -97,13 +97,14 @@ def parse_sheet_exports(spark: SparkSession, path: str) -> DataFrame:
 def read_sheet_exports(spark: SparkSession, path: str) -> DataFrame:
     """All-text sheet rows of every export file under ``path``.
 
-    Raises ``SheetHeaderError`` when a file's header lacks TICKER or SHARES;
-    the check is one small action over the error column.
+    Raises ``SheetHeaderError`` when a file's header lacks TICKER or SHARES.
+    The parsed rows are written once to the shared folder, so the check and
+    the caller read them without parsing the files again.
     """
-    rows = parse_sheet_exports(spark, path)
-    rows = rows.persist()
+    from clubfolio.sources.sinks import materialize
+
+    rows = materialize(parse_sheet_exports(spark, path))
     bad = rows.filter(F.col("_error").isNotNull()).select("_error").limit(5).collect()
     if bad:
-        rows.unpersist()
         raise SheetHeaderError("; ".join(r["_error"] for r in bad))
     return rows.drop("_error")
