@@ -148,6 +148,11 @@ def valuation_violations(priced: DataFrame) -> DataFrame:
     return no_prices.unionByName(missing).unionByName(non_positive)
 
 
+def held_tickers(positions: DataFrame) -> DataFrame:
+    """Distinct held tickers in ascending order (a distributed range sort)."""
+    return positions.select("ticker").distinct().orderBy("ticker")
+
+
 def top_holdings(holdings: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` largest weights per portfolio, null weights last, ties by ticker.
 
@@ -159,6 +164,7 @@ def top_holdings(holdings: DataFrame, k: int = 10) -> DataFrame:
 
 
 def clean_sector(c="sector"):
+    """Sector as grouped: stripped and upper-cased; null or empty becomes null."""
     s = F.upper(strip_space(c))
     return F.when(s != F.lit(""), s)
 

@@ -27,11 +27,13 @@ PRICE_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume", "fe
 
 
 def is_usable(close="close"):
+    """True when the close is not null, not NaN and above zero."""
     c = F.col(close)
     return c.isNotNull() & ~F.isnan(c) & (c > F.lit(0.0))
 
 
 def unusable_reason(close="close"):
+    """null_close, nan_close or non_positive_close; null for a usable close."""
     c = F.col(close)
     return (
         F.when(c.isNull(), F.lit("null_close"))
@@ -41,6 +43,7 @@ def unusable_reason(close="close"):
 
 
 def with_clean_ticker(bars: DataFrame) -> DataFrame:
+    """Replace the vendor ticker by its stripped, upper-cased form."""
     return bars.withColumn("ticker", clean_ticker("ticker"))
 
 

@@ -23,10 +23,12 @@ LOOKBACK_MONTHS = 60
 
 
 def sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned rows of every sheet export."""
     return pos.clean_sheet_rows(tables.position_sheets(spark, data_dir))
 
 
 def sheet_status(rows: DataFrame) -> DataFrame:
+    """Pass/fail outcome of every export."""
     return pos.export_status(rows)
 
 
@@ -38,8 +40,10 @@ def current_positions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 
 
 def usable_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usable deliveries of the price feed with cleaned tickers."""
     return px.usable_deliveries(tables.price_bars(spark, data_dir))
 
 
 def clean_universe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked tickers with a valid role."""
     return uni.clean_universe(tables.universe_entries(spark, data_dir))

@@ -73,6 +73,7 @@ def run_position_sync(sheets: DataFrame, snapshot_path: str, latest_path: str,
 
 
 def read_snapshots(spark: SparkSession, snapshot_path: str) -> DataFrame:
+    """The stored snapshot table."""
     return spark.read.parquet(snapshot_path)
 
 

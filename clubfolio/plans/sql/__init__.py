@@ -16,6 +16,7 @@ def reference_sql(name: str) -> str:
 
 
 def available() -> list[str]:
+    """Names of the statements in this folder."""
     return sorted(
         p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
     )

@@ -42,6 +42,7 @@ class SheetHeaderError(ValueError):
 
 
 def export_file_name(portfolio_id: int, export_id: int) -> str:
+    """File name of one export: <portfolio_id>_<export_id>.csv."""
     return f"{portfolio_id}_{export_id}.csv"
 
 

@@ -149,6 +149,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the path's file system."""
     fs, p, _ = _hadoop_fs(spark, path)
     return bool(fs.exists(p))
 

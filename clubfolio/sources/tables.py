@@ -77,22 +77,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def position_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw position_sheets table."""
     return read_table(spark, data_dir, "position_sheets")
 
 
 def price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw price_bars table."""
     return read_table(spark, data_dir, "price_bars")
 
 
 def universe_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw universe_entries table."""
     return read_table(spark, data_dir, "universe_entries")
 
 
 def macro_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw macro_observations table."""
     return read_table(spark, data_dir, "macro_observations")
 
 
 def factor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw factor_lines table."""
     return read_table(spark, data_dir, "factor_lines")
 
 

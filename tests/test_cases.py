@@ -320,3 +320,9 @@ def test_t_quantile_column(spark):
     for r in got:
         assert math.isclose(r.t, t_quantile_value(0.975, r.df), rel_tol=1e-10)
     assert math.isclose(dict((r.df, r.t) for r in got)[1], 12.706204736174703, rel_tol=1e-12)
+
+
+def test_held_tickers_sorted(spark):
+    positions, _, _ = valuation_inputs(spark)
+    extra = spark.createDataFrame([(2, dt.date(2024, 3, 29), "AAA", 1.0)], positions.schema)
+    assert [r.ticker for r in hold.held_tickers(positions.unionByName(extra)).collect()] == ["AAA", "BBB"]
