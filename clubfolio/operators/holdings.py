@@ -214,3 +214,31 @@ def daily_returns(values: DataFrame) -> DataFrame:
         F.lag("date").over(w).alias("previous_date"),
         (F.try_divide(F.col("value"), F.when(prev_v != 0, prev_v)) - F.lit(1.0)).alias("ret"),
     ).filter(F.col("previous_date").isNotNull())
+
+
+def turnover(history: DataFrame) -> DataFrame:
+    """One-way turnover between each valued snapshot and the portfolio's previous one.
+
+    turnover = sum over tickers of |weight now - weight before| / 2, a ticker
+    missing on one side counting as weight 0 and null weights as 0.  The
+    window numbers one row per portfolio and snapshot date.
+    """
+    dates = history.select("portfolio_id", "as_of").distinct()
+    w = Window.partitionBy("portfolio_id").orderBy("as_of")
+    pairs = dates.select("portfolio_id", "as_of", F.lag("as_of").over(w).alias("previous_as_of")).filter(
+        F.col("previous_as_of").isNotNull()
+    )
+    weights = history.groupBy("portfolio_id", "as_of", "ticker").agg(
+        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight")
+    )
+    now = pairs.join(weights, ["portfolio_id", "as_of"]).select(
+        "portfolio_id", "as_of", "previous_as_of", "ticker", F.col("weight").alias("w_now"))
+    before = pairs.join(weights.withColumnRenamed("as_of", "previous_as_of"), ["portfolio_id", "previous_as_of"]).select(
+        "portfolio_id", "as_of", "previous_as_of", "ticker", F.col("weight").alias("w_before"))
+    both = now.join(before, ["portfolio_id", "as_of", "previous_as_of", "ticker"], "full_outer")
+    diff = F.abs(F.coalesce("w_now", F.lit(0.0)) - F.coalesce("w_before", F.lit(0.0)))
+    return both.groupBy("portfolio_id", "as_of", "previous_as_of").agg(
+        (F.sum(diff) / F.lit(2.0)).alias("turnover"),
+        F.count(F.when(F.col("w_before").isNull(), F.lit(1))).alias("added"),
+        F.count(F.when(F.col("w_now").isNull(), F.lit(1))).alias("removed"),
+    )

@@ -157,6 +157,27 @@ def risk_adjusted(reg_input: DataFrame) -> DataFrame:
     )
 
 
+def tracking_summary(relative: DataFrame) -> DataFrame:
+    """Active-return statistics per portfolio and benchmark.
+
+    ``relative`` holds monthly portfolio and benchmark returns; months
+    without a benchmark return do not count.  tracking_error is the sample
+    standard deviation of the active return, annualised by sqrt(12);
+    information_ratio is the annualised mean active return over it.
+    """
+    active = relative.filter(F.col("active_return").isNotNull())
+    out = active.groupBy("portfolio_id", "benchmark").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.avg("active_return").alias("mean_active"),
+        F.stddev_samp("active_return").alias("sd"),
+    )
+    te = F.when(F.col("months") >= 2, F.col("sd") * F.sqrt(F.lit(12.0)))
+    return out.select(
+        "portfolio_id", "benchmark", "months", "mean_active", te.alias("tracking_error"),
+        F.try_divide(F.col("mean_active") * F.lit(12.0), F.when(te != 0, te)).alias("information_ratio"),
+    )
+
+
 def pair_correlations(rets: DataFrame, kept_months: DataFrame) -> DataFrame:
     """Pearson correlation of monthly returns for each pair of a portfolio's tickers.
 

@@ -263,6 +263,11 @@ def benchmark_relative_returns(spark: SparkSession, data_dir: str, as_of=DEFAULT
     )
 
 
+def benchmark_tracking_summary(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Tracking error and information ratio of each portfolio against each of its benchmarks."""
+    return ret.tracking_summary(benchmark_relative_returns(spark, data_dir, as_of))
+
+
 def holding_return_correlations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Pairwise correlation of the held tickers' monthly returns over kept months."""
     _, rets, port = _returns(spark, data_dir, as_of, LOOKBACK_MONTHS)

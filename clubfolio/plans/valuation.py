@@ -91,6 +91,11 @@ def holdings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turnover between consecutive valued snapshots of every portfolio."""
+    return hold.turnover(holdings_history(spark, data_dir))
+
+
 def sector_weight_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sector weights of every portfolio at each snapshot date."""
     valued = hold.value_positions(_history_priced(spark, data_dir))
