@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from clubfolio.functions import as_date, strip_space
 from clubfolio.operators import prices as px
+from clubfolio.operators.skew import fan_out_join
 
 BOOK = ["portfolio_id", "as_of"]
 
@@ -196,7 +197,8 @@ def daily_values(positions: DataFrame, usable: DataFrame, as_of) -> DataFrame:
     counted = positions.filter(F.col("shares").isNotNull()).select("portfolio_id", "ticker", "shares")
     n = counted.groupBy("portfolio_id").agg(F.count(F.lit(1)).alias("n"))
     closes = px.clean_closes(usable.filter(F.col("date") <= F.lit(as_date(as_of))))
-    per_day = counted.join(closes, "ticker").groupBy("portfolio_id", "date").agg(
+    # Positions times trading days: spread widely held tickers over several tasks.
+    per_day = fan_out_join(counted, closes, "ticker").groupBy("portfolio_id", "date").agg(
         F.sum(F.col("shares") * F.col("close")).alias("value"),
         F.count(F.lit(1)).alias("positions"),
     )

@@ -19,12 +19,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clubfolio.operators.skew import fan_out_join
+
 
 def book_bars(held: DataFrame, bars: DataFrame, keys) -> DataFrame:
-    """Month-end bars of each book's tickers: (keys..., ticker, month, close)."""
-    return held.select(*keys, "ticker").distinct().join(
-        bars.select("ticker", "month", "close"), "ticker"
-    )
+    """Month-end bars of each book's tickers: (keys..., ticker, month, close).
+
+    A ticker held by many books is spread over several tasks.
+    """
+    return fan_out_join(held.select(*keys, "ticker").distinct(), bars.select("ticker", "month", "close"), "ticker")
 
 
 def ticker_returns(bars: DataFrame, keys) -> DataFrame:

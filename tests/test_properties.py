@@ -107,3 +107,21 @@ def test_residuals_are_orthogonal_to_the_factors(spark, data_dir_for):
     assert sums
     for r in sums:
         assert max(abs(r.e), abs(r.e1), abs(r.e2), abs(r.e3)) < 1e-12
+
+
+def test_fan_out_join_equals_plain_join_and_spreads_hot_keys(spark):
+    from clubfolio.operators.skew import fan_out_join
+
+    # Invented rows: one hot key holds 80% of the many side.
+    many = spark.range(0, 4000).select(
+        F.when(F.col("id") % 10 < 8, F.lit("HOT")).otherwise(F.concat(F.lit("T"), (F.col("id") % 7).cast("string")))
+        .alias("ticker"), F.col("id").alias("pid"))
+    few = spark.range(0, 12).crossJoin(
+        spark.createDataFrame([("HOT",)] + [(f"T{i}",) for i in range(7)], "ticker string")
+    ).select("ticker", F.col("id").alias("day"))
+    salted = fan_out_join(many, few, "ticker", rows_per_task=500)
+    plain = many.join(few, "ticker").select(*salted.columns)
+    assert salted.count() == plain.count() == 4000 * 12
+    assert salted.exceptAll(plain).count() == 0
+    salts = salted.filter("ticker = 'HOT'").count()
+    assert salts == 3200 * 12
