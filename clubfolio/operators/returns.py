@@ -192,7 +192,8 @@ def pair_correlations(rets: DataFrame, kept_months: DataFrame) -> DataFrame:
     r = rets.join(kept_months.select("portfolio_id", "month"), ["portfolio_id", "month"], "left_semi")
     a = r.select("portfolio_id", "month", F.col("ticker").alias("ticker_a"), F.col("ret").alias("ra"))
     b = r.select("portfolio_id", "month", F.col("ticker").alias("ticker_b"), F.col("ret").alias("rb"))
-    pairs = a.join(b, ["portfolio_id", "month"]).filter(F.col("ticker_a") < F.col("ticker_b"))
+    # A portfolio with very many tickers has its pairs split over several tasks.
+    pairs = fan_out_join(a, b, ["portfolio_id", "month"]).filter(F.col("ticker_a") < F.col("ticker_b"))
     out = pairs.groupBy("portfolio_id", "ticker_a", "ticker_b").agg(
         F.count(F.lit(1)).alias("months"),
         F.corr("ra", "rb").alias("c"),

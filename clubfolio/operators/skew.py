@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def fan_out_join(many: DataFrame, few: DataFrame, key: str, rows_per_task: int = 20000,
+def fan_out_join(many: DataFrame, few: DataFrame, key, rows_per_task: int = 20000,
                  max_salts: int = 4096) -> DataFrame:
-    """Inner join of ``many`` and ``few`` on ``key`` with hot keys split by salting."""
-    salts = many.groupBy(key).agg(
+    """Inner join of ``many`` and ``few`` on ``key`` (a column or list) with hot keys split by salting."""
+    key = [key] if isinstance(key, str) else list(key)
+    salts = many.groupBy(*key).agg(
         F.least(F.lit(max_salts), F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task))))
         .cast("int").alias("_salts")
     )
@@ -29,4 +30,4 @@ def fan_out_join(many: DataFrame, few: DataFrame, key: str, rows_per_task: int =
     salted_few = few.join(salts, key).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - F.lit(1)))
     ).drop("_salts")
-    return salted_many.join(salted_few, [key, "_salt"]).drop("_salt")
+    return salted_many.join(salted_few, [*key, "_salt"]).drop("_salt")
