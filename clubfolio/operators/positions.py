@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from clubfolio.functions import (
     as_date,
     clean_ticker,
+    is_blank,
     is_junk_shares,
     parse_shares,
+    strip_space,
     utc_date,
 )
 
@@ -246,9 +248,6 @@ def position_changes(snaps: DataFrame) -> DataFrame:
 
 def sheet_quality(sheets: DataFrame) -> DataFrame:
     """Per-export data-quality counts of the raw sheet cells."""
-    from clubfolio.functions import is_blank, strip_space
-    from clubfolio.functions.text import shares_text
-
     blank = is_blank("TICKER")
     stripped = strip_space("TICKER")
     cleaned = F.upper(stripped)
@@ -260,8 +259,7 @@ def sheet_quality(sheets: DataFrame) -> DataFrame:
         (~blank & (stripped != F.col("TICKER"))).alias("padded"),
         (~blank & F.col("TICKER").rlike(r"\p{Ll}")).alias("lower"),
         is_blank("SHARES").alias("empty_shares"),
-        (~is_blank("SHARES") & ~F.coalesce(shares_text("SHARES") == F.lit(""), F.lit(False))
-         & shares.isNull()).alias("junk"),
+        is_junk_shares("SHARES").alias("junk"),
         (~blank & (shares < 0)).alias("negative"),
     ).groupBy("export_id", "portfolio_id", "ticker").agg(
         F.count(F.lit(1)).alias("rows"),

@@ -17,3 +17,24 @@ def test_nightly_run_chains_the_jobs(spark, data_dir_for):
     books = holdings.select("portfolio_id").distinct().count()
     assert coef.count() == 4 * books
     assert summary[("exports", "portfolio_summary")].rows == books
+
+
+def test_handoff_chain_matches_direct_results(spark, data_dir_for):
+    import os
+
+    from clubfolio.plans import model, positions, valuation
+    from clubfolio.sources import tables
+    from tests.compare import assert_same_rows
+
+    d = data_dir_for("sf0.01")
+    out = tempfile.mkdtemp(prefix="clubfolio-chain-")
+    positions.run_position_sync(tables.position_sheets(spark, d), os.path.join(out, "snap"),
+                                os.path.join(out, "latest"), as_of="2025-12-31")
+    held = valuation.run_valuation(spark, d, os.path.join(out, "latest"), os.path.join(out, "holdings"),
+                                   os.path.join(out, "violations"), "2025-12-31")
+    assert_same_rows(held, valuation.holdings_valuation(spark, d).toPandas())
+    written = model.run_factor_model(spark, d, os.path.join(out, "holdings"), os.path.join(out, "model"))
+    coef = sinks.read_published(spark, written["coefficients"])
+    assert_same_rows(coef, model.factor_model_coefficients(spark, d).toPandas(), rel=1e-9, abs_tol=1e-12)
+    violations = sinks.read_published(spark, os.path.join(out, "violations"))
+    assert_same_rows(violations, valuation.valuation_violations(spark, d).toPandas())
