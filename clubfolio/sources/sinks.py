@@ -9,9 +9,9 @@ Three patterns are used:
 * ``merge_snapshots`` and ``merge_price_rows`` upsert into tables that are
   partitioned by date.  Only the partitions that the incoming rows touch are
   read, merged and rewritten (dynamic partition overwrite), so a rerun
-  replaces a portfolio-day or a bar and never appends to it.  The merged rows
-  are checkpointed into the shared checkpoint folder first, which cuts the
-  lineage from the partitions being overwritten.
+  replaces a portfolio-day or a bar and never appends to it.  When stored
+  rows take part, the merged rows are first written to the shared folder,
+  which cuts the lineage from the partitions being overwritten.
 * CSV hand-offs between jobs keep every value: quotes are escaped with a
   doubled quote, leading and trailing spaces are kept, null is an empty cell
   and the empty string is a quoted empty cell.
@@ -174,7 +174,8 @@ def merge_snapshots(snaps: DataFrame, path: str) -> None:
     spark = snaps.sparkSession
     cols = ["portfolio_id", "as_of", "ticker", "shares", "name", "sector", "export_id", "exported_at"]
     incoming = snaps.select(*cols).withColumn("month", F.trunc("as_of", "month"))
-    if path_exists(spark, path):
+    exists = path_exists(spark, path)
+    if exists:
         touched = incoming.select("month").distinct()
         stored = spark.read.parquet(path).join(touched, "month", "left_semi").select(*cols, "month")
         incoming = incoming.unionByName(stored)
@@ -186,7 +187,8 @@ def merge_snapshots(snaps: DataFrame, path: str) -> None:
         .drop("w")
         .dropDuplicates(["portfolio_id", "as_of", "ticker", "export_id"])
     )
-    _overwrite_partitions(materialize(merged).repartition("month"), path, "month")
+    # Rows read from the partitions being replaced are written aside first.
+    _overwrite_partitions((materialize(merged) if exists else merged).repartition("month"), path, "month")
 
 
 PRICE_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume", "fetched_at"]
@@ -211,9 +213,10 @@ def merge_price_rows(bars: DataFrame, path: str) -> None:
     """
     spark = bars.sparkSession
     incoming = bars.select(*PRICE_COLUMNS).withColumn("month", F.trunc("date", "month"))
-    if path_exists(spark, path):
+    exists = path_exists(spark, path)
+    if exists:
         touched = incoming.select("month").distinct()
         stored = spark.read.parquet(path).join(touched, "month", "left_semi")
         incoming = incoming.unionByName(stored.select(*PRICE_COLUMNS, "month"))
     merged = latest_delivery(incoming.drop("month")).withColumn("month", F.trunc("date", "month"))
-    _overwrite_partitions(materialize(merged).repartition("month"), path, "month")
+    _overwrite_partitions((materialize(merged) if exists else merged).repartition("month"), path, "month")
