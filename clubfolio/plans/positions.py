@@ -74,7 +74,7 @@ def run_position_sync(sheets: DataFrame, snapshot_path: str, latest_path: str,
 
 def read_snapshots(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """The stored snapshot table."""
-    return spark.read.parquet(snapshot_path)
+    return sinks.read_snapshot_table(spark, snapshot_path)
 
 
 def position_sync(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -164,7 +164,7 @@ def price_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None
     path = os.path.join(work_dir, "prices")
     bars = tables.price_bars(spark, data_dir)
     merge_delivery_batches(bars, path, fetch_date_batches(spark, bars, months_per_batch))
-    return spark.read.parquet(path).select(*px.PRICE_COLUMNS)
+    return sinks.read_price_table(spark, path).select(*px.PRICE_COLUMNS)
 
 
 __all__ = [

@@ -88,7 +88,7 @@ def nightly_portfolio_run(spark: SparkSession, data_dir: str, out_dir: str | Non
         os.path.join(sync_dir, "snapshots"), os.path.join(sync_dir, "positions_latest"),
         os.path.join(sync_dir, "violations"), as_of=as_of,
     )
-    record("sync", "snapshots", spark.read.parquet(os.path.join(sync_dir, "snapshots")),
+    record("sync", "snapshots", sinks.read_snapshot_table(spark, os.path.join(sync_dir, "snapshots")),
            os.path.join(sync_dir, "snapshots"))
 
     cleaned = write_cleaned_tables(spark, data_dir, os.path.join(out_dir, "cleaned"), as_of)

@@ -161,6 +161,41 @@ def _overwrite_partitions(merged: DataFrame, path: str, partition_col: str) -> N
      .parquet(path))
 
 
+SNAPSHOT_TABLE = T.StructType([
+    T.StructField("portfolio_id", T.LongType()),
+    T.StructField("as_of", T.DateType()),
+    T.StructField("ticker", T.StringType()),
+    T.StructField("shares", T.DoubleType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("sector", T.StringType()),
+    T.StructField("export_id", T.LongType()),
+    T.StructField("exported_at", T.TimestampType()),
+    T.StructField("month", T.DateType()),
+])
+
+PRICE_TABLE = T.StructType([
+    T.StructField("ticker", T.StringType()),
+    T.StructField("date", T.DateType()),
+    T.StructField("open", T.DoubleType()),
+    T.StructField("high", T.DoubleType()),
+    T.StructField("low", T.DoubleType()),
+    T.StructField("close", T.DoubleType()),
+    T.StructField("volume", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    T.StructField("month", T.DateType()),
+])
+
+
+def read_snapshot_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored snapshot table (empty when nothing has passed yet)."""
+    return spark.read.schema(SNAPSHOT_TABLE).parquet(path)
+
+
+def read_price_table(spark: SparkSession, path: str) -> DataFrame:
+    """The stored clean price table (empty when nothing usable has arrived)."""
+    return spark.read.schema(PRICE_TABLE).parquet(path)
+
+
 def merge_snapshots(snaps: DataFrame, path: str) -> None:
     """Upsert daily snapshots into a table partitioned by the month of ``as_of``.
 
@@ -177,7 +212,7 @@ def merge_snapshots(snaps: DataFrame, path: str) -> None:
     exists = path_exists(spark, path)
     if exists:
         touched = incoming.select("month").distinct()
-        stored = spark.read.parquet(path).join(touched, "month", "left_semi").select(*cols, "month")
+        stored = read_snapshot_table(spark, path).join(touched, "month", "left_semi").select(*cols, "month")
         incoming = incoming.unionByName(stored)
     keys = ["portfolio_id", "as_of"]
     winners = incoming.groupBy(*keys).agg(F.max(F.struct("exported_at", "export_id")).alias("w"))
@@ -216,7 +251,7 @@ def merge_price_rows(bars: DataFrame, path: str) -> None:
     exists = path_exists(spark, path)
     if exists:
         touched = incoming.select("month").distinct()
-        stored = spark.read.parquet(path).join(touched, "month", "left_semi")
+        stored = read_price_table(spark, path).join(touched, "month", "left_semi")
         incoming = incoming.unionByName(stored.select(*PRICE_COLUMNS, "month"))
     merged = latest_delivery(incoming.drop("month")).withColumn("month", F.trunc("date", "month"))
     _overwrite_partitions((materialize(merged) if exists else merged).repartition("month"), path, "month")

@@ -120,3 +120,17 @@ def test_holdings_revaluation_stream_with_restart(spark, data_dir_for, work):
     jobs.holdings_revaluation_stream(spark, landing, positions_now, work, "2025-12-31", max_files_per_trigger=1)
     got = sinks.read_published(spark, os.path.join(work, "holdings"))
     assert_same_rows(got, duckdb_result(d, reference_sql("holdings_at_own_prices")))
+
+
+def test_sync_of_only_failing_exports_writes_no_snapshot(spark, work):
+    import datetime as dt
+
+    from clubfolio.sources.tables import POSITION_SHEETS
+
+    # Invented export whose only row has junk shares.
+    ts = dt.datetime(2025, 1, 2, 12, tzinfo=dt.timezone.utc)
+    sheets = spark.createDataFrame([(1, 7, ts, 2, "AAA", "junk", None, None, None)], POSITION_SHEETS)
+    snap = os.path.join(work, "snapshots")
+    violations = positions.run_position_sync(sheets, snap, os.path.join(work, "latest"))
+    assert positions.read_snapshots(spark, snap).count() == 0
+    assert [r.rule for r in violations.collect()] == ["junk_shares"]
