@@ -172,12 +172,16 @@ def run_valuation(spark: SparkSession, data_dir: str, positions_root: str, holdi
     positions = positions.select("portfolio_id", "as_of", "ticker", "shares")
     usable = usable_prices(spark, data_dir)
     if mode == "per_ticker":
-        priced = hold.price_per_ticker(positions, usable, as_of).withColumn(
-            "price_date", F.coalesce("price_date", F.lit(as_date(as_of))))
+        priced = sinks.materialize(hold.price_per_ticker(positions, usable, as_of))
+        holdings = hold.value_at_own_prices(priced)
+        # Every position is priced on its own date, so there is no common
+        # date to miss: the rules start at missing_price.
+        rules = priced.withColumn("price_date", F.lit(as_date(as_of)))
     else:
-        priced = hold.price_common_date(positions, usable, as_of=as_of)
-    priced = sinks.materialize(priced)
+        priced = sinks.materialize(hold.price_common_date(positions, usable, as_of=as_of))
+        holdings = hold.value_positions(priced)
+        rules = priced
     if violations_root:
-        sinks.publish(hold.valuation_violations(priced), violations_root)
-    handoff.write_holdings(hold.value_positions(priced).select(*HOLDINGS_COLUMNS), holdings_root)
+        sinks.publish(hold.valuation_violations(rules), violations_root)
+    handoff.write_holdings(holdings.select(*HOLDINGS_COLUMNS), holdings_root)
     return handoff.read_holdings(spark, holdings_root)

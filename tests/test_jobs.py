@@ -38,3 +38,22 @@ def test_handoff_chain_matches_direct_results(spark, data_dir_for):
     assert_same_rows(coef, model.factor_model_coefficients(spark, d).toPandas(), rel=1e-9, abs_tol=1e-12)
     violations = sinks.read_published(spark, os.path.join(out, "violations"))
     assert_same_rows(violations, valuation.valuation_violations(spark, d).toPandas())
+
+
+def test_per_ticker_valuation_job(spark, data_dir_for):
+    import os
+
+    from clubfolio.plans import positions, valuation
+    from clubfolio.sources import tables
+    from tests.compare import assert_same_rows
+
+    d = data_dir_for("sf0.01")
+    out = tempfile.mkdtemp(prefix="clubfolio-pt-")
+    positions.run_position_sync(tables.position_sheets(spark, d), os.path.join(out, "snap"),
+                                os.path.join(out, "latest"), as_of="2025-12-31")
+    held = valuation.run_valuation(spark, d, os.path.join(out, "latest"), os.path.join(out, "holdings"),
+                                   os.path.join(out, "violations"), "2025-12-31", mode="per_ticker")
+    direct = valuation.holdings_valuation_per_ticker(spark, d).drop("price_date")
+    assert_same_rows(held, direct.toPandas())
+    rules = {r.rule for r in sinks.read_published(spark, os.path.join(out, "violations")).collect()}
+    assert "no_prices" not in rules
