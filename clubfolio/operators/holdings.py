@@ -179,6 +179,21 @@ def sector_weights(holdings_with_sector: DataFrame, keys=("portfolio_id",)) -> D
     )
 
 
+def concentration(holdings: DataFrame) -> DataFrame:
+    """Concentration of each portfolio: Herfindahl index of its weights and the
+    effective number of holdings (its inverse), from non-null weights."""
+    out = holdings.groupBy("portfolio_id").agg(
+        F.count(F.lit(1)).alias("positions"),
+        F.sum(F.col("weight") * F.col("weight")).alias("hhi"),
+        F.max("weight").alias("max_weight"),
+    )
+    return out.select(
+        "portfolio_id", "positions", "hhi",
+        F.try_divide(F.lit(1.0), F.when(F.col("hhi") > 0, F.col("hhi"))).alias("effective_holdings"),
+        "max_weight",
+    )
+
+
 def ticker_popularity(holdings: DataFrame) -> DataFrame:
     """How widely each ticker is held: holders, total value, mean and max weight."""
     return holdings.groupBy("ticker").agg(

@@ -73,6 +73,11 @@ def sector_weights(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
     )
 
 
+def portfolio_concentration(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Herfindahl index, effective number of holdings and largest weight of every valued portfolio."""
+    return hold.concentration(holdings_valuation(spark, data_dir, as_of))
+
+
 def ticker_popularity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Holder count, total value and weights of every held ticker."""
     return hold.ticker_popularity(holdings_valuation_per_ticker(spark, data_dir, as_of))
