@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubfolio.llm import language, mixing, packing, quality, sharding, topk, toxicity, url_filter
+from clubfolio.llm import language, mixing, packing, quality, repeats, sharding, similar, topk, toxicity, url_filter
 
 #: Sites that the crawl takes or leaves, and host names that are left wherever they appear.
 URL_RULES = [
@@ -66,3 +66,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document: see ``toxicity.score_held_out``."""
     return toxicity.score_held_out(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate class and number of links of every document: see ``similar.similar_documents``."""
+    return similar.similar_documents(_table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What substring deduplication leaves of every document: doc_id, n_words, n_removed, kept_sha256."""
+    return repeats.repeat_digest(_table(spark, data_dir, "documents"))

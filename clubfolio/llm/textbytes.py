@@ -149,3 +149,20 @@ def whole_windows(offsets: np.ndarray, size: int) -> np.ndarray:
         return np.zeros(0, bool)
     ends = np.repeat(offsets[1:], np.diff(offsets))
     return np.arange(n - size + 1) + size <= ends[:n - size + 1]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables that hold all rows of their keys, from batches sorted by a column of longs."""
+    rest = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if rest is None else pa.concat_tables([rest, table])
+        if not len(table):
+            continue
+        keys = table[key].to_numpy()
+        edge = int(np.searchsorted(keys, keys[-1]))
+        if edge:
+            yield table.slice(0, edge)
+        rest = table.slice(edge)
+    if rest is not None and len(rest):
+        yield rest
