@@ -20,7 +20,9 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +35,7 @@ from clubfolio.sources.sinks import materialize
 WINDOW = 20
 ANCHOR_WORDS = 5
 SHARD_SEGMENTS = 2000
-SEGMENT = "anchor long, segment binary, docs array<long>, starts array<int>"
+SEGMENT = "anchor long, segment binary, loops boolean, docs array<long>, starts array<int>"
 
 
 def _segments(texts: Texts) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -89,72 +91,92 @@ def _recurring_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
             known = mix(lists.flatten().to_numpy().view(np.uint64) + listed * salt)
             at = np.flatnonzero(np.isin(mix(anchor.view(np.uint64) + owner.astype(np.uint64) * salt), known))
             ids = batch["doc_id"].slice(texts.first, texts.n).to_numpy()
+            loops = _may_repeat_itself(words, first[at], count[at])
             data, found = texts.data.tobytes(), {}
             begins, stops = words.starts[first[at]], words.ends[first[at] + count[at] + WINDOW - 2]
-            for key, a, b, doc, start in zip(anchor[at].tolist(), begins.tolist(), stops.tolist(), ids[owner[at]].tolist(),
+            for key, loop, a, b, doc, start in zip(anchor[at].tolist(), loops.tolist(), begins.tolist(), stops.tolist(), ids[owner[at]].tolist(),
                                              (first[at] - words.offsets[owner[at]]).tolist(), strict=True):
-                found.setdefault((key, b" ".join(data[a:b].split())), []).append((doc, start))
+                found.setdefault((key, loop, b" ".join(data[a:b].split())), []).append((doc, start))
             if found:
                 places = list(found.values())
                 offsets = pa.array(np.concatenate([[0], np.cumsum([len(p) for p in places])]), pa.int32())
                 docs, starts = np.array([x for p in places for x in p], np.int64).T
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for k, _ in found], pa.int64()), pa.array([t for _, t in found], pa.binary()),
+                    [pa.array([k for k, _, _ in found], pa.int64()), pa.array([t for _, _, t in found], pa.binary()),
+                     pa.array([loop for _, loop, _ in found]),
                      pa.ListArray.from_arrays(offsets, pa.array(docs)), pa.ListArray.from_arrays(offsets, pa.array(starts, pa.int32()))],
-                    ["anchor", "segment", "docs", "starts"])
+                    ["anchor", "segment", "loops", "docs", "starts"])
 
 
-def repeated_spans(segments: dict[bytes, list[tuple[int, int]]]) -> Iterator[tuple[int, int, int]]:
-    """(document, first word, word after the last) of every repeat among segments and the places where they stand."""
+class Segment(NamedTuple):
+    """Where a text stands, and whether its windows can only be found in it, each once."""
+
+    places: list[tuple[int, int]]
+    closed: bool
+
+
+def repeated_spans(segments: dict[bytes, Segment]) -> Iterator[tuple[int, int, int]]:
+    """(document, first word, word after the last) of every repeat among segments and the places where they stand.
+
+    The phrases of the automaton are the windows that recur; where no other
+    segment can share them, the whole segment is one phrase.
+    """
     import ahocorasick
 
     counts: Counter[str] = Counter()
     shard = []
-    for segment, places in segments.items():
+    for segment, (places, closed) in segments.items():
+        if closed and len(places) == 1:
+            continue
         text = f" {segment.decode('latin-1')} "
-        gaps = [i for i, c in enumerate(text) if c == " "]
-        windows = [text[a:b + 1] for a, b in zip(gaps, gaps[WINDOW:], strict=False)]
-        for window in windows:
-            counts[window] += len(places)
-        shard.append((text, gaps, sorted(places)))
+        if closed:
+            counts[text] = len(places)
+            shard.append((text, {len(text) - 1: text.count(" ") - 1}, sorted(places)))
+            continue
+        gaps = list(accumulate((len(word) + 1 for word in text[1:-1].split(" ")), initial=0))
+        for a, b in zip(gaps, gaps[WINDOW:], strict=False):
+            counts[text[a:b + 1]] += len(places)
+        shard.append((text, {at: i for i, at in enumerate(gaps)}, sorted(places)))
     automaton = ahocorasick.Automaton()
-    for window, times in counts.items():
+    for phrase, times in counts.items():
         if times > 1:
-            automaton.add_word(window, len(automaton))
+            automaton.add_word(phrase, (len(automaton), phrase.count(" ") - 1))
     if not len(automaton):
         return
     automaton.make_automaton()
     earliest: dict[int, tuple[int, int]] = {}
     located = []
-    for text, gaps, places in shard:
-        number = {at: i - WINDOW for i, at in enumerate(gaps)}
-        hits = [(number[end], window) for end, window in automaton.iter(text)]
+    for text, words_before, places in shard:
+        hits = [(words_before[at] - length, words_before[at], phrase) for at, (phrase, length) in automaton.iter(text)]
         doc, start = places[0]
-        for at, window in hits:
-            here = (doc, start + at)
-            if window not in earliest or here < earliest[window]:
-                earliest[window] = here
+        for begin, _, phrase in hits:
+            here = (doc, start + begin)
+            if phrase not in earliest or here < earliest[phrase]:
+                earliest[phrase] = here
         located.append((places, hits))
     for places, hits in located:
         doc, start = places[0]
-        later = [at for at, window in hits if earliest[window] != (doc, start + at)]
-        for place, found in [(places[0], later), *[(p, None) for p in places[1:]]]:
-            yield from _joined(place, [at for at, _ in hits] if found is None else found)
-
-
-def _joined(place: tuple[int, int], windows: list[int]) -> Iterator[tuple[int, int, int]]:
-    """Windows of a segment, in ascending order, as spans of words; overlapping ones become one."""
-    doc, start = place
-    begin = end = None
-    for at in windows:
-        if end is not None and at <= end:
-            end = at + WINDOW
-            continue
-        if end is not None:
+        for begin, end in _joined((begin, end) for begin, end, phrase in hits if earliest[phrase] != (doc, start + begin)):
             yield doc, start + begin, start + end
-        begin, end = at, at + WINDOW
-    if end is not None:
-        yield doc, start + begin, start + end
+        if len(places) > 1:
+            spans = list(_joined((begin, end) for begin, end, _ in hits))
+            for doc, start in places[1:]:
+                for begin, end in spans:
+                    yield doc, start + begin, start + end
+
+
+def _joined(spans: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Spans in ascending order, with those that touch made one."""
+    last = None
+    for begin, end in spans:
+        if last and begin <= last[1]:
+            last = last[0], max(end, last[1])
+            continue
+        if last:
+            yield last
+        last = begin, end
+    if last:
+        yield last
 
 
 def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,11 +187,17 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while start < len(anchors):
             end = int(groups[max(np.searchsorted(groups, start + SHARD_SEGMENTS, "right") - 1, np.searchsorted(groups, start, "right"))])
             part = table.slice(start, end - start)
-            segments: dict[bytes, list[tuple[int, int]]] = {}
-            for text, docs, starts in zip(*(part[c].to_pylist() for c in ("segment", "docs", "starts")), strict=True):
-                segments.setdefault(text, []).extend(zip(docs, starts, strict=True))
-            spans = np.array(list(repeated_spans(segments)), np.int64).reshape(-1, 3)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in spans.T], ["doc_id", "start", "stop"])
+            places: dict[bytes, list[tuple[int, int]]] = {}
+            first_text: dict[int, bytes] = {}
+            shared: set[int] = set()
+            anchor_of = {}
+            for anchor, text, loops, docs, starts in zip(*(part[c].to_pylist() for c in part.column_names), strict=True):
+                places.setdefault(text, []).extend(zip(docs, starts, strict=True))
+                anchor_of[text] = anchor
+                if loops or first_text.setdefault(anchor, text) != text:
+                    shared.add(anchor)
+            spans = np.array(list(repeated_spans({t: Segment(p, anchor_of[t] not in shared) for t, p in places.items()})), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in spans.reshape(-1, 3).T], ["doc_id", "start", "stop"])
             start = end
 
 
