@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubfolio.llm.components import smallest_members
+from clubfolio.llm.prefilter import likely_members
 from clubfolio.llm.textbytes import Texts, text_slices, whole_groups, whole_windows, window_hashes, words_of
 from clubfolio.sources.sinks import materialize
 
@@ -221,7 +222,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
                                    "bucket long, run long, side long, rep long, copies long, leaves array<long>"))
 
     wanted = kept.select("rep").distinct()
-    sets = (docs.select(F.col("doc_id").alias("rep"), "text").join(wanted, "rep", "left_semi")
+    sets = (likely_members(docs.select(F.col("doc_id").alias("rep"), "text"), wanted, "rep").join(wanted, "rep", "left_semi")
             .mapInArrow(_shingle_sets, "rep long, set binary"))
     linked = materialize(kept.join(sets, "rep").repartition("bucket").sortWithinPartitions("bucket")
                          .select(*kept.columns, "set")
