@@ -12,7 +12,8 @@ def likely_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """The rows of ``rows`` whose ``key`` may be in ``members``; none that is in it gets lost.
 
     Keys are hashed to a bitmap of 8 MB, which is broadcast.  The more members
-    there are, the fewer other rows it stops, so an exact join has to follow.
+    there are, the fewer other rows it stops, so an exact join has to follow, of
+    what is computed from these rows: Spark would run a join of the rows first.
     """
     place = F.pmod(F.xxhash64(key), F.lit(BITS)) + 1
     bitmap = (members.select(place.alias("_place"))

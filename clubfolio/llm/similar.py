@@ -222,7 +222,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
                                    "bucket long, run long, side long, rep long, copies long, leaves array<long>"))
 
     wanted = kept.select("rep").distinct()
-    sets = (likely_members(docs.select(F.col("doc_id").alias("rep"), "text"), wanted, "rep").join(wanted, "rep", "left_semi")
+    sets = (likely_members(docs.select(F.col("doc_id").alias("rep"), "text"), wanted, "rep")
             .mapInArrow(_shingle_sets, "rep long, set binary"))
     linked = materialize(kept.join(sets, "rep").repartition("bucket").sortWithinPartitions("bucket")
                          .select(*kept.columns, "set")
