@@ -68,18 +68,17 @@ def parse_lines(lines: DataFrame, order: list[str]) -> DataFrame:
 def clean_factors(lines: DataFrame, order: list[str] | None = None) -> DataFrame:
     """(month, mkt_rf, smb, hml, rf) as fractions, one row per month.
 
-    A month outside 01-12 raises when the month column is computed; repeated
+    A month outside 01-12 on any monthly line raises; repeated
     months are checked by ``validate_factors``.
     """
     order = order or header_order(lines)
     parsed = parse_lines(lines, order)
     names = list(FACTOR_NAMES.values())
-    kept = parsed.filter(F.greatest(*[F.col(n).isNull() for n in names]) == F.lit(False))
     mm = F.substring("yyyymm", 5, 2).cast("int")
-    month = F.when(
-        (mm >= 1) & (mm <= 12),
-        F.to_date(F.concat(F.col("yyyymm"), F.lit("01")), "yyyyMMdd"),
-    ).otherwise(F.raise_error(F.concat(F.lit("impossible month in factor file: "), F.col("yyyymm"))))
+    impossible = F.raise_error(F.concat(F.lit("impossible month in factor file: "), F.col("yyyymm"))).cast("boolean")
+    # The month is checked in the filter itself, so lines with a bad field are checked too.
+    kept = parsed.filter(F.when((mm >= 1) & (mm <= 12), ~F.greatest(*[F.col(n).isNull() for n in names])).otherwise(impossible))
+    month = F.to_date(F.concat(F.col("yyyymm"), F.lit("01")), "yyyyMMdd")
     return kept.select(month.alias("month"), *[(F.col(n) / F.lit(100.0)).alias(n) for n in names])
 
 

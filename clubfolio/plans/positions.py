@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clubfolio.functions import utc_date
 from clubfolio.operators import positions as pos
+from clubfolio.operators.holdings import held_tickers
 from clubfolio.plans.common import DEFAULT_AS_OF, sheet_rows, sheet_status
 from clubfolio.sources import handoff, sinks, tables
 
@@ -111,49 +112,45 @@ def approx_ticker_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def finished_days(spark: SparkSession, progress_path: str) -> set:
-    """Days already synced, from the progress table (one marker row per day)."""
-    if not sinks.path_exists(spark, progress_path):
-        return set()
-    return {r["day"] for r in spark.read.parquet(progress_path).select("day").distinct().collect()}
+def sync_pending(sheets: DataFrame, work_dir: str, up_to=None) -> None:
+    """Sync the exports that no earlier call has finished, of all days up to ``up_to``.
 
-
-def sync_day_by_day(sheets: DataFrame, work_dir: str, days_per_step: int = 1,
-                    stop_after_steps: int | None = None) -> bool:
-    """Sync exports in order of their UTC day, recording progress after each step.
-
-    Each step merges the snapshots of its days (a portfolio-day is replaced,
-    never appended to) and then appends the finished days to the progress
-    table.  A restart skips finished days; if a run stops between the merge
-    and the progress write, the restart merges the same exports again, which
-    changes nothing.  Only the distinct export days reach the driver, a
-    calendar-sized list.  Returns True when every day is done.
+    The exports' snapshots are merged (a portfolio-day is replaced, never
+    appended to) and their ids are then added to the progress table.  Progress
+    is kept by export, so one that arrives late for a finished day is still
+    picked up.  If a run stops between the two writes, the next one merges the
+    same exports again, which changes nothing.
     """
     spark = sheets.sparkSession
-    snap = os.path.join(work_dir, "snapshots")
     progress = os.path.join(work_dir, "progress")
-    done = finished_days(spark, progress)
-    dated = sheets.withColumn("_day", utc_date("exported_at"))
-    days = sorted(r["_day"] for r in dated.select("_day").distinct().collect())
-    pending = [d for d in days if d not in done]
-    steps = [pending[i:i + days_per_step] for i in range(0, len(pending), days_per_step)]
-    for n, step in enumerate(steps):
-        if stop_after_steps is not None and n >= stop_after_steps:
-            return False
-        batch = dated.filter(F.col("_day").isin(step)).drop("_day")
-        rows = pos.clean_sheet_rows(batch)
-        sinks.merge_snapshots(pos.snapshots(rows, pos.export_status(rows)), snap)
-        marks = spark.createDataFrame([(d,) for d in step], "day date")
-        marks.write.mode("append").parquet(progress)
-    return True
-
-
-def position_sync_restart(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                          days_per_step: int = 7) -> DataFrame:
-    """Sync day by day, stop part-way, restart, and return the final snapshots."""
+    pending = sheets
+    if up_to is not None:
+        pending = pending.filter(utc_date("exported_at") <= F.lit(up_to))
+    if sinks.path_exists(spark, progress):
+        pending = pending.join(spark.read.parquet(progress), "export_id", "left_anti")
+    pending = sinks.materialize(pending)
+    if pending.isEmpty():
+        return
+    rows = pos.clean_sheet_rows(pending)
+    sinks.merge_snapshots(pos.snapshots(rows, pos.export_status(rows)), os.path.join(work_dir, "snapshots"))
+    pending.select("export_id").distinct().write.mode("append").parquet(progress)
+
+
+def position_sync_restart(spark: SparkSession, data_dir: str, work_dir: str | None = None, stops=None) -> DataFrame:
+    """Sync up to each of the days in ``stops``, starting anew each time, then the rest; return the snapshots.
+
+    By default it stops once, half-way between the first and the last export day.
+    """
     work_dir = work_dir or tables.new_work_dir(spark, "position_sync_restart")
     sheets = tables.position_sheets(spark, data_dir)
-    sync_day_by_day(sheets, work_dir, days_per_step, stop_after_steps=1)
-    sync_day_by_day(sheets, work_dir, days_per_step, stop_after_steps=2)
-    sync_day_by_day(sheets, work_dir, days_per_step)
+    if stops is None:
+        first, last = sheets.agg(F.min(utc_date("exported_at")), F.max(utc_date("exported_at"))).first()
+        stops = [] if first is None else [first + (last - first) / 2]
+    for day in [*stops, None]:
+        sync_pending(sheets, work_dir, day)
     return read_snapshots(spark, os.path.join(work_dir, "snapshots")).select(*SNAPSHOT_COLUMNS)
+
+
+def sorted_tickers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Tickers held now in ascending order, as valuation requests their prices."""
+    return held_tickers(latest_positions(spark, data_dir, as_of))

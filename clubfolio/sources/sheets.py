@@ -17,6 +17,7 @@ import csv
 import io
 import os
 import re
+import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +54,7 @@ def _row(pid=None, eid=None, error=None, cells=None):
 
 
 def _parse_files(batches):
+    csv.field_size_limit(sys.maxsize)  # notes may be long
     names = [f.name for f in SHEET_EXPORT_SCHEMA.fields]
     for pdf in batches:
         out = []

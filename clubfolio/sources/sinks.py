@@ -73,11 +73,11 @@ def _write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
     out = fs.create(tmp, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if not fs.rename(tmp, target):
-        # Object stores and local file systems refuse to rename over a file.
-        fs.delete(target, False)
-        if not fs.rename(tmp, target):
-            raise OSError(f"could not publish pointer {path}")
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()).rename(tmp, target, options)
 
 
 def _read_text(spark: SparkSession, path: str) -> str | None:
@@ -108,7 +108,7 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet", partition_by=None,
     version = f"version={stamp}-{uuid.uuid4().hex[:8]}"
     folder = os.path.join(root, version)
     if single_file:
-        df = df.coalesce(1)
+        df = df.repartition(1)  # only the write is single, not the stage before it
     _writer(df, fmt, partition_by).save(folder)
     _write_text_atomically(spark, os.path.join(root, "_CURRENT"), version)
     return folder
@@ -155,7 +155,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _overwrite_partitions(merged: DataFrame, path: str, partition_col: str) -> None:
-    (merged.write.mode("overwrite")
+    # The hint brings a month's rows together, but lets adaptive execution split a large month.
+    (merged.hint("rebalance", F.col(partition_col)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
      .parquet(path))
@@ -203,27 +204,29 @@ def merge_snapshots(snaps: DataFrame, path: str) -> None:
     sector, export_id, exported_at.  For each portfolio and day the rows of
     the latest export (exported_at, then export_id) win, whether stored or
     incoming, so replaying a run changes nothing and a rerun replaces only
-    that portfolio-day.  Month partitions keep the number of folders small;
+    that portfolio-day.  An export that comes in again replaces all rows stored
+    from it, so a corrected sheet leaves none of its old rows behind.  Month partitions keep the number of folders small;
     only the months the incoming rows touch are read and rewritten.
     """
     spark = snaps.sparkSession
     cols = ["portfolio_id", "as_of", "ticker", "shares", "name", "sector", "export_id", "exported_at"]
-    incoming = snaps.select(*cols).withColumn("month", F.trunc("as_of", "month"))
+    incoming = snaps.select(*cols).withColumn("month", F.trunc("as_of", "month")).withColumn("_new", F.lit(1))
     exists = path_exists(spark, path)
     if exists:
         touched = incoming.select("month").distinct()
         stored = read_snapshot_table(spark, path).join(touched, "month", "left_semi").select(*cols, "month")
-        incoming = incoming.unionByName(stored)
+        incoming = incoming.unionByName(stored.withColumn("_new", F.lit(0)))
     keys = ["portfolio_id", "as_of"]
-    winners = incoming.groupBy(*keys).agg(F.max(F.struct("exported_at", "export_id")).alias("w"))
+    winners = incoming.groupBy(*keys).agg(F.max(F.struct("exported_at", "export_id", "_new")).alias("w"))
     merged = (
         incoming.join(winners, keys)
-        .filter((F.col("exported_at") == F.col("w.exported_at")) & (F.col("export_id") == F.col("w.export_id")))
-        .drop("w")
+        .filter((F.col("exported_at") == F.col("w.exported_at")) & (F.col("export_id") == F.col("w.export_id"))
+                & (F.col("_new") == F.col("w._new")))
+        .drop("w", "_new")
         .dropDuplicates(["portfolio_id", "as_of", "ticker", "export_id"])
     )
     # Rows read from the partitions being replaced are written aside first.
-    _overwrite_partitions((materialize(merged) if exists else merged).repartition("month"), path, "month")
+    _overwrite_partitions(materialize(merged) if exists else merged, path, "month")
 
 
 PRICE_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume", "fetched_at"]
@@ -254,4 +257,4 @@ def merge_price_rows(bars: DataFrame, path: str) -> None:
         stored = read_price_table(spark, path).join(touched, "month", "left_semi")
         incoming = incoming.unionByName(stored.select(*PRICE_COLUMNS, "month"))
     merged = latest_delivery(incoming.drop("month")).withColumn("month", F.trunc("date", "month"))
-    _overwrite_partitions((materialize(merged) if exists else merged).repartition("month"), path, "month")
+    _overwrite_partitions(materialize(merged) if exists else merged, path, "month")

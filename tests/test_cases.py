@@ -208,8 +208,9 @@ def test_factor_header_order_is_followed(spark):
     assert (r.smb, r.mkt_rf, r.rf, r.hml) == (0.01, 0.02, 0.03, 0.04)
 
 
-def test_impossible_month_fails(spark):
-    lines = factor_lines(spark, [",Mkt-RF,SMB,HML,RF", "202413,1,2,3,4"])
+@pytest.mark.parametrize("line", ["202413,1,2,3,4", "202413,x,2,3,4"])
+def test_impossible_month_fails(spark, line):
+    lines = factor_lines(spark, [",Mkt-RF,SMB,HML,RF", line])
     with pytest.raises(Exception, match="impossible month"):
         fac.clean_factors(lines).collect()
 

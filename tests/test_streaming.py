@@ -1,5 +1,6 @@
 """Streaming jobs: several micro-batches and a restart give the batch results."""
 
+import datetime as _dt
 import os
 import tempfile
 
@@ -83,17 +84,38 @@ def test_sheet_sync_stream(spark, data_dir_for, work):
     assert violations.filter("rule is null").count() == 0
 
 
-def test_day_by_day_sync_restarts(spark, data_dir_for, work):
+def test_sync_stopped_after_any_day(spark, data_dir_for, work):
     d = data_dir_for("odd")
-    sheets = tables.position_sheets(spark, d)
-    assert positions.sync_day_by_day(sheets, work, days_per_step=3, stop_after_steps=2) is False
-    assert positions.sync_day_by_day(sheets, work, days_per_step=5, stop_after_steps=1) is False
-    assert positions.sync_day_by_day(sheets, work, days_per_step=4) is True
-    assert positions.sync_day_by_day(sheets, work, days_per_step=4) is True
-    got = spark.read.parquet(os.path.join(work, "snapshots")).select(*positions.SNAPSHOT_COLUMNS)
+    stops = [_dt.date(2025, 3, 1), _dt.date(2025, 3, 2), _dt.date(2025, 10, 15)]
+    got = positions.position_sync_restart(spark, d, work, stops)
     assert_same_rows(got, duckdb_result(d, reference_sql("daily_snapshots")))
-    days = spark.read.parquet(os.path.join(work, "progress"))
-    assert days.count() == days.distinct().count()
+    done = spark.read.parquet(os.path.join(work, "progress"))
+    assert done.count() == done.distinct().count()
+
+
+def sheet(spark, export_id, hour, cells):
+    """An invented export of portfolio 1 on one day."""
+    at = _dt.datetime(2025, 5, 5, hour)
+    rows = [(export_id, 1, at, i + 2, t, s, None, None, None) for i, (t, s) in enumerate(cells)]
+    return spark.createDataFrame(rows, "export_id long, portfolio_id long, exported_at timestamp, sheet_row int, "
+                                       "TICKER string, SHARES string, STOCK string, SECTOR string, NOTES string")
+
+
+def stored_shares(spark, work):
+    return {r.ticker: r.shares for r in positions.read_snapshots(spark, os.path.join(work, "snapshots")).collect()}
+
+
+def test_late_export_of_a_finished_day_is_synced(spark, work):
+    morning = sheet(spark, 1, 10, [("AAA", "1"), ("BBB", "2")])
+    positions.sync_pending(morning, work)
+    positions.sync_pending(morning.unionByName(sheet(spark, 2, 17, [("AAA", "7")])), work)
+    assert stored_shares(spark, work) == {"AAA": 7.0}
+
+
+def test_corrected_export_leaves_no_old_rows(spark, work):
+    for cells in ([("AAA", "1"), ("BBB", "2")], [("AAA", "5")]):
+        positions.run_position_sync(sheet(spark, 1, 10, cells), os.path.join(work, "snapshots"), os.path.join(work, "latest"))
+    assert stored_shares(spark, work) == {"AAA": 5.0}
 
 
 def test_sync_rerun_replaces_only_its_portfolio_day(spark, data_dir_for, work):
