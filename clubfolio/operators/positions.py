@@ -289,3 +289,13 @@ def sheet_quality(sheets: DataFrame) -> DataFrame:
         ((F.col("junk_shares") == 0) & (F.col("_nonblank") > 0) & (F.col("duplicate_rows") == 0)
          & (F.col("_negative") == 0)).alias("passed"),
     )
+
+
+def first_violations(violations: DataFrame, status: DataFrame) -> DataFrame:
+    """Of each failing export, the violations of the first rule it breaks.
+
+    The order is junk_shares, empty_sheet, duplicate_ticker, negative_shares.
+    """
+    first = (F.when(F.col("junk_rows") > 0, "junk_shares").when(F.col("nonblank_rows") == 0, "empty_sheet")
+             .when(F.col("max_ticker_rows") > 1, "duplicate_ticker").when(F.col("negative_rows") > 0, "negative_shares"))
+    return violations.join(status.filter(~F.col("passed")).select("export_id", first.alias("rule")), ["export_id", "rule"], "left_semi")

@@ -45,8 +45,8 @@ def run_position_sync(sheets: DataFrame, snapshot_path: str, latest_path: str,
                       violations_path: str | None = None, as_of=None) -> DataFrame:
     """The sync job over a batch of sheet exports.
 
-    Violations of failing exports are written to ``violations_path`` when it
-    is given; failing exports are never written.  Passing exports are merged
+    The first rule that each failing export breaks is written, with its rows,
+    to ``violations_path`` when it is given; failing exports are never written.  Passing exports are merged
     into the snapshot table (a rerun replaces only its portfolio-day), and
     the latest-positions table is replaced as a whole with each portfolio's
     newest passing export, as a CSV file with a header.  Returns the
@@ -54,9 +54,7 @@ def run_position_sync(sheets: DataFrame, snapshot_path: str, latest_path: str,
     """
     rows = pos.clean_sheet_rows(sheets)
     status = pos.export_status(rows).persist()
-    violations = pos.position_violations(rows, status).join(
-        status.filter(~F.col("passed")).select("export_id"), "export_id", "left_semi"
-    )
+    violations = pos.first_violations(pos.position_violations(rows, status), status)
     if violations_path:
         sinks.publish(violations, violations_path)
     sinks.merge_snapshots(pos.snapshots(rows, status), snapshot_path)
@@ -89,6 +87,16 @@ def position_sync(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return read_snapshots(spark, snap).select(*SNAPSHOT_COLUMNS)
 
 
+def sync_run_violations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Why exports failed in one run of the sync job over every export, as the run writes it."""
+    work_dir = work_dir or tables.new_work_dir(spark, "sync_run_violations")
+    written = os.path.join(work_dir, "violations")
+    run_position_sync(tables.position_sheets(spark, data_dir), os.path.join(work_dir, "snapshots"),
+                      os.path.join(work_dir, "positions_latest"), written)
+    return sinks.read_published(spark, written).select(
+        "export_id", "portfolio_id", "as_of", "rule", "sheet_row", "ticker", "detail")
+
+
 def latest_positions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Current positions: each portfolio's newest passing export on or before ``as_of``."""
     rows = sheet_rows(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clubfolio.functions import as_date, lookback_start
@@ -167,9 +167,28 @@ def price_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return sinks.read_price_table(spark, path).select(*px.PRICE_COLUMNS)
 
 
+def price_upsert_daily(spark: SparkSession, data_dir: str, fetch_date=None) -> DataFrame:
+    """The bars that each fetch day's merge inserts or replaces, of all days or of ``fetch_date``.
+
+    A day's winning delivery of a bar replaces the stored one, which is the
+    winner of the last earlier day that had one, so all days are compared in
+    one pass.
+    """
+    from clubfolio.functions import utc_date
+
+    usable = px.usable_deliveries(tables.price_bars(spark, data_dir))
+    daily = (usable.groupBy(utc_date("fetched_at").alias("fetch_date"), "ticker", "date")
+             .agg(F.max(F.struct("fetched_at", "close")).alias("w")))
+    stored = F.lag("w.close").over(Window.partitionBy("ticker", "date").orderBy("fetch_date"))
+    changes = daily.withColumn("old_close", stored).select(
+        "fetch_date", "ticker", "date", F.when(F.col("old_close").isNull(), "inserted").otherwise("replaced").alias("change"),
+        "old_close", F.col("w.close").alias("new_close"), F.col("w.fetched_at").alias("fetched_at"))
+    return changes if fetch_date is None else changes.filter(F.col("fetch_date") == F.lit(fetch_date))
+
+
 __all__ = [
     "approx_return_quantiles", "check_unique_bars", "clean_daily_prices",
     "last_close_per_ticker", "monthly_bars", "price_coverage", "price_history",
-    "price_quality_report", "price_quarantine", "price_revisions", "price_upsert",
+    "price_quality_report", "price_quarantine", "price_revisions", "price_upsert", "price_upsert_daily",
     "recent_prices",
 ]

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from clubfolio.operators import prices as px
-from clubfolio.plans import positions
+from clubfolio.plans import positions, prices
 from clubfolio.plans.sql import reference_sql
 from clubfolio.sources import sinks, tables
 from clubfolio.streaming import jobs
@@ -156,3 +156,23 @@ def test_sync_of_only_failing_exports_writes_no_snapshot(spark, work):
     violations = positions.run_position_sync(sheets, snap, os.path.join(work, "latest"))
     assert positions.read_snapshots(spark, snap).count() == 0
     assert [r.rule for r in violations.collect()] == ["junk_shares"]
+
+
+def test_sync_reports_the_first_rule_an_export_breaks(spark, data_dir_for, work):
+    d = data_dir_for("odd")
+    every = positions.position_violations(spark, d).toPandas()
+    written = positions.sync_run_violations(spark, d, work).toPandas()
+    order = ["junk_shares", "empty_sheet", "duplicate_ticker", "negative_shares"]
+    first = every.groupby("export_id").rule.agg(lambda rules: min(rules, key=order.index))
+    assert len(written) and written.groupby("export_id").rule.first().to_dict() == first.to_dict()
+    assert len(written) == (every.rule == every.export_id.map(first)).sum()
+
+
+def test_daily_price_changes_end_in_the_stored_table(spark, data_dir_for, work):
+    d = data_dir_for("odd")
+    changes = prices.price_upsert_daily(spark, d).toPandas().sort_values("fetch_date")
+    table = prices.price_upsert(spark, d, work).toPandas()
+    assert (changes.change == "replaced").any()
+    assert (changes.change == "inserted").sum() == len(table)
+    last = changes.groupby(["ticker", "date"]).new_close.last()
+    assert last.to_dict() == table.set_index(["ticker", "date"]).close.to_dict()
