@@ -275,6 +275,22 @@ def test_regression_matches_numpy(spark):
     for i, term in enumerate(("alpha", "mkt_rf", "smb", "hml")):
         assert math.isclose(coef[term].coef, beta[i], rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(coef[term].std_err, se[i], rel_tol=1e-9)
+    # Each statistic from its definition: densities, variances, and the tail of the F distribution by summation.
+    fit = reg.fit_statistics(reg.group_fit(rows, ["portfolio_id"]), ["portfolio_id"]).collect()[0]
+    residual = y - X @ beta
+    log_lik = sum(math.log(math.exp(-r * r / (2 * residual.var())) / math.sqrt(2 * math.pi * residual.var())) for r in residual)
+    f_stat = ((y.var() * n - ssr[0]) / 3) / s2
+    grid = np.linspace(0, math.sqrt(f_stat), 200_001)
+    root = (grid[1:] + grid[:-1]) / 2
+    middle = root**2
+    log_beta = math.lgamma(1.5) + math.lgamma((n - 4) / 2) - math.lgamma((n - 1) / 2)
+    density = np.exp(1.5 * math.log(3 / (n - 4)) - log_beta) * middle**0.5 * (1 + 3 * middle / (n - 4)) ** (-(n - 1) / 2)
+    assert math.isclose(fit.adj_r2, 1 - s2 / y.var(ddof=1), rel_tol=1e-9)
+    assert math.isclose(fit.f_stat, f_stat, rel_tol=1e-9)
+    assert math.isclose(fit.f_p_value, 1 - (density * 2 * root * np.diff(grid)).sum(), abs_tol=1e-6)
+    assert math.isclose(fit.log_lik, log_lik, rel_tol=1e-9)
+    assert math.isclose(fit.aic, 2 * 4 - 2 * log_lik, rel_tol=1e-9)
+    assert math.isclose(fit.bic, 4 * math.log(n) - 2 * log_lik, rel_tol=1e-9)
     ev = np.linalg.eigvalsh(X.T @ X)
     diag = reg.residual_diagnostics(rows, reg.group_fit(rows, ["portfolio_id"]), ["portfolio_id"]).collect()[0]
     assert math.isclose(diag.cond_no, math.sqrt(ev[-1] / ev[0]), rel_tol=1e-9)
