@@ -10,10 +10,9 @@ market days on or before it.  A portfolio's price date is the latest window
 day on which any of its tickers has a clean close, and every position takes
 its ticker's close on that one day.
 
-Scale notes.  Market days and valuation dates are calendar-sized tables, so
-numbering them needs no partitioning; every join between them is an
-equi-join.  Prices are reduced to the window days before they meet the
-positions.  Portfolio totals are aggregates joined back by key rather than
+Scale notes.  Market days and valuation dates are calendar-sized lists, which
+the driver matches.  Prices are reduced to the window days, one row per ticker
+and valuation date, before they meet the positions.  Portfolio totals are aggregates joined back by key rather than
 windows over a portfolio, so a very large portfolio never lands in one task.
 """
 
@@ -22,62 +21,47 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubfolio.functions import as_date, strip_space
+from clubfolio.functions import as_date, strip_space, utc_date
 from clubfolio.operators import prices as px
 from clubfolio.operators.skew import fan_out_join
+from clubfolio.sources.sinks import materialize
 
 BOOK = ["portfolio_id", "as_of"]
+# About how many days a ticker trades in twenty years; it only sizes tasks.
+TRADING_DAYS = 5000
 
 
-def price_windows(usable: DataFrame, as_ofs: DataFrame, days: int = 5) -> DataFrame:
-    """(as_of, date): the ``days`` latest market days on or before each valuation date.
-
-    Market days carry their number in date order.  A valuation date's last
-    market day is number k = (market days of earlier years) + (market days of
-    its own year up to it), counted by an equi-join on the year; its window
-    is days k - days + 1 to k.  Every table here is calendar-sized.
-    """
-    numbered, counts = px.market_calendar(usable)
-    dated = as_ofs.select("as_of", F.year("as_of").alias("year"))
-    in_year = (
-        dated.join(numbered.select("year", "date"), "year", "left")
-        .filter(F.col("date").isNull() | (F.col("date") <= F.col("as_of")))
-        .groupBy("as_of", "year")
-        .agg(F.count("date").alias("in_year"))
-    )
-    k = in_year.select("as_of", (px.days_before(F.col("year"), counts) + F.col("in_year")).alias("k"))
-    wanted = k.filter(F.col("k") >= 1).select(
-        "as_of",
-        F.explode(F.sequence(F.greatest(F.col("k") - F.lit(days - 1), F.lit(1)), F.col("k"))).alias("day_no"),
-    )
-    return wanted.join(numbered.select("day_no", "date"), "day_no").select("as_of", "date").distinct()
-
-
-def price_common_date(positions: DataFrame, usable: DataFrame, days: int = 5, as_of=None) -> DataFrame:
+def price_common_date(positions: DataFrame, usable: DataFrame, days: int = 5, as_of=None,
+                      as_delivered: bool = False) -> DataFrame:
     """Positions with ``price_date`` (per portfolio and as_of) and ``price``.
 
     ``price_date`` is null when none of the portfolio's tickers has a close in
     the window; ``price`` is null when the ticker has no close on that day.
-    When every position has the same valuation date, pass it as ``as_of``: the
-    window is then a top-``days`` of the market days, a single small stage.
+    When every position has the same valuation date, pass it as ``as_of``.
+    With ``as_delivered`` each valuation date sees only the deliveries that had
+    arrived by then.
     """
-    if as_of is not None:
-        windows = px.recent_window(usable, as_of, days).withColumn("as_of", F.lit(as_date(as_of)))
+    if as_of is not None and not as_delivered:
+        windows = [(as_date(as_of), date) for date in px.recent_dates(usable, as_of, days)]
     else:
-        windows = price_windows(usable, positions.select("as_of").distinct(), days)
-    window_days = windows.select("date").distinct()
-    # Window days are bounded by the calendar, so broadcasting them is safe.
-    closes = px.clean_closes(usable.join(F.broadcast(window_days), "date", "left_semi"))
-    held = positions.select(*BOOK, "ticker").distinct()
-    # Each close meets the (at most ``days``) valuation dates whose window holds
-    # its day, then the positions by (ticker, as_of): equi-joins throughout.
-    hits = closes.join(F.broadcast(windows), "date").join(held, ["ticker", "as_of"])
-    price_dates = hits.groupBy(*BOOK).agg(F.max("date").alias("price_date"))
-    on_date = closes.select("ticker", F.col("date").alias("price_date"), F.col("close").alias("price"))
-    return (
-        positions.join(price_dates, BOOK, "left")
-        .join(on_date, ["ticker", "price_date"], "left")
-    )
+        as_ofs = [r["as_of"] for r in positions.select("as_of").distinct().collect()]
+        windows = px.recent_date_windows(usable, as_ofs, days, as_delivered)
+    # The window days are literals, so the scan skips the row groups of other days.
+    recent = usable.filter(F.col("date").isin(sorted({date for _, date in windows})))
+    # At most ``days`` rows for each calendar day, so broadcasting them is safe.
+    window = F.broadcast(positions.sparkSession.createDataFrame(windows, "as_of date, date date"))
+    if as_delivered:
+        best = F.max(F.struct("fetched_at", "close")).alias("w")
+        closes = (recent.join(window, "date").filter(utc_date("fetched_at") <= F.col("as_of"))
+                  .groupBy("ticker", "date", "as_of").agg(best).withColumn("close", F.col("w.close")))
+    else:
+        closes = px.clean_closes(recent).join(window, "date")
+    quotes = closes.groupBy("ticker", "as_of").agg(
+        F.map_from_entries(F.collect_list(F.struct("date", "close"))).alias("quotes"))
+    quoted = materialize(positions.join(quotes, ["ticker", "as_of"], "left"))
+    price_dates = quoted.groupBy(*BOOK).agg(F.max(F.array_max(F.map_keys("quotes"))).alias("price_date"))
+    return quoted.join(price_dates, BOOK).withColumn(
+        "price", F.try_element_at("quotes", F.col("price_date"))).drop("quotes")
 
 
 def price_per_ticker(positions: DataFrame, usable: DataFrame, as_of) -> DataFrame:
@@ -213,7 +197,7 @@ def daily_values(positions: DataFrame, usable: DataFrame, as_of) -> DataFrame:
     n = counted.groupBy("portfolio_id").agg(F.count(F.lit(1)).alias("n"))
     closes = px.clean_closes(usable.filter(F.col("date") <= F.lit(as_date(as_of))))
     # Positions times trading days: spread widely held tickers over several tasks.
-    per_day = fan_out_join(counted, closes, "ticker").groupBy("portfolio_id", "date").agg(
+    per_day = fan_out_join(counted, closes, "ticker", matches=TRADING_DAYS).groupBy("portfolio_id", "date").agg(
         F.sum(F.col("shares") * F.col("close")).alias("value"),
         F.count(F.lit(1)).alias("positions"),
     )
@@ -259,3 +243,46 @@ def turnover(history: DataFrame) -> DataFrame:
         F.count(F.when(F.col("w_before").isNull(), F.lit(1))).alias("added"),
         F.count(F.when(F.col("w_now").isNull(), F.lit(1))).alias("removed"),
     )
+
+
+def track_record(snaps: DataFrame, usable: DataFrame, as_of) -> DataFrame:
+    """What each portfolio's positions earned while it held them, period by period.
+
+    A period runs from one snapshot to the next, the last one to ``as_of``, and
+    holds the first snapshot's positions throughout, so trades add no return.
+    Positions without a price at the start are counted in ``unpriced`` and left
+    out of both values.  ``index_value`` chains the growths; periods that start
+    at value 0 have none and are skipped.
+    """
+    end = F.lit(as_date(as_of))
+    order = Window.partitionBy("portfolio_id").orderBy("period_start")
+    periods = (
+        snaps.select("portfolio_id", F.col("as_of").alias("period_start")).distinct()
+        .filter(F.col("period_start") <= end)
+        .withColumn("period_end", F.coalesce(F.lead("period_start").over(order), end))
+        .filter(F.col("period_start") < F.col("period_end"))
+    )
+    held = materialize(snaps.withColumnRenamed("as_of", "period_start").join(periods, ["portfolio_id", "period_start"])
+                       .select("portfolio_id", "period_start", "period_end", "ticker", "shares"))
+    wanted = held.select("ticker", F.explode(F.array("period_start", "period_end")).alias("day")).distinct()
+    prices = materialize(px.closes_on(usable.filter(F.col("date") <= end), wanted))
+    for side in ("start", "end"):
+        held = held.join(prices.select("ticker", F.col("day").alias(f"period_{side}"), F.col("price").alias(f"{side}_price")),
+                         ["ticker", f"period_{side}"], "left")
+    priced = F.col("start_price").isNotNull()
+    values = held.groupBy("portfolio_id", "period_start", "period_end").agg(
+        F.count(F.when(~priced, F.lit(1))).alias("unpriced"),
+        *[F.coalesce(F.sum(F.when(priced, F.col("shares") * F.col(f"{side}_price"))), F.lit(0.0)).alias(f"{side}_value")
+          for side in ("start", "end")],
+    ).withColumn("growth", F.try_divide("end_value", "start_value"))
+    return values.withColumn("index_value", F.coalesce(F.product("growth").over(order), F.lit(1.0)))
+
+
+def restatements(then: DataFrame, now: DataFrame) -> DataFrame:
+    """Portfolio values as first reported against the same days' values today, from valued holdings."""
+    def total(holdings, name):
+        return holdings.groupBy(*BOOK).agg(F.sum("value").alias(name))
+
+    return total(then, "value_then").join(total(now, "value_now"), BOOK, "full_outer").filter(
+        F.col("value_then").isNotNull() | F.col("value_now").isNotNull()).select(
+        *BOOK, "value_then", "value_now", F.try_divide("value_now", "value_then").alias("ratio"))

@@ -100,3 +100,10 @@ def monthly_panel(clean: DataFrame, months: DataFrame) -> DataFrame:
     return m.join(F.broadcast(months.select("month").distinct()), "month").select(
         "series_id", "month", F.col("w.date").alias("date"), F.col("w.value").alias("value")
     )
+
+
+def monthly_changes(panel: DataFrame) -> DataFrame:
+    """(series_id, month, change): each month's value minus the calendar month before's, where both exist."""
+    before = panel.select("series_id", F.add_months("month", 1).alias("month"), F.col("value").alias("before"))
+    return panel.join(before, ["series_id", "month"]).select(
+        "series_id", "month", (F.col("value") - F.col("before")).alias("change"))

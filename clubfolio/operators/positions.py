@@ -122,16 +122,14 @@ def position_violations(rows: DataFrame, status: DataFrame) -> DataFrame:
     non-blank row), duplicate_ticker (once per repeated ticker, detail = row
     count) and empty_sheet (once per export without a non-empty ticker).
     """
-    ticker_or_null = F.when(F.col("ticker") != F.lit(""), F.col("ticker"))
     base = ["export_id", "portfolio_id", "as_of"]
-    junk = rows.filter(F.col("junk")).select(
-        *base, F.lit("junk_shares").alias("rule"), "sheet_row",
-        ticker_or_null.alias("ticker"), F.col("raw_shares").alias("detail"),
-    )
-    negative = rows.filter((F.col("ticker") != F.lit("")) & (F.col("shares") < 0)).select(
-        *base, F.lit("negative_shares").alias("rule"), "sheet_row",
-        F.col("ticker"), F.col("raw_shares").alias("detail"),
-    )
+    named = F.col("ticker") != F.lit("")
+    # Junk shares have no number, so a row breaks one of the two rules at most.
+    row_rule = F.when(F.col("junk"), "junk_shares").when(named & (F.col("shares") < 0), "negative_shares")
+    by_row = rows.select(
+        *base, row_rule.alias("rule"), "sheet_row",
+        F.when(named, F.col("ticker")).alias("ticker"), F.col("raw_shares").alias("detail"),
+    ).filter(F.col("rule").isNotNull())
     duplicate = (
         rows.filter(F.col("ticker") != F.lit(""))
         .groupBy(*base, "ticker")
@@ -146,7 +144,7 @@ def position_violations(rows: DataFrame, status: DataFrame) -> DataFrame:
         *base, F.lit("empty_sheet").alias("rule"), F.lit(None).cast("int").alias("sheet_row"),
         F.lit(None).cast("string").alias("ticker"), F.lit(None).cast("string").alias("detail"),
     )
-    return junk.unionByName(negative).unionByName(duplicate).unionByName(empty)
+    return by_row.unionByName(duplicate).unionByName(empty)
 
 
 def daily_winners(status: DataFrame) -> DataFrame:
@@ -299,3 +297,25 @@ def first_violations(violations: DataFrame, status: DataFrame) -> DataFrame:
     first = (F.when(F.col("junk_rows") > 0, "junk_shares").when(F.col("nonblank_rows") == 0, "empty_sheet")
              .when(F.col("max_ticker_rows") > 1, "duplicate_ticker").when(F.col("negative_rows") > 0, "negative_shares"))
     return violations.join(status.filter(~F.col("passed")).select("export_id", first.alias("rule")), ["export_id", "rule"], "left_semi")
+
+
+def security_master(snaps: DataFrame) -> DataFrame:
+    """One name and sector per ticker: what most snapshot rows call it, ties to the smallest text.
+
+    Names are compared without surrounding spaces, sectors also in upper case;
+    null and empty cells do not vote.  Votes are counted for each spelling
+    first, so a ticker that everyone holds reaches a task as its few spellings.
+    """
+    values = {"name": strip_space("name"), "sector": F.upper(strip_space("sector")),
+              "portfolio": F.col("portfolio_id").cast("string")}
+    votes = snaps.select("ticker", F.explode(F.create_map(*[x for k, v in values.items() for x in (F.lit(k), v)]))
+                         .alias("kind", "value")).filter(F.col("value") != F.lit(""))
+    counted = votes.groupBy("ticker", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    def of(kind):
+        return F.when(F.col("kind") == F.lit(kind), F.struct(-F.col("n"), "value"))
+
+    return counted.groupBy("ticker").agg(
+        F.min(of("name"))["value"].alias("name"), F.min(of("sector"))["value"].alias("sector"),
+        F.count(of("name")).alias("name_variants"), F.count(of("sector")).alias("sector_variants"),
+        F.count(of("portfolio")).alias("portfolios"))

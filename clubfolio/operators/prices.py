@@ -18,6 +18,10 @@ picks the last day and its winning delivery in a single pass.
 
 from __future__ import annotations
 
+import bisect
+import datetime as _dt
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,13 +110,39 @@ def days_before(year, counts) -> "F.Column":
     return out
 
 
-def recent_window(usable: DataFrame, as_of, days: int = 5) -> DataFrame:
-    """The ``days`` latest market days on or before ``as_of`` (at most ``days`` rows)."""
-    return (
-        market_days(usable.filter(F.col("date") <= F.lit(as_date(as_of))))
-        .orderBy(F.col("date").desc())
-        .limit(days)
-    )
+def recent_dates(usable: DataFrame, as_of, days: int = 5) -> list[_dt.date]:
+    """The ``days`` latest market days on or before ``as_of``, newest first.
+
+    Looks back a month first and further only when that holds too few market
+    days, so the scan skips older row groups.
+    """
+    end = as_date(as_of)
+    past = usable.filter(F.col("date") <= F.lit(end))
+    for start in (end - _dt.timedelta(days=30), end - _dt.timedelta(days=365), None):
+        near = past if start is None else past.filter(F.col("date") > F.lit(start))
+        latest = market_days(near).orderBy(F.col("date").desc()).limit(days).collect()
+        if len(latest) == days:
+            break
+    return [r["date"] for r in latest]
+
+
+def recent_date_windows(usable: DataFrame, as_ofs: list[_dt.date], days: int = 5,
+                        as_delivered: bool = False) -> list[tuple[_dt.date, _dt.date]]:
+    """(as_of, date): the ``days`` latest market days on or before each valuation date.
+
+    With ``as_delivered`` a market day counts only once a usable delivery of it
+    had arrived by the valuation date.  One row per market day reaches the
+    driver, a calendar-sized list.
+    """
+    first = F.min(utc_date("fetched_at")).alias("delivered")
+    calendar = sorted((r["date"], r["delivered"]) for r in usable.groupBy("date").agg(first).collect())
+    market = [date for date, _ in calendar]
+    windows = []
+    for as_of in as_ofs:
+        past = reversed(calendar[:bisect.bisect_right(market, as_of)])
+        known = (date for date, delivered in past if not as_delivered or delivered <= as_of)
+        windows += [(as_of, date) for date in itertools.islice(known, days)]
+    return windows
 
 
 def last_close(usable: DataFrame, as_of=None) -> DataFrame:
@@ -249,3 +279,20 @@ def daily_returns(closes: DataFrame) -> DataFrame:
     return closes.select("ticker", "date", (F.col("close") / prev - F.lit(1.0)).alias("ret")).filter(
         F.col("ret").isNotNull()
     )
+
+
+def closes_on(usable: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(ticker, day, price) for each wanted (ticker, day): the clean close on the latest date up to that day.
+
+    Closes and wanted days are merged into one row per ticker and date, and the
+    last close is carried forward, a window bounded by the calendar.  A day
+    before the ticker's first close has no row.
+    """
+    closes = clean_closes(usable.join(wanted.select("ticker").distinct(), "ticker", "left_semi"))
+    marks = wanted.select("ticker", F.col("day").alias("date"), F.lit(None).cast("double").alias("close"),
+                          F.lit(True).alias("wanted"))
+    days = closes.select("ticker", "date", "close", F.lit(False).alias("wanted")).unionByName(marks).groupBy(
+        "ticker", "date").agg(F.max("close").alias("close"), F.max("wanted").alias("wanted"))
+    carried = F.last("close", ignorenulls=True).over(Window.partitionBy("ticker").orderBy("date"))
+    return days.withColumn("price", carried).filter(F.col("wanted") & F.col("price").isNotNull()).select(
+        "ticker", F.col("date").alias("day"), "price")

@@ -125,12 +125,12 @@ def coefficient_table(fits: DataFrame, keys, with_inference: bool = True) -> Dat
     out = out.withColumn("t_stat", F.try_divide(F.col("coef"), F.col("std_err")))
     if with_inference:
         crit = stats.t_975(F.col("df_resid"))
-        out = out.withColumn("_crit", F.when(F.col("status") == "ok", crit))
+        out = out.withColumn("t_crit", F.when(F.col("status") == "ok", crit))
         out = out.withColumns({
             "p_value": stats.t_two_sided_p(F.col("t_stat"), F.col("df_resid")),
-            "ci_low": F.col("coef") - F.col("_crit") * F.col("std_err"),
-            "ci_high": F.col("coef") + F.col("_crit") * F.col("std_err"),
-        }).drop("_crit")
+            "ci_low": F.col("coef") - F.col("t_crit") * F.col("std_err"),
+            "ci_high": F.col("coef") + F.col("t_crit") * F.col("std_err"),
+        })
     return out
 
 

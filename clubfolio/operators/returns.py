@@ -21,13 +21,19 @@ from pyspark.sql import functions as F
 
 from clubfolio.operators.skew import fan_out_join
 
+# Months of a five-year lookback; it only sizes tasks.
+MONTHS = 60
+# About how many macro series a month has; it only sizes tasks.
+SERIES = 1000
+
 
 def book_bars(held: DataFrame, bars: DataFrame, keys) -> DataFrame:
     """Month-end bars of each book's tickers: (keys..., ticker, month, close).
 
     A ticker held by many books is spread over several tasks.
     """
-    return fan_out_join(held.select(*keys, "ticker").distinct(), bars.select("ticker", "month", "close"), "ticker")
+    return fan_out_join(held.select(*keys, "ticker").distinct(), bars.select("ticker", "month", "close"), "ticker",
+                        matches=MONTHS)
 
 
 def ticker_returns(bars: DataFrame, keys) -> DataFrame:
@@ -184,30 +190,60 @@ def tracking_summary(relative: DataFrame) -> DataFrame:
 def pair_correlations(rets: DataFrame, kept_months: DataFrame) -> DataFrame:
     """Pearson correlation of monthly returns for each pair of a portfolio's tickers.
 
-    The output is one row per pair by definition.  Returns are first
-    restricted to each portfolio's kept months, then joined to themselves on
-    (portfolio, month) with ``ticker_a < ticker_b``, so every intermediate row
-    is one (pair, month) term of a correlation sum.
+    The output is one row per pair by definition.  A kept month has a return
+    of every ticker, so each ticker's returns become one array in month order,
+    scaled to length 1, and a pair's correlation is the product of its arrays.
     """
     r = rets.join(kept_months.select("portfolio_id", "month"), ["portfolio_id", "month"], "left_semi")
-    a = r.select("portfolio_id", "month", F.col("ticker").alias("ticker_a"), F.col("ret").alias("ra"))
-    b = r.select("portfolio_id", "month", F.col("ticker").alias("ticker_b"), F.col("ret").alias("rb"))
+    series = r.groupBy("portfolio_id", "ticker").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("month", "ret"))), lambda m: m["ret"]).alias("rets"),
+        F.avg("ret").alias("mean"), F.var_pop("ret").alias("var"), F.count(F.lit(1)).alias("months"),
+    )
+    length = F.sqrt(F.col("var") * F.col("months"))
+    scaled = F.when((F.col("months") >= 3) & (F.col("var") > 0),
+                    F.transform("rets", lambda x: (x - F.col("mean")) / length))
+    series = series.select("portfolio_id", "ticker", "months", scaled.alias("z"))
+    a = series.select("portfolio_id", F.col("ticker").alias("ticker_a"), "months", F.col("z").alias("za"))
+    b = series.select("portfolio_id", F.col("ticker").alias("ticker_b"), F.col("z").alias("zb"))
     # A portfolio with very many tickers has its pairs split over several tasks.
-    pairs = fan_out_join(a, b, ["portfolio_id", "month"]).filter(F.col("ticker_a") < F.col("ticker_b"))
-    out = pairs.groupBy("portfolio_id", "ticker_a", "ticker_b").agg(
-        F.count(F.lit(1)).alias("months"),
-        F.corr("ra", "rb").alias("c"),
-        F.var_pop("ra").alias("va"),
-        F.var_pop("rb").alias("vb"),
+    pairs = fan_out_join(a, b, "portfolio_id", matches=F.count(F.lit(1))).filter(F.col("ticker_a") < F.col("ticker_b"))
+    product = F.aggregate(F.zip_with("za", "zb", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    return pairs.select("portfolio_id", "ticker_a", "ticker_b", "months", product.alias("correlation"))
+
+
+def contributions(weights: DataFrame, rets: DataFrame, port_rets: DataFrame) -> DataFrame:
+    """What each holding adds to its portfolio's mean monthly return and to its risk.
+
+    The return contribution is the weight times the holding's mean return; the
+    risk contribution is the weight times its beta to the portfolio.  Over a
+    portfolio they sum to its mean return and to 1.  A null weight gives null
+    contributions; with one month or constant returns there is no risk to share.
+    """
+    stats = rets.join(port_rets, ["portfolio_id", "month"]).groupBy("portfolio_id", "ticker").agg(
+        F.count(F.lit(1)).alias("months"), F.avg("ret").alias("mean"),
+        F.covar_pop("ret", "portfolio_return").alias("cov"),
+        F.when(F.min("portfolio_return") < F.max("portfolio_return"), F.var_pop("portfolio_return")).alias("var"),
     )
-    return out.select(
-        "portfolio_id", "ticker_a", "ticker_b", "months",
-        F.when((F.col("months") >= 3) & (F.col("va") > 0) & (F.col("vb") > 0), F.col("c")).alias("correlation"),
+    return stats.join(weights, ["portfolio_id", "ticker"]).select(
+        "portfolio_id", "ticker", "months", "weight",
+        (F.col("weight") * F.col("mean")).alias("return_contribution"),
+        (F.col("weight") * F.try_divide("cov", "var")).alias("risk_contribution"),
     )
 
 
-__all__ = [
-    "book_bars", "book_weights", "calendar_returns", "pair_correlations",
-    "portfolio_returns", "regression_input", "return_summary", "risk_adjusted",
-    "ticker_returns", "value_at_risk", "weight_check",
-]
+def sensitivity(port_rets: DataFrame, changes: DataFrame) -> DataFrame:
+    """Correlation and slope of portfolio returns on each series' change in the same month.
+
+    ``changes`` holds series_id, month and change.  Both numbers are null below
+    three months or when either side is constant.  A month's portfolios are
+    spread over several tasks, as each meets every series.
+    """
+    both = fan_out_join(port_rets, changes, "month", matches=SERIES)
+    x, y = F.col("change"), F.col("portfolio_return")
+    out = both.groupBy("portfolio_id", "series_id").agg(
+        F.count(F.lit(1)).alias("months"), F.corr(y, x).alias("r"), F.covar_pop(y, x).alias("cov"),
+        F.var_pop(x).alias("var"), ((F.min(x) < F.max(x)) & (F.min(y) < F.max(y))).alias("varies"),
+    )
+    defined = (F.col("months") >= 3) & F.col("varies")
+    return out.select("portfolio_id", "series_id", "months", F.when(defined, F.col("r")).alias("correlation"),
+                      F.when(defined, F.try_divide("cov", "var")).alias("beta"))

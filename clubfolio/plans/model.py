@@ -10,6 +10,7 @@ from clubfolio.operators import factors as fac
 from clubfolio.operators import prices as px
 from clubfolio.operators import regression as reg
 from clubfolio.operators import returns as ret
+from clubfolio.operators.macro import monthly_changes
 from clubfolio.plans.common import DEFAULT_AS_OF, LOOKBACK_MONTHS, clean_universe, usable_prices
 from clubfolio.sources import sinks, tables
 
@@ -124,6 +125,14 @@ def factor_model_coefficients(spark: SparkSession, data_dir: str, as_of=DEFAULT_
     )
 
 
+def factor_model_p_values(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """P-values and intervals of the fitted terms beside the t distribution's critical value."""
+    _, fits = _fits(spark, data_dir, as_of)
+    return reg.coefficient_table(fits, PID).filter(F.col("status") == "ok").select(
+        "portfolio_id", "term", F.col("df_resid").alias("df"), "coef", "std_err", "t_stat", "p_value", "t_crit",
+        "ci_low", "ci_high")
+
+
 def factor_model_fit_statistics(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Goodness of fit of every portfolio's model."""
     _, fits = _fits(spark, data_dir, as_of)
@@ -274,6 +283,20 @@ def holding_return_correlations(spark: SparkSession, data_dir: str, as_of=DEFAUL
     return ret.pair_correlations(sinks.materialize(rets), port)
 
 
+def holding_contributions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """What each holding adds to its portfolio's average monthly return and to its risk."""
+    holdings, rets, port = _returns(spark, data_dir, as_of, LOOKBACK_MONTHS)
+    return ret.contributions(ret.book_weights(holdings, PID), sinks.materialize(rets), port)
+
+
+def macro_sensitivity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How each portfolio's monthly returns move with the monthly change of each macro series."""
+    from clubfolio.plans.macro import macro_monthly_panel
+
+    changes = monthly_changes(macro_monthly_panel(spark, data_dir))
+    return ret.sensitivity(sinks.materialize(portfolio_monthly_returns(spark, data_dir, as_of)), changes)
+
+
 def watchlist_performance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Trailing one-, three- and twelve-month returns of every watchlist ticker.
 

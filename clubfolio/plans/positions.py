@@ -105,7 +105,13 @@ def latest_positions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
 
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers added, removed or resized between consecutive snapshots."""
-    return pos.position_changes(daily_snapshots(spark, data_dir))
+    snaps = daily_snapshots(spark, data_dir).select("portfolio_id", "as_of", "ticker", "shares")
+    return pos.position_changes(sinks.materialize(snaps))
+
+
+def security_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One agreed name and sector per ticker, from what all portfolios typed into their sheets."""
+    return pos.security_master(daily_snapshots(spark, data_dir))
 
 
 def approx_ticker_holders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,9 +79,8 @@ def recent_prices(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, days:
     """Clean closes of all held tickers over the last ``days`` market days."""
     usable = usable_prices(spark, data_dir)
     held = current_positions(spark, data_dir, as_of).select("ticker").distinct()
-    # The window has at most ``days`` rows, so it is broadcast.
-    window = F.broadcast(px.recent_window(usable, as_of, days))
-    return px.clean_closes(usable.join(window, "date", "left_semi")).join(
+    recent = usable.filter(F.col("date").isin(px.recent_dates(usable, as_of, days)))
+    return px.clean_closes(recent).join(
         held, "ticker", "left_semi"
     ).select("ticker", "date", "close")
 

@@ -35,8 +35,7 @@ def universe_unpriced_tickers(spark: SparkSession, data_dir: str, as_of=DEFAULT_
     """Tracked tickers without a usable close in the recent window, with their last date."""
     tracked = _clean_universe(spark, data_dir)
     usable = usable_prices(spark, data_dir)
-    window = F.broadcast(px.recent_window(usable, as_of, days))
-    recent = usable.join(window, "date", "left_semi").select("ticker").distinct()
+    recent = usable.filter(F.col("date").isin(px.recent_dates(usable, as_of, days))).select("ticker").distinct()
     last = px.last_close(usable, as_of).select(
         "ticker", F.col("close_date").alias("last_close_date")
     )

@@ -19,7 +19,7 @@ def _priced_common(spark: SparkSession, data_dir: str, as_of, positions: DataFra
     if positions is None:
         positions = current_positions(spark, data_dir, as_of)
     positions = positions.select("portfolio_id", "as_of", "ticker", "shares")
-    return sinks.materialize(hold.price_common_date(positions, usable_prices(spark, data_dir), as_of=as_of))
+    return hold.price_common_date(positions, usable_prices(spark, data_dir), as_of=as_of)
 
 
 def latest_prices(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -86,7 +86,7 @@ def ticker_popularity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 def _history_priced(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps = daily_snapshots(spark, data_dir).select("portfolio_id", "as_of", "ticker", "shares", "sector")
     snaps = sinks.materialize(snaps)
-    return sinks.materialize(hold.price_common_date(snaps, usable_prices(spark, data_dir)))
+    return hold.price_common_date(snaps, usable_prices(spark, data_dir))
 
 
 def holdings_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +96,21 @@ def holdings_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def valuation_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past portfolio values as they could be reported then, and as later deliveries have made them."""
+    snaps = sinks.materialize(daily_snapshots(spark, data_dir).select("portfolio_id", "as_of", "ticker", "shares"))
+    usable = usable_prices(spark, data_dir)
+    then, now = [hold.value_positions(hold.price_common_date(snaps, usable, as_delivered=known)) for known in (True, False)]
+    return hold.restatements(then, now)
+
+
+def portfolio_track_record(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Actual performance of each portfolio from the positions it held at the time."""
+    snaps = sinks.materialize(daily_snapshots(spark, data_dir).select("portfolio_id", "as_of", "ticker", "shares"))
+    return hold.track_record(snaps, usable_prices(spark, data_dir), as_of).select(
+        "portfolio_id", "period_start", "period_end", "unpriced", "start_value", "end_value", "growth", "index_value")
+
+
 def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover between consecutive valued snapshots of every portfolio."""
     return hold.turnover(holdings_history(spark, data_dir))
@@ -183,7 +198,7 @@ def run_valuation(spark: SparkSession, data_dir: str, positions_root: str, holdi
         # date to miss: the rules start at missing_price.
         rules = priced.withColumn("price_date", F.lit(as_date(as_of)))
     else:
-        priced = sinks.materialize(hold.price_common_date(positions, usable, as_of=as_of))
+        priced = hold.price_common_date(positions, usable, as_of=as_of)
         holdings = hold.value_positions(priced)
         rules = priced
     if violations_root:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from clubfolio.functions import stats
 from clubfolio.functions.stats import t_quantile_value
 from clubfolio.operators import factors as fac
 from clubfolio.operators import holdings as hold
@@ -343,3 +344,43 @@ def test_held_tickers_sorted(spark):
     positions, _, _ = valuation_inputs(spark)
     extra = spark.createDataFrame([(2, dt.date(2024, 3, 29), "AAA", 1.0)], positions.schema)
     assert [r.ticker for r in hold.held_tickers(positions.unionByName(extra)).collect()] == ["AAA", "BBB"]
+
+
+def test_track_record_holds_each_snapshot_until_the_next(spark):
+    # Invented prices: AAA doubles, then halves; CCC has no price before the second snapshot.
+    d = [dt.date(2024, 1, day) for day in (2, 9, 16)]
+    usable = px.usable_deliveries(prices_df(spark, [
+        ("AAA", dt.date(2024, 1, 1), 10.0), ("AAA", d[1], 20.0), ("AAA", dt.date(2024, 1, 15), 10.0), ("CCC", d[1], 5.0)]))
+    snaps = spark.createDataFrame(
+        [(1, d[0], "AAA", 3.0), (1, d[0], "CCC", 7.0), (1, d[1], "AAA", 1.0), (1, d[1], "CCC", 4.0), (2, d[2], "AAA", 1.0)],
+        "portfolio_id long, as_of date, ticker string, shares double")
+    got = [tuple(r) for r in hold.track_record(snaps, usable, d[2]).orderBy("period_start").collect()]
+    assert got == [(1, d[0], d[1], 1, 30.0, 60.0, 2.0, 2.0), (1, d[1], d[2], 0, 40.0, 30.0, 0.75, 1.5)]
+
+
+def test_a_value_as_reported_ignores_later_deliveries(spark):
+    day = dt.date(2024, 3, 28)
+    first, later = (dt.datetime(2024, month, 28, 22, tzinfo=dt.timezone.utc) for month in (3, 4))
+    bars = spark.createDataFrame(
+        [("AAA", day, None, None, None, 10.0, None, first), ("AAA", day, None, None, None, 5.0, None, later),
+         ("BBB", dt.date(2024, 3, 29), None, None, None, 1.0, None, later)], PRICE_BARS)
+    snaps = spark.createDataFrame([(1, dt.date(2024, 3, 30), "AAA", 2.0)],
+                                  "portfolio_id long, as_of date, ticker string, shares double")
+    usable = px.usable_deliveries(bars)
+    then, now = [hold.value_positions(hold.price_common_date(snaps, usable, as_delivered=known)) for known in (True, False)]
+    row = hold.restatements(then, now).first()
+    assert (row.value_then, row.value_now, row.ratio) == (20.0, 10.0, 0.5)
+
+
+def test_security_master_takes_the_most_common_spelling(spark):
+    rows = [(1, "AAA", " Alpha ", "tech"), (2, "AAA", "Alpha", " TECH"), (3, "AAA", "Beta", "Energy"),
+            (1, "BBB", "b", None), (2, "BBB", "a", ""), (3, "CCC", None, None)]
+    snaps = spark.createDataFrame(rows, "portfolio_id long, ticker string, name string, sector string")
+    got = [tuple(r) for r in pos.security_master(snaps).orderBy("ticker").collect()]
+    assert got == [("AAA", "Alpha", "TECH", 2, 2, 3), ("BBB", "a", None, 2, 0, 2), ("CCC", None, None, 0, 0, 1)]
+
+
+@pytest.mark.parametrize("df,crit,p", [(10, 2.228139, 0.073388), (60, 2.000298, 0.050033)])
+def test_t_distribution_against_its_table(spark, df, crit, p):
+    row = spark.range(1).select(stats.t_975(F.lit(df)).alias("crit"), stats.t_two_sided_p(F.lit(2.0), F.lit(df)).alias("p")).first()
+    assert math.isclose(row.crit, crit, abs_tol=1e-6) and math.isclose(row.p, p, abs_tol=1e-6)

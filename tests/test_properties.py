@@ -119,7 +119,7 @@ def test_fan_out_join_equals_plain_join_and_spreads_hot_keys(spark):
     few = spark.range(0, 12).crossJoin(
         spark.createDataFrame([("HOT",)] + [(f"T{i}",) for i in range(7)], "ticker string")
     ).select("ticker", F.col("id").alias("day"))
-    salted = fan_out_join(many, few, "ticker", rows_per_task=500)
+    salted = fan_out_join(many, few, "ticker", matches=12, rows_per_task=5000)
     plain = many.join(few, "ticker").select(*salted.columns)
     assert salted.count() == plain.count() == 4000 * 12
     assert salted.exceptAll(plain).count() == 0
