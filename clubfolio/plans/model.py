@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from clubfolio.operators import regression as reg
 from clubfolio.operators import returns as ret
 from clubfolio.operators.macro import monthly_changes
 from clubfolio.plans.common import DEFAULT_AS_OF, LOOKBACK_MONTHS, clean_universe, usable_prices
-from clubfolio.sources import sinks, tables
+from clubfolio.sources import handoff, sinks, tables
+from clubfolio.sources.factor_file import read_factor_file
 
 PID = ["portfolio_id"]
 
@@ -327,27 +330,45 @@ def watchlist_performance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     )
 
 
+def _fits_from_files(spark, data_dir, holdings_root, factor_file, as_of, months=LOOKBACK_MONTHS):
+    """(weights, regression rows, fits) from the stored holdings and, when given, the factor text file."""
+    holdings = sinks.materialize(handoff.read_holdings(spark, holdings_root))
+    factors = load_factors(read_factor_file(spark, factor_file)) if factor_file else factor_file_load(spark, data_dir)
+    _, _, port = _returns(spark, data_dir, as_of, months, holdings)
+    rows = sinks.materialize(ret.regression_input(port, factors, PID))
+    books = holdings.select("portfolio_id").distinct()
+    fits = sinks.materialize(reg.solve(books.join(reg.moments(rows, PID), PID, "left").fillna({"n": 0})))
+    return ret.book_weights(holdings, PID), rows, fits
+
+
+def factor_model_summary(spark: SparkSession, data_dir: str, holdings_root: str, factor_file: str,
+                         as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One line per portfolio of the stored holdings: its fitted months, loadings and R².
+
+    A portfolio whose weights do not sum to 1, for example after an edit of the
+    file, is not fitted and has the status 'bad_weights'.
+    """
+    weights, rows, fits = _fits_from_files(spark, data_dir, holdings_root, factor_file, as_of)
+    span = rows.groupBy("portfolio_id").agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"))
+    r2 = F.when(F.col("status") == "ok", F.try_divide("ess", "sst"))
+    status = F.when(F.col("weights_ok"), F.col("status")).otherwise("bad_weights")
+    return fits.join(ret.weight_check(weights, PID), PID).join(span, PID, "left").select(
+        "portfolio_id", F.col("n").cast("long").alias("n_obs"), "first_month", "last_month",
+        *[F.col(f"b{i}").alias(term) for i, term in enumerate(reg.TERMS)], r2.alias("r2"), status.alias("status"))
+
+
 def run_factor_model(spark: SparkSession, data_dir: str, holdings_root: str, out_root: str,
-                     as_of=DEFAULT_AS_OF, months: int = LOOKBACK_MONTHS) -> dict[str, str]:
+                     as_of=DEFAULT_AS_OF, months: int = LOOKBACK_MONTHS, factor_file: str | None = None) -> dict[str, str]:
     """The model job over the holdings the valuation job handed on.
 
     Reads weights from the holdings CSV table, reports portfolios whose
     weights do not sum to 1 (they are not fitted), fails when no price
     history exists for the held tickers or the factor file is missing, and
     stores coefficients, fit statistics and residual diagnostics as tables.
+    Factors come from ``factor_file`` when it is given, else from the table.
     Returns the folder of each table written.
     """
-    import os
-
-    from clubfolio.sources import handoff
-
-    holdings = sinks.materialize(handoff.read_holdings(spark, holdings_root))
-    factors = factor_file_load(spark, data_dir)
-    _, _, port = _returns(spark, data_dir, as_of, months, holdings)
-    rows = sinks.materialize(ret.regression_input(port, factors, PID))
-    books = holdings.select("portfolio_id").distinct()
-    fits = sinks.materialize(reg.solve(books.join(reg.moments(rows, PID), PID, "left").fillna({"n": 0})))
-    weights = ret.book_weights(holdings, PID)
+    weights, rows, fits = _fits_from_files(spark, data_dir, holdings_root, factor_file, as_of, months)
     tables_out = {
         "weight_violations": ret.weight_check(weights, PID).filter(~F.col("weights_ok")).drop("weights_ok"),
         "coefficients": reg.coefficient_table(fits, PID).select(

@@ -12,6 +12,7 @@ from clubfolio.operators import positions as pos
 from clubfolio.operators.holdings import held_tickers
 from clubfolio.plans.common import DEFAULT_AS_OF, sheet_rows, sheet_status
 from clubfolio.sources import handoff, sinks, tables
+from clubfolio.sources.sheets import parse_sheet_exports
 
 SNAPSHOT_COLUMNS = ["portfolio_id", "as_of", "ticker", "shares", "name", "sector"]
 
@@ -42,19 +43,22 @@ def daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_position_sync(sheets: DataFrame, snapshot_path: str, latest_path: str,
-                      violations_path: str | None = None, as_of=None) -> DataFrame:
+                      violations_path: str | None = None, as_of=None, unreadable: DataFrame | None = None) -> DataFrame:
     """The sync job over a batch of sheet exports.
 
     The first rule that each failing export breaks is written, with its rows,
     to ``violations_path`` when it is given; failing exports are never written.  Passing exports are merged
     into the snapshot table (a rerun replaces only its portfolio-day), and
     the latest-positions table is replaced as a whole with each portfolio's
-    newest passing export, as a CSV file with a header.  Returns the
-    violations of the failing exports.
+    newest passing export, as a CSV file with a header.  ``unreadable`` are
+    violations of exports whose rows could not be read; they are reported with
+    the others.  Returns the violations of the failing exports.
     """
     rows = pos.clean_sheet_rows(sheets)
     status = pos.export_status(rows).persist()
     violations = pos.first_violations(pos.position_violations(rows, status), status)
+    if unreadable is not None:
+        violations = violations.unionByName(unreadable)
     if violations_path:
         sinks.publish(violations, violations_path)
     sinks.merge_snapshots(pos.snapshots(rows, status), snapshot_path)
@@ -87,6 +91,23 @@ def position_sync(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return read_snapshots(spark, snap).select(*SNAPSHOT_COLUMNS)
 
 
+def sync_export_files(spark: SparkSession, path: str, mapping: DataFrame, work_dir: str) -> DataFrame:
+    """Sync the CSV exports under ``path``, whose columns each portfolio names its own way.
+
+    ``mapping`` says what each portfolio calls its columns, see
+    ``sources.sheets.parse_sheet_exports``.  An export whose file lacks a mapped
+    column fails like one that breaks another rule.  Snapshots, latest positions
+    and violations are written to ``work_dir``; returns the snapshot table.
+    """
+    parsed = sinks.materialize(parse_sheet_exports(spark, path, mapping))
+    unreadable = parsed.filter(F.col("rule").isNotNull()).select(
+        "export_id", "portfolio_id", utc_date("exported_at").alias("as_of"), "rule", "sheet_row", F.col("TICKER").alias("ticker"), "detail")
+    snap = os.path.join(work_dir, "snapshots")
+    run_position_sync(parsed.filter(F.col("rule").isNull()), snap, os.path.join(work_dir, "positions_latest"),
+                      os.path.join(work_dir, "violations"), unreadable=unreadable)
+    return read_snapshots(spark, snap).select(*SNAPSHOT_COLUMNS)
+
+
 def sync_run_violations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Why exports failed in one run of the sync job over every export, as the run writes it."""
     work_dir = work_dir or tables.new_work_dir(spark, "sync_run_violations")

@@ -1,113 +1,124 @@
 """Holdings-sheet exports delivered as CSV text files.
 
 Every file is one export of one portfolio's tab, named
-``<portfolio_id>_<export_id>.csv``.  Column order differs between files and
-header cells may be padded, so columns are matched by their stripped header
-names per file.  Spark's CSV reader maps columns by position for a whole
-read, so each file is parsed on its own: the files are listed and loaded by
-Spark's binary-file source (one row per file, spread over tasks) and a small
-Arrow-batched helper parses each file's text with Python's CSV reader, which
-handles quoted commas, doubled quotes and line breaks inside cells.  Every
-cell stays text exactly as typed; an empty cell is null.
+``<portfolio_id>_<export_id>.csv`` or, with the time of the export in UTC,
+``<portfolio_id>_<export_id>_<yyyyMMddTHHmmssffffffZ>.csv``; a folder of that
+name may hold the file instead, as Spark writes it.  Without a time in the name
+the file's modification time counts.
+
+Column order differs between files, header cells may be padded, and portfolios
+may name their columns in their own way, so columns are matched by their
+stripped header names per file.  Spark's CSV reader maps columns by position
+for a whole read, so each file is parsed on its own: Spark's binary-file source
+lists and loads them (one row per file, spread over tasks) and a small helper
+parses each file's text with Python's CSV reader, which handles quoted commas,
+doubled quotes and line breaks inside cells.  Every cell stays text exactly as
+typed; an empty cell is null.
 """
 
 from __future__ import annotations
 
 import csv
+import datetime as _dt
 import io
-import os
-import re
 import sys
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-SHEET_COLUMNS = ("TICKER", "SHARES", "STOCK", "SECTOR", "NOTES")
-REQUIRED_COLUMNS = ("TICKER", "SHARES")
-FILE_NAME = re.compile(r"(?P<portfolio_id>\d+)_(?P<export_id>\d+)\.csv$")
+from clubfolio.sources.sinks import materialize
 
-SHEET_EXPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("portfolio_id", T.LongType()),
-        T.StructField("export_id", T.LongType()),
-        *[T.StructField(c, T.StringType()) for c in SHEET_COLUMNS],
-        T.StructField("_error", T.StringType()),
-    ]
-)
+SHEET_COLUMNS = ("TICKER", "SHARES", "STOCK", "SECTOR", "NOTES")
+#: The sheet column behind each part of a column mapping.
+MAPPED_COLUMNS = {"ticker": "TICKER", "shares": "SHARES", "name": "STOCK", "sector": "SECTOR"}
+EXPORT_NAME = r"(\d+)_(\d+)(?:_(\d{8}T\d{12}Z))?(?:\.csv|/part-[^/]+)$"
+_PARSED = ("portfolio_id long, export_id long, exported_micros long, sheet_row int, "
+           + ", ".join(f"{c} string" for c in SHEET_COLUMNS) + ", rule string, detail string")
 
 
 class SheetHeaderError(ValueError):
     """A sheet export's header lacks a mapped column."""
 
 
-def export_file_name(portfolio_id: int, export_id: int) -> str:
-    """File name of one export: <portfolio_id>_<export_id>.csv."""
-    return f"{portfolio_id}_{export_id}.csv"
-
-
-def _row(pid=None, eid=None, error=None, cells=None):
-    row = {"portfolio_id": pid, "export_id": eid, "_error": error}
-    row.update({c: (cells or {}).get(c) for c in SHEET_COLUMNS})
-    return row
-
-
-def _parse_files(batches):
-    csv.field_size_limit(sys.maxsize)  # notes may be long
-    names = [f.name for f in SHEET_EXPORT_SCHEMA.fields]
-    for pdf in batches:
-        out = []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            name = os.path.basename(path)
-            m = FILE_NAME.search(name)
-            if not m:
-                out.append(_row(error=f"unexpected file name {name}"))
-                continue
-            pid, eid = int(m["portfolio_id"]), int(m["export_id"])
-            reader = csv.reader(io.StringIO(bytes(content).decode("utf-8"), newline=""))
-            header = next(reader, None)
-            header_names = [h.strip() for h in header] if header else []
-            missing = [c for c in REQUIRED_COLUMNS if c not in header_names]
-            if missing:
-                out.append(_row(pid, eid, f"{name}: header lacks {missing}"))
-                continue
-            index = {c: header_names.index(c) for c in SHEET_COLUMNS if c in header_names}
-            for cells in reader:
-                values = {}
-                for c, i in index.items():
-                    v = cells[i] if i < len(cells) else ""
-                    values[c] = v if v != "" else None
-                out.append(_row(pid, eid, None, values))
-        frame = pd.DataFrame(out, columns=names).astype(
-            {"portfolio_id": "Int64", "export_id": "Int64", **{c: object for c in names[2:]}}
-        )
-        yield frame
-
-
-def parse_sheet_exports(spark: SparkSession, path: str) -> DataFrame:
-    """One row per data line of every export file; ``_error`` marks a rejected file."""
+class ColumnMappingError(ValueError):
+    """A portfolio's column mapping lacks its ticker or shares column."""
+
+
+def export_file_name(portfolio_id: int, export_id: int, exported_at: _dt.datetime | None = None) -> str:
+    """File name of one export, with its time when one is given."""
+    time = "" if exported_at is None else exported_at.astimezone(_dt.timezone.utc).strftime("_%Y%m%dT%H%M%S%fZ")
+    return f"{portfolio_id}_{export_id}{time}.csv"
+
+
+def _sheet_rows(content: bytes, wanted: dict[str, str | None], optional: set[str]) -> pd.DataFrame:
+    """Rows of one file, or the rule that it breaks, by the header name behind each sheet column."""
+    reader = csv.reader(io.StringIO(bytes(content).decode("utf-8-sig"), newline=""))
+    header = [name.strip() for name in next(reader, [])]
+    missing = [name for column, name in wanted.items() if name and column not in optional and name not in header]
+    if missing:
+        return pd.DataFrame({"rule": ["missing_column"], "detail": [f"header lacks {missing}"]})
+    places = {column: header.index(name) for column, name in wanted.items() if name in header}
+    rows = [{"sheet_row": number, **{column: cells[i] or None for column, i in places.items() if i < len(cells)}}
+            for number, cells in enumerate(reader, start=2)]
+    return pd.DataFrame(rows) if rows else pd.DataFrame({"rule": ["empty_sheet"]})
+
+
+def parse_sheet_exports(spark: SparkSession, path: str, mapping: DataFrame | None = None) -> DataFrame:
+    """One row per data line of every export file; a file that cannot be used has one row with its ``rule``.
+
+    ``mapping`` has a row per portfolio: portfolio_id and, in ``ticker``,
+    ``shares``, ``name`` and ``sector``, what its files call these columns.  A
+    null name or sector is not read; any other mapped column must be there.
+    Without a mapping the usual names apply, and only TICKER and SHARES must
+    be there.
+    """
+    def part(group):
+        return F.regexp_extract("path", EXPORT_NAME, group)
+
+    named_time = F.try_to_timestamp(part(3), F.lit("yyyyMMdd'T'HHmmssSSSSSSX"))
     files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.csv")
-        .option("recursiveFileLookup", "true")
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.{csv,txt}").option("recursiveFileLookup", "true")
         .load(path)
-        .select("path", "content")
+        .select("path", "content", part(1).try_cast("long").alias("portfolio_id"), part(2).try_cast("long").alias("export_id"),
+                F.unix_micros(F.coalesce(named_time, "modificationTime")).alias("exported_micros"))
     )
-    return files.mapInPandas(_parse_files, SHEET_EXPORT_SCHEMA)
+    if mapping is None:
+        files = files.select("*", *[F.lit(column).alias(part) for part, column in MAPPED_COLUMNS.items()])
+        optional = {"STOCK", "SECTOR", "NOTES"}
+    else:
+        if not mapping.filter(F.col("ticker").isNull() | F.col("shares").isNull()).isEmpty():
+            raise ColumnMappingError("a portfolio's mapping lacks its ticker or shares column")
+        files = files.join(mapping.select("portfolio_id", *MAPPED_COLUMNS), "portfolio_id", "left")
+        optional = {"NOTES"}
+    names = [field.strip().split(" ")[0] for field in _PARSED.split(",")]
+
+    def parse(batches):
+        csv.field_size_limit(sys.maxsize)  # notes may be long
+        for batch in batches:
+            for file in batch.itertuples():
+                if pd.isna(file.export_id):
+                    rows = pd.DataFrame({"rule": ["file_name"], "detail": [f"unexpected file name {file.path}"]})
+                elif file.ticker is None:
+                    rows = pd.DataFrame({"rule": ["missing_column"], "detail": ["no column mapping for this portfolio"]})
+                else:
+                    wanted = {column: getattr(file, part) for part, column in MAPPED_COLUMNS.items()}
+                    rows = _sheet_rows(file.content, {**wanted, "NOTES": "NOTES"}, optional)
+                ids = {name: getattr(file, name) for name in names[:3]}
+                yield rows.assign(**ids).reindex(columns=names).astype({**{n: "Int64" for n in names[:4]}, **{n: object for n in names[4:]}})
+
+    return files.mapInPandas(parse, _PARSED).withColumn("exported_at", F.timestamp_micros("exported_micros"))
 
 
 def read_sheet_exports(spark: SparkSession, path: str) -> DataFrame:
-    """All-text sheet rows of every export file under ``path``.
+    """All-text sheet rows of every export file under ``path``, as the position sync takes them.
 
     Raises ``SheetHeaderError`` when a file's header lacks TICKER or SHARES.
     The parsed rows are written once to the shared folder, so the check and
     the caller read them without parsing the files again.
     """
-    from clubfolio.sources.sinks import materialize
-
     rows = materialize(parse_sheet_exports(spark, path))
-    bad = rows.filter(F.col("_error").isNotNull()).select("_error").limit(5).collect()
+    bad = rows.filter(F.col("rule").isin("missing_column", "file_name")).select("export_id", "detail").limit(5).collect()
     if bad:
-        raise SheetHeaderError("; ".join(r["_error"] for r in bad))
-    return rows.drop("_error")
+        raise SheetHeaderError("; ".join(f"export {r['export_id']}: {r['detail']}" for r in bad))
+    return rows.filter(F.col("rule").isNull()).select("portfolio_id", "export_id", "exported_at", "sheet_row", *SHEET_COLUMNS)

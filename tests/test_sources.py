@@ -4,13 +4,14 @@ import datetime as dt
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from clubfolio.operators import factors as fac
-from clubfolio.plans import publish
+from clubfolio.plans import model, positions, publish, valuation
 from clubfolio.plans.sql import reference_sql
-from clubfolio.sources import handoff, sheets, sinks
+from clubfolio.sources import handoff, sheets, sinks, tables
 from clubfolio.sources.factor_file import read_factor_file
 from tests.compare import assert_same_rows, duckdb_result
 
@@ -32,7 +33,9 @@ def test_sheet_exports_keep_cells_as_typed(spark):
           '"1,200", aaa ,"Acme, ""The"" Co",,Tech\n'
           ',BBB\t,"Line\nBreak",note,\n')
     write(os.path.join(folder, "7_101.csv"), "TICKER,SHARES\nCCC,5\n")
-    rows = sorted(sheets.read_sheet_exports(spark, folder).collect(), key=lambda r: (r.export_id, r.TICKER))
+    found = sheets.read_sheet_exports(spark, folder)
+    assert [r.sheet_row for r in found.orderBy("export_id", "sheet_row").collect()] == [2, 3, 2]
+    rows = sorted(found.drop("exported_at", "sheet_row").collect(), key=lambda r: (r.export_id, r.TICKER))
     assert [tuple(r) for r in rows] == [
         (7, 100, " aaa ", "1,200", 'Acme, "The" Co', "Tech", None),
         (7, 100, "BBB\t", None, "Line\nBreak", None, "note"),
@@ -47,6 +50,51 @@ def test_sheet_export_without_shares_is_rejected(spark):
         sheets.read_sheet_exports(spark, folder)
 
 
+def test_files_with_own_column_names_lead_to_a_fitted_model(spark):
+    # Everything here is invented: two portfolios name their columns differently, one file lacks a mapped column.
+    folder, work, data = scratch(), scratch(), scratch()
+    first, second = (dt.datetime(2025, 12, 1, hour, tzinfo=dt.timezone.utc) for hour in (9, 10))
+    write(os.path.join(folder, sheets.export_file_name(1, 10, first)), " Symbol ,Held,Who\nNA,9,\"Na, \"\"Co\"\" \"\n")
+    write(os.path.join(folder, sheets.export_file_name(1, 11, second)), "Held,Symbol,Who\n10,na,\" Na\nCo\"\n30,bbb,\n")
+    write(os.path.join(folder, sheets.export_file_name(2, 20, first)), "ticker,n\nAAA,1\n")
+    write(os.path.join(folder, sheets.export_file_name(3, 30, first)), "Symbol,held\nAAA,1\n")
+    write(os.path.join(folder, sheets.export_file_name(4, 40, first)), "a,b\n")
+    mapping = spark.createDataFrame(
+        [(1, "Symbol", "Held", "Who", None), (2, "ticker", "n", None, None), (3, "Symbol", "Held", None, None), (4, "a", "b", None, None)],
+        "portfolio_id long, ticker string, shares string, name string, sector string")
+    snaps = positions.sync_export_files(spark, folder, mapping, work)
+    day = dt.date(2025, 12, 1)
+    assert sorted(map(tuple, snaps.collect()), key=str) == [
+        (1, day, "BBB", 30.0, None, None), (1, day, "NA", 10.0, " Na\nCo", None), (2, day, "AAA", 1.0, None, None)]
+    violations = sinks.read_published(spark, os.path.join(work, "violations")).collect()
+    assert sorted((r.export_id, r.rule) for r in violations) == [(30, "missing_column"), (40, "empty_sheet")]
+    with pytest.raises(sheets.ColumnMappingError):
+        sheets.parse_sheet_exports(spark, folder, mapping.withColumn("shares", F.lit(None).cast("string")))
+
+    months = [dt.date(2025 - back // 12, 12 - back % 12, 1) for back in range(24)][::-1]
+    rng = np.random.default_rng(3)
+    factors = rng.normal(0, 2, (len(months), 3)).round(4)
+    lines = [f"{m:%Y%m}," + ",".join(map(str, row)) + ",0.0" for m, row in zip(months, factors)]
+    write(os.path.join(folder, "factors.txt.lines"), "\n".join(["Invented", ",Mkt-RF,SMB,HML,RF", *lines, "", "Footer"]))
+    # Both tickers follow 0.1 % + 0.5 market + 0.2 size - 0.3 value exactly.
+    closes = 100 * np.cumprod(1 + 0.001 + factors @ [0.5, 0.2, -0.3] / 100)
+    bars = [(t, m.replace(day=28), None, None, None, float(c) * k, None, second) for t, k in (("NA", 1), ("BBB", 2), ("AAA", 3))
+            for m, c in zip(months, closes)]
+    spark.createDataFrame(bars, tables.PRICE_BARS).write.parquet(tables.table_path(data, "price_bars"))
+    holdings = os.path.join(work, "holdings")
+    valuation.run_valuation(spark, data, os.path.join(work, "positions_latest"), holdings)
+    fitted = {r.portfolio_id: r for r in model.factor_model_summary(
+        spark, data, holdings, os.path.join(folder, "factors.txt.lines")).collect()}
+    for row in (fitted[1], fitted[2]):
+        assert (row.n_obs, row.first_month, row.last_month, row.status) == (23, months[1], months[-1], "ok")
+        assert np.allclose([row.alpha, row.mkt_rf, row.smb, row.hml, row.r2], [0.001, 0.5, 0.2, -0.3, 1], atol=1e-9)
+    edited = handoff.read_holdings(spark, holdings).withColumn("weight", F.col("weight") * F.when(F.col("ticker") == "BBB", 2).otherwise(1))
+    handoff.write_holdings(edited, holdings + "-edited")
+    fitted = {r.portfolio_id: (r.n_obs, r.alpha, r.status) for r in model.factor_model_summary(
+        spark, data, holdings + "-edited", os.path.join(folder, "factors.txt.lines")).collect()}
+    assert fitted[1] == (0, None, "bad_weights") and fitted[2][2] == "ok"
+
+
 def test_factor_file_from_text(spark):
     folder = scratch()
     path = os.path.join(folder, "factors.csv")
