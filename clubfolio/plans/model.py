@@ -90,10 +90,17 @@ def portfolio_monthly_returns(spark: SparkSession, data_dir: str, as_of=DEFAULT_
     return _returns(spark, data_dir, as_of, months)[2]
 
 
-def weight_violations(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Portfolios whose non-null weights do not sum to 1 within 1e-6."""
-    weights = ret.book_weights(_holdings(spark, data_dir, as_of), PID)
-    return ret.weight_check(weights, PID).filter(~F.col("weights_ok")).drop("weights_ok")
+def weight_violations(spark: SparkSession, data_dir: str, holdings_root: str | None = None,
+                      as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Portfolios of the stored holdings table whose non-null weights do not sum to 1 within 1e-6.
+
+    Weights are right when written; an edit of the file can break them.  Without
+    ``holdings_root`` the holdings are valued and stored first.
+    """
+    from clubfolio.plans.valuation import holdings_table
+
+    holdings = handoff.read_holdings(spark, holdings_root) if holdings_root else holdings_table(spark, data_dir, as_of=as_of)
+    return ret.weight_check(ret.book_weights(holdings, PID), PID).filter(~F.col("weights_ok")).drop("weights_ok")
 
 
 def _regression_rows(spark, data_dir, as_of, months=LOOKBACK_MONTHS):
@@ -357,6 +364,17 @@ def factor_model_summary(spark: SparkSession, data_dir: str, holdings_root: str,
         *[F.col(f"b{i}").alias(term) for i, term in enumerate(reg.TERMS)], r2.alias("r2"), status.alias("status"))
 
 
+def factor_model_table(spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Value and store the holdings, fit and store the model from them, and return the coefficient table."""
+    from clubfolio.plans.valuation import holdings_table
+
+    work_dir = work_dir or tables.new_work_dir(spark, "factor_model")
+    holdings_table(spark, data_dir, work_dir, as_of)
+    written = run_factor_model(spark, data_dir, os.path.join(work_dir, "holdings_latest"), os.path.join(work_dir, "model"), as_of)
+    return sinks.read_published(spark, written["coefficients"])
+
+
+@sinks.temporary_tables()
 def run_factor_model(spark: SparkSession, data_dir: str, holdings_root: str, out_root: str,
                      as_of=DEFAULT_AS_OF, months: int = LOOKBACK_MONTHS, factor_file: str | None = None) -> dict[str, str]:
     """The model job over the holdings the valuation job handed on.

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubfolio.functions import utc_date
+from clubfolio.functions import as_date, utc_date
 from clubfolio.operators import positions as pos
 from clubfolio.operators.holdings import held_tickers
 from clubfolio.plans.common import DEFAULT_AS_OF, sheet_rows, sheet_status
@@ -91,6 +91,7 @@ def position_sync(spark: SparkSession, data_dir: str, work_dir: str | None = Non
     return read_snapshots(spark, snap).select(*SNAPSHOT_COLUMNS)
 
 
+@sinks.temporary_tables()
 def sync_export_files(spark: SparkSession, path: str, mapping: DataFrame, work_dir: str) -> DataFrame:
     """Sync the CSV exports under ``path``, whose columns each portfolio names its own way.
 
@@ -124,6 +125,16 @@ def latest_positions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) ->
     return pos.latest_positions(rows, sheet_status(rows), as_of)
 
 
+def latest_positions_table(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                           as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Run the sync job over every export and return the latest-positions table that it writes."""
+    work_dir = work_dir or tables.new_work_dir(spark, "latest_positions")
+    latest = os.path.join(work_dir, "positions_latest")
+    run_position_sync(tables.position_sheets(spark, data_dir), os.path.join(work_dir, "snapshots"), latest,
+                      os.path.join(work_dir, "violations"), as_of=as_date(as_of))
+    return handoff.read_positions(spark, latest)
+
+
 def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tickers added, removed or resized between consecutive snapshots."""
     snaps = daily_snapshots(spark, data_dir).select("portfolio_id", "as_of", "ticker", "shares")
@@ -147,6 +158,7 @@ def approx_ticker_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@sinks.temporary_tables()
 def sync_pending(sheets: DataFrame, work_dir: str, up_to=None) -> None:
     """Sync the exports that no earlier call has finished, of all days up to ``up_to``.
 

@@ -50,6 +50,23 @@ def price_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return px.quarantine(tables.price_bars(spark, data_dir))
 
 
+def clean_price_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the clean daily prices once no bar repeats; return the table written."""
+    root = os.path.join(work_dir or tables.new_work_dir(spark, "clean_daily_prices"), "prices")
+    with sinks.temporary_tables():
+        bars = sinks.materialize(clean_daily_prices(spark, data_dir))
+        check_unique_bars(bars)
+        sinks.publish(bars, root)
+    return sinks.read_published(spark, root)
+
+
+def quarantine_table(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Write the deliveries that cannot be used to a table of their own; return it."""
+    root = os.path.join(work_dir or tables.new_work_dir(spark, "price_quarantine"), "quarantine")
+    sinks.publish(price_quarantine(spark, data_dir), root)
+    return sinks.read_published(spark, root)
+
+
 def price_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars whose close a later delivery changed."""
     return px.revisions(usable_prices(spark, data_dir))
@@ -115,54 +132,32 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     )
 
 
-def merge_delivery_batches(bars: DataFrame, table_path: str, batches) -> None:
-    """Merge usable deliveries into the stored price table, one batch at a time.
+def merge_deliveries(bars: DataFrame, table_path: str, first=None, last=None) -> None:
+    """Merge the usable deliveries fetched on the UTC dates ``first`` to ``last`` into the stored price table.
 
-    ``batches`` is a list of (first, last) UTC fetch dates, in order.  Each
-    batch's usable deliveries are reduced to their winners and merged; the
-    merge is a maximum over (fetched_at, close), so a replayed batch changes
-    nothing.
+    The merge is a maximum over (fetched_at, close), so replaying a day changes
+    nothing and one pass over many days equals a pass for each.  The range is
+    tested on ``fetched_at`` itself, so the scan skips other days' row groups.
     """
-    from clubfolio.functions import utc_date
+    def midnight(day):
+        return F.lit(_dt.datetime.combine(as_date(day), _dt.time(), _dt.timezone.utc))
 
-    usable = px.usable_deliveries(bars).withColumn("fetch_date", utc_date("fetched_at"))
-    for first, last in batches:
-        batch = usable.filter(F.col("fetch_date").between(F.lit(first), F.lit(last)))
-        sinks.merge_price_rows(px.current_bars(batch), table_path)
+    if first is not None:
+        bars = bars.filter(F.col("fetched_at") >= midnight(first))
+    if last is not None:
+        bars = bars.filter(F.col("fetched_at") < midnight(as_date(last) + _dt.timedelta(days=1)))
+    sinks.merge_price_rows(px.current_bars(px.usable_deliveries(bars)), table_path)
 
 
-def fetch_date_batches(spark: SparkSession, bars: DataFrame, months_per_batch: int = 12):
-    """Consecutive fetch-date ranges covering the feed, as (first, last) date pairs.
-
-    Only the distinct fetch months reach the driver: a calendar-sized list.
-    """
+def price_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Merge the whole feed into a stored price table: all earlier days at once, then the newest; return the table."""
     from clubfolio.functions import utc_date
 
-    months = sorted(
-        r["m"] for r in bars.select(F.trunc(utc_date("fetched_at"), "month").alias("m")).distinct().collect()
-    )
-    out = []
-    for i in range(0, len(months), months_per_batch):
-        group = months[i:i + months_per_batch]
-        first = group[0]
-        end = group[-1]
-        nxt = (end.replace(day=28) + _dt.timedelta(days=4)).replace(day=1)
-        out.append((first, nxt - _dt.timedelta(days=1)))
-    return out
-
-
-def price_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                 months_per_batch: int = 12) -> DataFrame:
-    """Merge the whole feed into a stored price table batch by batch; return the table.
-
-    Batches are consecutive fetch-date ranges in order.  Because the merge is
-    a maximum, merging several days at once equals merging them one by one,
-    so the catch-up run groups days to keep the number of jobs small.
-    """
-    work_dir = work_dir or tables.new_work_dir(spark, "price_upsert")
-    path = os.path.join(work_dir, "prices")
+    path = os.path.join(work_dir or tables.new_work_dir(spark, "price_upsert"), "prices")
     bars = tables.price_bars(spark, data_dir)
-    merge_delivery_batches(bars, path, fetch_date_batches(spark, bars, months_per_batch))
+    newest = bars.agg(F.max(utc_date("fetched_at"))).first()[0]
+    merge_deliveries(bars, path, last=newest and newest - _dt.timedelta(days=1))
+    merge_deliveries(bars, path, first=newest)
     return sinks.read_price_table(spark, path).select(*px.PRICE_COLUMNS)
 
 
@@ -184,10 +179,3 @@ def price_upsert_daily(spark: SparkSession, data_dir: str, fetch_date=None) -> D
         "old_close", F.col("w.close").alias("new_close"), F.col("w.fetched_at").alias("fetched_at"))
     return changes if fetch_date is None else changes.filter(F.col("fetch_date") == F.lit(fetch_date))
 
-
-__all__ = [
-    "approx_return_quantiles", "check_unique_bars", "clean_daily_prices",
-    "last_close_per_ticker", "monthly_bars", "price_coverage", "price_history",
-    "price_quality_report", "price_quarantine", "price_revisions", "price_upsert", "price_upsert_daily",
-    "recent_prices",
-]

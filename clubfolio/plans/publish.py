@@ -12,6 +12,7 @@ from clubfolio.plans.common import DEFAULT_AS_OF
 from clubfolio.sources import handoff, sinks, tables
 
 
+@sinks.temporary_tables()
 def write_cleaned_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          as_of=DEFAULT_AS_OF) -> DataFrame:
     """Publish clean prices (partitioned by year), holdings and universe; return prices read back.
@@ -36,6 +37,7 @@ def write_cleaned_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
+@sinks.temporary_tables()
 def positions_csv_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                             as_of=DEFAULT_AS_OF) -> DataFrame:
     """Write positions and holdings as the jobs hand them on, read both back and join them."""

@@ -149,6 +149,7 @@ def portfolio_summary(holdings: DataFrame) -> DataFrame:
     )
 
 
+@sinks.temporary_tables()
 def portfolio_summary_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                              export_dir: str | None = None) -> DataFrame:
     """Write the dashboard summary as one CSV file with a header; return what was written."""
@@ -166,6 +167,7 @@ def positions_current(holdings: DataFrame, positions: DataFrame) -> DataFrame:
     )
 
 
+@sinks.temporary_tables()
 def positions_current_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                              export_dir: str | None = None) -> DataFrame:
     """Write current positions with prices and weights as one CSV file; return what was written."""
@@ -176,6 +178,20 @@ def positions_current_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_A
     return sinks.read_published(spark, export_dir, fmt="csv", schema=out.schema)
 
 
+def holdings_table(spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Sync all sheets, value the positions written and return the holdings table as stored.
+
+    Portfolios that cannot be valued are written, with the reason, beside it.
+    """
+    from clubfolio.plans.positions import latest_positions_table
+
+    work_dir = work_dir or tables.new_work_dir(spark, "holdings")
+    latest_positions_table(spark, data_dir, work_dir, as_of)
+    return run_valuation(spark, data_dir, os.path.join(work_dir, "positions_latest"), os.path.join(work_dir, "holdings_latest"),
+                         os.path.join(work_dir, "valuation_violations"), as_of)
+
+
+@sinks.temporary_tables()
 def run_valuation(spark: SparkSession, data_dir: str, positions_root: str, holdings_root: str,
                   violations_root: str | None = None, as_of=DEFAULT_AS_OF, mode: str = "common_date") -> DataFrame:
     """The valuation job over the positions the sync job handed on.

@@ -19,6 +19,8 @@ Three patterns are used:
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import datetime as _dt
 import os
 import uuid
@@ -91,6 +93,11 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
     return line
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    fs, p, _ = _hadoop_fs(spark, path)
+    fs.delete(p, True)
+
+
 def _writer(df: DataFrame, fmt: str, partition_by):
     w = df.write.mode("errorifexists").format(fmt)
     if fmt == "csv":
@@ -100,9 +107,17 @@ def _writer(df: DataFrame, fmt: str, partition_by):
     return w
 
 
+# Version folders that this process has written and not yet removed, by table.
+_versions: dict[str, list[str]] = {}
+
+
 def publish(df: DataFrame, root: str, fmt: str = "parquet", partition_by=None,
             single_file: bool = False) -> str:
-    """Replace the table at ``root`` with ``df``; returns the new version folder."""
+    """Replace the table at ``root`` with ``df``; returns the new version folder.
+
+    Of the versions that this process has written, the current and the previous
+    one stay, so a stream that publishes every batch does not pile them up.
+    """
     spark = df.sparkSession
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     version = f"version={stamp}-{uuid.uuid4().hex[:8]}"
@@ -111,6 +126,10 @@ def publish(df: DataFrame, root: str, fmt: str = "parquet", partition_by=None,
         df = df.repartition(1)  # only the write is single, not the stage before it
     _writer(df, fmt, partition_by).save(folder)
     _write_text_atomically(spark, os.path.join(root, "_CURRENT"), version)
+    written = _versions.setdefault(root, [])
+    written.append(folder)
+    while len(written) > 2:
+        _delete(spark, written.pop(0))
     return folder
 
 
@@ -133,6 +152,26 @@ def read_published(spark: SparkSession, root: str, fmt: str = "parquet",
     return reader.load(current_version(spark, root))
 
 
+_temporary: contextvars.ContextVar[list | None] = contextvars.ContextVar("temporary_tables", default=None)
+
+
+@contextlib.contextmanager
+def temporary_tables():
+    """Remove the tables that ``materialize`` writes meanwhile when the block or decorated function ends.
+
+    For jobs whose result is stored: nothing that they return may still read
+    an intermediate table.
+    """
+    written: list[tuple[SparkSession, str]] = []
+    token = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for spark, path in written:
+            _delete(spark, path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
@@ -144,6 +183,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = os.path.join(shared_dir(spark), "clubfolio", "tables", uuid.uuid4().hex)
+    if _temporary.get() is not None:
+        _temporary.get().append((spark, path))
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -197,6 +238,7 @@ def read_price_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PRICE_TABLE).parquet(path)
 
 
+@temporary_tables()
 def merge_snapshots(snaps: DataFrame, path: str) -> None:
     """Upsert daily snapshots into a table partitioned by the month of ``as_of``.
 
@@ -241,6 +283,7 @@ def latest_delivery(rows: DataFrame, keys=("ticker", "date")) -> DataFrame:
     ).select(*PRICE_COLUMNS)
 
 
+@temporary_tables()
 def merge_price_rows(bars: DataFrame, path: str) -> None:
     """Upsert clean bars into a price table partitioned by month of ``date``.
 

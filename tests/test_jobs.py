@@ -57,3 +57,49 @@ def test_per_ticker_valuation_job(spark, data_dir_for):
     assert_same_rows(held, direct.toPandas())
     rules = {r.rule for r in sinks.read_published(spark, os.path.join(out, "violations")).collect()}
     assert "no_prices" not in rules
+
+
+def test_an_edited_weight_is_reported(spark, data_dir_for):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from clubfolio.plans import model, valuation
+
+    d, out = data_dir_for("sf0.01"), tempfile.mkdtemp(prefix="clubfolio-weights-")
+    held = valuation.holdings_table(spark, d, out)
+    assert held.count() > 0 and model.weight_violations(spark, d, os.path.join(out, "holdings_latest")).isEmpty()
+    edited = os.path.join(out, "edited")
+    handoff.write_holdings(held.withColumn("weight", F.col("weight") * 1.1), edited)
+    assert model.weight_violations(spark, d, edited).count() == held.select("portfolio_id").distinct().count()
+
+
+def test_jobs_leave_two_versions_and_no_intermediate_tables(spark, data_dir_for):
+    import glob
+    import os
+
+    from clubfolio.plans import valuation
+    from clubfolio.sources.tables import shared_dir
+
+    def intermediate():
+        return set(glob.glob(os.path.join(shared_dir(spark), "clubfolio", "tables", "*")))
+
+    before, out = intermediate(), tempfile.mkdtemp(prefix="clubfolio-versions-")
+    for _ in range(3):
+        rows = valuation.portfolio_summary_export(spark, data_dir_for("sf0.01"), export_dir=out)
+    assert rows.count() > 0
+    assert len(glob.glob(os.path.join(out, "version=*"))) == 2 and intermediate() == before
+
+
+def test_merging_a_fetch_day_again_changes_nothing(spark, data_dir_for):
+    import os
+
+    from clubfolio.plans import prices
+    from clubfolio.sources import tables
+
+    d, out = data_dir_for("sf0.001"), tempfile.mkdtemp(prefix="clubfolio-replay-")
+    before = sorted(map(tuple, prices.price_upsert(spark, d, out).select("ticker", "date", "close", "fetched_at").collect()))
+    table = os.path.join(out, "prices")
+    prices.merge_deliveries(tables.price_bars(spark, d), table, "2023-01-02", "2023-03-31")
+    after = sorted(map(tuple, sinks.read_price_table(spark, table).select("ticker", "date", "close", "fetched_at").collect()))
+    assert after == before
