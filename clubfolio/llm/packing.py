@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubfolio.llm.ranks import rank_within
+from clubfolio.llm.tokens import token_pieces
 from clubfolio.sources.sinks import materialize
 
 Pattern = tuple[tuple[int, int], ...]
@@ -163,12 +164,13 @@ def pack_pieces(pieces: DataFrame, key: list[str], capacity: int = 1024, rows_pe
 def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2, folder: str | None = None) -> DataFrame:
     """Pack whole documents as token pieces; see ``token_pieces`` and ``pack_pieces``.
 
-    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset.
-    The ids themselves are not shuffled: ``token_pieces`` gives them again for
-    the same documents.
+    Returns doc_id, piece, start, length, ids, sequence_id and offset.  The ids
+    of a sequence's pieces, joined in the order of ``offset``, are the sequence.
     """
-    from clubfolio.llm.tokens import token_pieces
+    return pack_pieces(materialize(token_pieces(docs, capacity, end_id, folder)), ["doc_id", "piece"], capacity)
 
-    pieces = materialize(token_pieces(docs, capacity, end_id, folder)
-                         .select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
-    return pack_pieces(pieces, ["doc_id", "piece"], capacity)
+
+def packing_digest(docs: DataFrame, capacity: int = 1024, end_id: int = 2, folder: str | None = None) -> DataFrame:
+    """Where ``pack_documents`` puts every piece, with the checksum ``ids_crc32`` in place of the ids."""
+    pieces = token_pieces(docs, capacity, end_id, folder).select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack_pieces(materialize(pieces), ["doc_id", "piece"], capacity)

@@ -31,8 +31,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token pieces of all documents, packed into sequences of 1024: see ``packing.pack_documents``."""
-    return packing.pack_documents(_table(spark, data_dir, "documents"))
+    """Places of all documents' token pieces in sequences of 1024: see ``packing.packing_digest``."""
+    return packing.packing_digest(_table(spark, data_dir, "documents"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

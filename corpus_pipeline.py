@@ -42,7 +42,7 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place the documents' tokens in sequences of 1024."""
+    """Pack the documents' token ids into sequences of 1024."""
     return packing.pack_documents(docs)
 
 
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table and return the packed pieces."""
+    """Apply all stages to the documents table and return the packed pieces with their token ids."""
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir))

@@ -270,3 +270,16 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, data_dir_for):
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "kept"]
         assert docs.count() > 500
     assert corpus_pipeline.STAGES[-1][1](spark, docs, data).count() >= docs.count()
+
+
+def test_pipeline_ends_in_sequences_of_token_ids(spark, docs):
+    import corpus_pipeline
+
+    twice = docs.unionByName(docs.filter("doc_id % 2 = 0"))
+    want = Counter(np.frombuffer(b"".join(r.ids for r in tokens.token_pieces(twice).collect()), "<u4").tolist())
+    sequences = defaultdict(list)
+    for r in sorted(corpus_pipeline.STAGES[-1][1](spark, twice, "").collect(), key=lambda r: (r.sequence_id, r.offset)):
+        assert r.offset == len(sequences[r.sequence_id])
+        sequences[r.sequence_id] += np.frombuffer(r.ids, "<u4").tolist()
+    assert max(map(len, sequences.values())) <= 1024
+    assert sum(map(Counter, sequences.values()), Counter()) == want
