@@ -2,15 +2,16 @@
 
 A chosen-path join.  Each text is reduced to MinHash values, which two texts
 share as often as they share shingles.  A run puts texts into buckets by one
-sampled value and splits buckets that are still large by further values; small
+sampled value and splits buckets that are still large by a second one; small
 buckets are compared by brute force.  Runs are repeated until a pair at the
 threshold is missed with a chance below ``1 - recall``.  Pairs that look alike
 by their MinHash values are then checked on their exact shingle sets.
 
 Equal texts take part once, with the number of their copies.  A pair that
-meets in several runs counts in the first.  Buckets that splitting cannot
-reduce, such as thousands of near copies, are compared in pairs of blocks, so
-no task holds more than two blocks.
+meets in several runs counts in the first.  Buckets that stay large, such as
+thousands of near copies, are compared in pairs of blocks, so no task holds more
+than two blocks.  Splitting them further would part pairs at the threshold more
+often than the number of runs allows for.
 """
 
 from __future__ import annotations
@@ -30,7 +31,8 @@ from clubfolio.sources.sinks import materialize
 
 SHINGLE_WORDS = 5
 VALUES = 64
-LEVELS = 4
+#: A run's buckets share at most so many values; the number of runs follows from it.
+LEVELS = 2
 SPLIT_ABOVE = 8192
 BLOCK = 2048
 #: How far below the threshold a pair's share of equal MinHash values may lie: five standard deviations.
@@ -199,7 +201,7 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, recall: float = 0
     included).  Texts that are null or have no word are linked to none.  Pairs
     at the threshold are found with a chance of at least ``recall``.
     """
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**2)) + 1
+    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**LEVELS)) + 1
     printed = docs.select("doc_id", "text", F.unhex(F.md5(F.col("text").cast("binary"))).alias("print"))
     signed = materialize(printed.filter(F.col("text").isNotNull())
                          .mapInArrow(_signatures, "doc_id long, print binary, values array<int>"))

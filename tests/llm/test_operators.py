@@ -154,6 +154,17 @@ def test_large_buckets_are_split_and_compared_in_blocks(spark, docs, monkeypatch
     assert rows_of(similar.similar_documents(docs), "doc_id", "class_id", "n_links") == want
 
 
+def test_split_buckets_keep_pairs_at_the_threshold(spark, monkeypatch):
+    rng = random.Random(11)
+    rows = []
+    for i in range(0, 3000, 2):  # made-up pairs that share 50 of 62 shingles
+        words = [f"w{rng.randrange(10**9)}" for _ in range(66)]
+        rows += [(i, " ".join(words[:60])), (i + 1, " ".join(words[:54] + words[60:]))]
+    monkeypatch.setattr(similar, "SPLIT_ABOVE", 1)
+    found = similar.similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).filter("n_links = 1").count()
+    assert found >= 0.999 * len(rows)
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     assert rows_of(components.smallest_members(edges), "node", "root") == {
