@@ -12,6 +12,10 @@ earlier in the same document.
   shard of its anchor.  There the windows that do recur are confirmed word by
   word and compiled into an Aho-Corasick automaton, and the shard's segments
   stream through it, which locates every occurrence.
+* An anchor that stands in very many places has too many segments for one
+  shard.  Its windows are counted across all tasks first, which also gives their
+  earliest places; its segments then stay in the parts where they were read, and
+  each part streams through an automaton of the recurring windows it holds.
 * The earliest occurrence of a window stays; the others are cut out of their
   documents.
 """
@@ -29,13 +33,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clubfolio.llm.prefilter import likely_members
 from clubfolio.llm.textbytes import Texts, Words, mix, text_slices, whole_groups, whole_windows, window_hashes, words_of
 from clubfolio.sources.sinks import materialize
 
 WINDOW = 20
 ANCHOR_WORDS = 5
 SHARD_SEGMENTS = 2000
-SEGMENT = "anchor long, segment binary, loops boolean, docs array<long>, starts array<int>"
+#: Anchors with more segments than this are dealt over many tasks.
+CROWDED = 10_000
+SEGMENT = "anchor long, segment binary, loops boolean, docs array<long>, starts array<int>, part long"
 
 
 def _segments(texts: Texts) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -81,7 +88,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _recurring_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The segments whose anchor is in their document's list; equal ones of a slice travel as one row."""
+    """The segments whose anchor is in their document's list; equal ones of a slice, which is one part, travel as one row."""
     salt = np.uint64(0x9E3779B97F4A7C15)
     for batch in batches:
         for texts in text_slices(batch["text"]):
@@ -104,8 +111,14 @@ def _recurring_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([k for k, _, _ in found], pa.int64()), pa.array([t for _, _, t in found], pa.binary()),
                      pa.array([loop for _, loop, _ in found]),
-                     pa.ListArray.from_arrays(offsets, pa.array(docs)), pa.ListArray.from_arrays(offsets, pa.array(starts, pa.int32()))],
-                    ["anchor", "segment", "loops", "docs", "starts"])
+                     pa.ListArray.from_arrays(offsets, pa.array(docs)), pa.ListArray.from_arrays(offsets, pa.array(starts, pa.int32())),
+                     pa.array(np.full(len(found), ids[0]))],
+                    ["anchor", "segment", "loops", "docs", "starts", "part"])
+
+
+def _gaps(text: str) -> list[int]:
+    """Where the spaces of a text stand that begins and ends with one."""
+    return list(accumulate((len(word) + 1 for word in text[1:-1].split(" ")), initial=0))
 
 
 class Segment(NamedTuple):
@@ -133,7 +146,7 @@ def repeated_spans(segments: dict[bytes, Segment]) -> Iterator[tuple[int, int, i
             counts[text] = len(places)
             shard.append((text, {len(text) - 1: text.count(" ") - 1}, sorted(places)))
             continue
-        gaps = list(accumulate((len(word) + 1 for word in text[1:-1].split(" ")), initial=0))
+        gaps = _gaps(text)
         for a, b in zip(gaps, gaps[WINDOW:], strict=False):
             counts[text[a:b + 1]] += len(places)
         shard.append((text, {at: i for i, at in enumerate(gaps)}, sorted(places)))
@@ -201,14 +214,87 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = end
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window of a part's segments: how often it stands there, and where first."""
+    for batch in batches:
+        for at in range(0, len(batch), SHARD_SEGMENTS):
+            found: dict[tuple[int, str], tuple[int, tuple[int, int]]] = {}
+            rows = batch.slice(at, SHARD_SEGMENTS)
+            for part, segment, docs, starts in zip(*(rows[c].to_pylist() for c in ("part", "segment", "docs", "starts")), strict=True):
+                text, (doc, start) = f" {segment.decode('latin-1')} ", min(zip(docs, starts, strict=True))
+                gaps = _gaps(text)
+                for i, (a, b) in enumerate(zip(gaps, gaps[WINDOW:], strict=False)):
+                    key, here = (part, text[a + 1:b]), (doc, start + i)
+                    times, first = found.get(key, (0, here))
+                    found[key] = times + len(docs), min(first, here)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part for part, _ in found], pa.int64()), pa.array([w.encode("latin-1") for _, w in found], pa.binary()),
+                 pa.array([n for n, _ in found.values()], pa.int64()), pa.array([doc for _, (doc, _) in found.values()], pa.int64()),
+                 pa.array([start for _, (_, start) in found.values()], pa.int32())],
+                ["part", "window", "n", "doc_id", "start"])
+
+
+def _locate_in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repeats in parts that hold segments and, as phrases, the recurring windows with their earliest places."""
+    import ahocorasick
+
+    for table in whole_groups(batches, "part"):
+        automaton = ahocorasick.Automaton()
+        segments, spans = [], []
+        for text, docs, starts, phrase in zip(*(table[c].to_pylist() for c in ("text", "docs", "starts", "phrase")), strict=True):
+            text = f" {text.decode('latin-1')} "
+            if phrase:
+                automaton.add_word(text, (docs[0], starts[0]))
+            else:
+                segments.append((text, zip(docs, starts, strict=True)))
+        if not len(automaton):
+            continue
+        automaton.make_automaton()
+        for text, places in segments:
+            begins = {at: i - WINDOW for i, at in enumerate(_gaps(text))}
+            hits = [(begins[at], first) for at, first in automaton.iter(text)]
+            for doc, start in places:
+                again = ((begin, begin + WINDOW) for begin, first in hits if first != (doc, start + begin))
+                spans += [(doc, start + begin, start + end) for begin, end in _joined(again)]
+        columns = np.array(spans, np.int64).reshape(-1, 3).T
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["doc_id", "start", "stop"])
+
+
+def _crowded_passages(segments: DataFrame) -> DataFrame:
+    """Spans to remove among segments whose anchors have too many for one task.
+
+    Windows are counted by a hash first, so that few of those that stand once are shuffled as text.
+    """
+    windows = (segments.mapInArrow(_windows, "part long, window binary, n long, doc_id long, start int")
+               .withColumn("print", F.xxhash64("window")))
+    prints = windows.groupBy("print").agg(F.sum("n").alias("n")).filter("n > 1")
+    recurring = likely_members(windows, prints, "print").groupBy("window").agg(
+        F.sum("n").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"), F.collect_set("part").alias("parts")).filter("n > 1")
+    phrases = recurring.select(F.explode("parts").alias("part"), F.col("window").alias("text"), F.array("first.doc_id").alias("docs"),
+                               F.array("first.start").alias("starts"), F.lit(True).alias("phrase"))
+    rows = segments.select("part", F.col("segment").alias("text"), "docs", "starts", F.lit(False).alias("phrase")).unionByName(phrases)
+    return rows.repartition("part").sortWithinPartitions("part").mapInArrow(_locate_in_parts, "doc_id long, start long, stop long")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Word spans to remove from ``docs`` (doc_id, text), as (doc_id, start, stop); spans may overlap."""
     rows = docs.select("doc_id", "text").filter(F.col("text").isNotNull())
     anchors = rows.mapInArrow(_anchors, "doc_id long, anchor long")
-    recurring = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor")
-    lists = materialize(anchors.join(recurring, "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors")))
-    segments = rows.join(lists, "doc_id").mapInArrow(_recurring_segments, SEGMENT)
-    return segments.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_locate, "doc_id long, start long, stop long")
+    recurring = anchors.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    lists = materialize(anchors.join(recurring, "anchor").groupBy("doc_id").agg(
+        F.collect_set(F.when(F.col("n") <= CROWDED, F.col("anchor"))).alias("anchors"),
+        F.collect_set(F.when(F.col("n") > CROWDED, F.col("anchor"))).alias("crowded")))
+
+    def listed(column: str) -> DataFrame:
+        return lists.select("doc_id", F.col(column).alias("anchors")).filter(F.size("anchors") > 0)
+
+    spans = (rows.join(listed("anchors"), "doc_id").mapInArrow(_recurring_segments, SEGMENT).drop("part").repartition("anchor").sortWithinPartitions("anchor")
+             .mapInArrow(_locate, "doc_id long, start long, stop long"))
+    crowded = listed("crowded")
+    if crowded.isEmpty():
+        return spans
+    segments = likely_members(rows, crowded, "doc_id").join(crowded, "doc_id").mapInArrow(_recurring_segments, SEGMENT)
+    return spans.unionByName(_crowded_passages(materialize(segments.drop("anchor", "loops"))))
 
 
 def _flags(n_words: int, spans: list[dict] | None) -> np.ndarray:

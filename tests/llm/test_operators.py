@@ -222,7 +222,9 @@ def test_schedule_is_balanced():
     assert max(loads.values()) - min(loads.values()) <= 1000
 
 
-def test_repeats_match_brute_force(docs):
+@pytest.mark.parametrize("crowded", [10_000, 1, 3])
+def test_repeats_match_brute_force(docs, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     want, seen = {}, set()
     for i, (text,) in sorted(rows_of(docs, "doc_id", "text").items()):
         words = WORD.findall(text or "")
@@ -240,6 +242,21 @@ def test_repeats_match_brute_force(docs):
     assert repeats.repeat_digest(docs.limit(0)).count() == 0
 
 
+def test_common_passage_is_located_by_several_tasks(spark, monkeypatch):
+    rng = random.Random(5)
+    text = lambda n: " ".join(f"w{rng.randrange(10**9)}" for _ in range(n))
+    passage = text(20)  # one window, made up for the test, with other words around it in every document
+    docs = spark.createDataFrame([(i, f"{text(30)} {passage} {text(30)}") for i in range(80)], "doc_id long, text string").repartition(8)
+    monkeypatch.setattr(repeats, "CROWDED", 20, raising=False)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spans = repeats.repeated_passages(docs).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted((r.doc_id, r.start, r.stop) for r in spans) == [(i, 30, 50) for i in range(1, 80)]
+    assert len({r.task for r in spans}) > 1
+
+
 def test_quality_counts_and_missing_labels(spark, docs):
     none = spark.createDataFrame([], "doc_id long, quality int")
     for r in quality.judge_quality(docs, none).collect():
