@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubfolio.llm import language, mixing, packing, quality, repeats, sharding, similar, topk, toxicity, url_filter
+from clubfolio.llm import (exact, language, lexical, mixing, packing, quality, repeats, sharding, similar, topk, toxicity, url_filter,
+                           whitening)
 
 #: Sites that the crawl takes or leaves, and host names that are left wherever they appear.
 URL_RULES = [
@@ -76,3 +77,27 @@ def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What substring deduplication leaves of every document: doc_id, n_words, n_removed, kept_sha256."""
     return repeats.repeat_digest(_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best documents for every benchmark item by its words: see ``lexical.search_documents``."""
+    return lexical.search_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 first whitened components of every vector: see ``whitening.whiten``.
+
+    deviation is a long here, and null where it exceeds one.
+    """
+    whitened = whitening.whiten(_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
+    return whitened.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of every group of equal texts: see ``exact.mark_copies``.
+
+    Half of the documents, by a hash of their id, count as the stored batch
+    that the other half is compared with.
+    """
+    docs = _table(spark, data_dir, "documents")
+    return exact.mark_copies([docs.filter(F.pmod(F.xxhash64("doc_id"), F.lit(2)) == half) for half in (0, 1)])
