@@ -45,9 +45,8 @@ def mix_sources(docs: DataFrame, budget: float = 1.5, most: float = 2.0, weights
                 seed: int = 17, buckets: int = 1024) -> DataFrame:
     """How many words a mix takes of every row of (doc_id, source, size, quality).
 
-    Returns doc_id, size, source, source_size, target, taken and times (copies in
-    the mix).  ``quality``
-    is a positive weight; null counts as 1.  Documents of size 0 are taken
+    Returns doc_id, size, source_size, target, taken, times (copies in the mix)
+    and source.  ``quality`` is a positive weight; null counts as 1.  Documents of size 0 are taken
     with 0 words.  After the prefix that fits the rest of a target, the one
     further document that comes nearest to filling it is added if that helps.
     A source may hold most rows: its keys are summed in ``buckets`` ranges,
@@ -84,7 +83,7 @@ def mix_sources(docs: DataFrame, budget: float = 1.5, most: float = 2.0, weights
             .select("source", "_last.doc_id"))
     return (placed.alias("p").join(last.alias("l"), F.col("p.doc_id") == F.col("l.doc_id"), "left")
             .withColumn("times", (F.col("_epochs") + F.when(F.col("_drawn") | F.col("l.doc_id").isNotNull(), 1).otherwise(0)).cast("long"))
-            .select("p.doc_id", "size", "p.source", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "times"))
+            .select("p.doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "times", "p.source"))
 
 
 def sized_documents(docs: DataFrame) -> DataFrame:

@@ -145,8 +145,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, least_words: int = 50, mos
     none.  Returns doc_id, n_words, word_chars (characters in words), n_symbols,
     n_dup_lines (lines with a word that equal an earlier one), n_repeat_words
     (words in three-word windows found twice or more), base_failed (too short,
-    or too many repeated words), content_share (of words, in content lines) and
-    kept.  The field learns from at most ``rows_per_label`` documents of each
+    or too many repeated words), kept and content_share (of words, in content
+    lines).  The field learns from at most ``rows_per_label`` documents of each
     quality in ``labels``; without both kinds every line counts as content.
     """
     field = train_line_field(labelled_texts(docs, labels, "quality", rows_per_label))
@@ -163,11 +163,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, least_words: int = 50, mos
                 failed = (words < least_words) | (found.counts["n_repeat_words"] > most_repeated * words)
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(texts.first, texts.n), *[pa.array(found.counts[c], pa.int64()) for c in COUNTS],
-                     pa.array(failed), pa.array(share), pa.array(~failed & (share >= least_content))],
-                    ["doc_id", *COUNTS, "base_failed", "content_share", "kept"])
+                     pa.array(failed), pa.array(~failed & (share >= least_content)), pa.array(share)],
+                    ["doc_id", *COUNTS, "base_failed", "kept", "content_share"])
 
     return docs.select("doc_id", "text").mapInArrow(
-        judge, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, content_share double, kept boolean")
+        judge, "doc_id long, " + ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, kept boolean, content_share double")
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

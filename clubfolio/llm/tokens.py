@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +15,13 @@ from pyspark.sql import DataFrame
 #: How the vocabulary splits a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: The fast encoder steps back over white space on its stack, which overflows at nearly a million characters.
+LONG_SPACE = 100_000
+_long_space = re.compile(rf"(?<!\s)\s{{{LONG_SPACE}}}")
+
 
 class Encoder:
-    """Ids of texts; those that name a special token take the tokenizer's own, slower way."""
+    """Ids of texts; those that name a special token or hold very long white space take the tokenizer's own, slower way."""
 
     def __init__(self, ranks: bytes, tokenizer: str):
         import tiktoken
@@ -29,7 +34,8 @@ class Encoder:
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of one text."""
-        if not any(s in text for s in self._special):
+        spacious = len(text) >= LONG_SPACE and _long_space.search(text)
+        if not spacious and not any(s in text for s in self._special):
             return np.array(self._core.encode_ordinary(text), np.uint32)
         if self._exact is None:
             from tokenizers import Tokenizer

@@ -99,6 +99,15 @@ def test_special_token_text_is_encoded_like_the_tokenizer(spark):
     assert 50256 in np.frombuffer(tokens.token_pieces(row).first().ids, "<u4")
 
 
+def test_very_long_white_space_is_encoded_like_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    text = "a" + " " * 1_000_000 + "b\n" + "\t \n" * 100  # made up to go beyond the fast encoder's stack
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = tokens.token_pieces(spark.createDataFrame([(1, text)], "doc_id long, text string")).orderBy("piece").collect()
+    assert np.frombuffer(b"".join(r.ids for r in pieces), "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_packing_plan_is_dense_and_complete(seed):
     lengths = np.random.default_rng(seed).integers(1, 1025 if seed else 300, 5000)
@@ -300,6 +309,20 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, data_dir_for):
     assert corpus_pipeline.STAGES[-1][1](spark, docs, data).count() >= docs.count()
 
 
+def test_pipeline_takes_any_column_names_and_empty_tables(spark, docs, data_dir_for):
+    import corpus_pipeline
+
+    names = ["times", "_cut", "a.b", "copy", "d", "c`"]  # made up to clash with names that stages use
+    rows = docs.select("*", *[F.col("doc_id").alias(n) for n in names])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        out = corpus_pipeline.materialize(stage(spark, rows, data_dir_for("odd")))
+        assert out.columns == rows.columns and out.count() > 0
+        assert all(len(set(r)) == 1 for r in out.select("doc_id", *[F.col(f"`{n.replace('`', '``')}`") for n in names]).collect())
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, rows.limit(0), data_dir_for("odd")).count() == 0
+    assert corpus_pipeline.STAGES[-1][1](spark, rows, "").count() >= rows.count()
+
+
 def test_pipeline_ends_in_sequences_of_token_ids(spark, docs):
     import corpus_pipeline
 
