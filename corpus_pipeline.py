@@ -10,39 +10,64 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubfolio.llm import mixing, packing, quality, repeats, similar
 from clubfolio.sources.sinks import materialize
 
 
+def _column(name: str, table: str = "d") -> Column:
+    """A column of an aliased table, whatever characters its name has."""
+    return F.col(f"{table}.`{name.replace('`', '``')}`")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject.
+
+    Null and empty texts have too few words and go.  Without labels only the
+    counting rules decide; an empty table stays empty.
+    """
     return quality.good_documents(docs, spark.read.parquet(os.path.join(data_dir, "labels.parquet")))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of copies and near copies."""
+    """Keep the first document of every group of copies and near copies.
+
+    Null and empty texts are copies of none and stay; an empty table stays empty.
+    """
     return similar.one_of_each(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages out of texts that stand in an earlier one; no document goes."""
-    cut = repeats.cut_repeats(docs).withColumnRenamed("text", "_cut")
-    return (docs.drop("text").join(cut, "doc_id")
-            .withColumn("text", F.col("_cut")).withColumn("n_chars", F.length("_cut").cast("long")).select(docs.columns))
+    """Cut passages out of texts that stand in an earlier one, and count their characters anew.
+
+    No document goes: a text that is all repeats becomes empty, and null stays
+    null.  An empty table stays empty.
+    """
+    cut = repeats.cut_repeats(docs.select("doc_id", "text")).alias("c")
+    new = {"text": F.col("c.text"), "n_chars": F.length("c.text").cast("long")}
+    return docs.alias("d").join(cut, F.col("d.doc_id") == F.col("c.doc_id")).select(
+        [new.get(name, _column(name)).alias(name) for name in docs.columns])
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Bring sources to their target weights; a document drawn twice is there twice."""
-    drawn = mixing.mix_sources(mixing.sized_documents(docs)).filter("taken > 0").select("doc_id", "times")
-    return (docs.join(drawn, "doc_id")
-            .withColumn("times", F.explode(F.sequence(F.lit(1), F.col("times").cast("int")))).select(docs.columns))
+    """Bring sources to their target weights; a document drawn twice is there twice.
+
+    Documents without words, null texts among them, are never drawn.  A null
+    source is a source of its own; an empty table stays empty.
+    """
+    drawn = mixing.mix_sources(mixing.sized_documents(docs.select("doc_id", "text", "source"))).filter("taken > 0")
+    copies = drawn.select("doc_id", F.explode(F.sequence(F.lit(1), F.col("times").cast("int"))).alias("copy")).alias("m")
+    return docs.alias("d").join(copies, F.col("d.doc_id") == F.col("m.doc_id")).select([_column(name) for name in docs.columns])
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack the documents' token ids into sequences of 1024."""
+    """Pack the documents' token ids into sequences of 1024.
+
+    A null or empty text is one piece with only the end id; an empty table gives
+    no sequences.
+    """
     return packing.pack_documents(docs)
 
 
