@@ -220,6 +220,32 @@ def coverage(usable: DataFrame) -> DataFrame:
     )
 
 
+def stale_spells(closes: DataFrame, days: DataFrame, watched: DataFrame, least: int = 3) -> DataFrame:
+    """Runs of ``least`` or more market days on which a watched ticker has no usable close.
+
+    ``closes`` holds (ticker, date) with a usable close, ``days`` the market
+    days (date) and ``watched`` (ticker, portfolios).  Returns ticker,
+    alert_date (the run's day number ``least``), last_close_date, stale_days,
+    resumed_on and portfolios.  Days before a ticker's first close don't count;
+    a ticker without any close has one run over all market days.
+    """
+    numbered, counts = market_calendar(days)
+    total = sum(n for _, n in counts)
+    numbered = F.broadcast(numbered.select("date", "day_no"))  # one row for each market day
+    order = Window.partitionBy("ticker").orderBy("day_no")
+    closes = closes.select("ticker", "date").distinct()
+    runs = closes.join(numbered, "date").select(
+        "ticker", F.col("date").alias("last_close_date"), F.lead("date").over(order).alias("resumed_on"), F.col("day_no").alias("before"),
+        (F.coalesce(F.lead("day_no").over(order), F.lit(total + 1)) - F.col("day_no") - 1).alias("stale_days"))
+    nothing = F.lit(None).cast("date")
+    never = watched.join(closes, "ticker", "left_anti").select(
+        "ticker", nothing.alias("last_close_date"), nothing.alias("resumed_on"), F.lit(0).cast("long").alias("before"),
+        F.lit(total).cast("long").alias("stale_days"))
+    return (runs.unionByName(never).filter(F.col("stale_days") >= least).withColumn("day_no", F.col("before") + least)
+            .join(numbered, "day_no").join(watched, "ticker")
+            .select("ticker", F.col("date").alias("alert_date"), "last_close_date", "stale_days", "resumed_on", "portfolios"))
+
+
 def quality_profile(bars: DataFrame) -> DataFrame:
     """Per cleaned ticker: deliveries, broken closes, repeats, revisions, late rows, spellings."""
     raw = bars.select(*PRICE_COLUMNS, F.col("ticker").alias("raw_ticker"))

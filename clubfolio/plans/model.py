@@ -13,6 +13,7 @@ from clubfolio.operators import prices as px
 from clubfolio.operators import regression as reg
 from clubfolio.operators import returns as ret
 from clubfolio.operators.macro import monthly_changes
+from clubfolio.operators.optimisation import minimum_variance
 from clubfolio.plans.common import DEFAULT_AS_OF, LOOKBACK_MONTHS, clean_universe, usable_prices
 from clubfolio.sources import handoff, sinks, tables
 from clubfolio.sources.factor_file import read_factor_file
@@ -299,6 +300,12 @@ def holding_contributions(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     return ret.contributions(ret.book_weights(holdings, PID), sinks.materialize(rets), port)
 
 
+def minimum_variance_weights(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Long-only weights with the least variance of monthly returns, beside the variance at today's weights."""
+    _, rets, port = _returns(spark, data_dir, as_of, LOOKBACK_MONTHS)
+    return minimum_variance(rets, sinks.materialize(port))
+
+
 def macro_sensitivity(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """How each portfolio's monthly returns move with the monthly change of each macro series."""
     from clubfolio.plans.macro import macro_monthly_panel

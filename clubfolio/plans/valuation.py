@@ -7,7 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clubfolio.functions import as_date
+from clubfolio.operators import accounts
 from clubfolio.operators import holdings as hold
+from clubfolio.operators import similarity
 from clubfolio.plans.common import DEFAULT_AS_OF, current_positions, usable_prices
 from clubfolio.plans.positions import daily_snapshots
 from clubfolio.sources import sinks, tables
@@ -111,6 +114,32 @@ def portfolio_track_record(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
         "portfolio_id", "period_start", "period_end", "unpriced", "start_value", "end_value", "growth", "index_value")
 
 
+def _snapshots_until(spark: SparkSession, data_dir: str, as_of) -> tuple[DataFrame, DataFrame]:
+    """(snapshots, usable deliveries) dated on or before ``as_of``."""
+    end = F.lit(as_date(as_of))
+    snaps = daily_snapshots(spark, data_dir).filter(F.col("as_of") <= end).select("portfolio_id", "as_of", "ticker", "shares")
+    return sinks.materialize(snaps), usable_prices(spark, data_dir).filter(F.col("date") <= end)
+
+
+def realised_gains(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Gains from the shares each portfolio has sold, matched to its oldest purchases first.
+
+    One row per sale and purchase that match: portfolio_id, ticker, sold_on,
+    bought_on, shares, cost, proceeds and gain; see ``operators.accounts``.
+    """
+    return accounts.realised_gains(*_snapshots_until(spark, data_dir, as_of))
+
+
+def monthly_statements(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Account statement of every portfolio and month, from the positions held at the time."""
+    return accounts.monthly_statements(*_snapshots_until(spark, data_dir, as_of), as_of)
+
+
+def similar_portfolios(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, threshold: float = 0.9) -> DataFrame:
+    """Pairs of portfolios that hold nearly the same in nearly the same weights; see ``operators.similarity``."""
+    return similarity.similar_portfolios(holdings_valuation_per_ticker(spark, data_dir, as_of), threshold)
+
+
 def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover between consecutive valued snapshots of every portfolio."""
     return hold.turnover(holdings_history(spark, data_dir))
@@ -201,7 +230,6 @@ def run_valuation(spark: SparkSession, data_dir: str, positions_root: str, holdi
     portfolios that cannot be valued with their rule to ``violations_root``
     and replaces the holdings CSV table.  Returns the holdings written.
     """
-    from clubfolio.functions import as_date
     from clubfolio.sources import handoff
 
     positions = handoff.read_positions(spark, positions_root).withColumn("as_of", F.lit(as_date(as_of)))
