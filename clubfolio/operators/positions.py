@@ -84,7 +84,7 @@ def export_status(rows: DataFrame) -> DataFrame:
     per_ticker = rows.groupBy("export_id", "portfolio_id", "exported_at", "as_of", "ticker").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("junk").cast("int")).alias("junk_rows"),
-        F.sum((nonblank & (F.col("shares") < 0)).cast("int")).alias("negative_rows"),
+        F.count(F.when(nonblank & (F.col("shares") < 0), F.lit(1))).alias("negative_rows"),
     )
     status = per_ticker.groupBy("export_id", "portfolio_id", "exported_at", "as_of").agg(
         F.sum("junk_rows").alias("junk_rows"),

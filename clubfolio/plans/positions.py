@@ -47,12 +47,14 @@ def run_position_sync(sheets: DataFrame, snapshot_path: str, latest_path: str,
     """The sync job over a batch of sheet exports.
 
     The first rule that each failing export breaks is written, with its rows,
-    to ``violations_path`` when it is given; failing exports are never written.  Passing exports are merged
-    into the snapshot table (a rerun replaces only its portfolio-day), and
-    the latest-positions table is replaced as a whole with each portfolio's
-    newest passing export, as a CSV file with a header.  ``unreadable`` are
-    violations of exports whose rows could not be read; they are reported with
-    the others.  Returns the violations of the failing exports.
+    to ``violations_path`` when it is given; failing exports are never written.
+    Passing exports are merged into the snapshot table (a rerun replaces only
+    its portfolio-day), and the latest-positions table is replaced as a whole
+    with each portfolio's newest passing export, as a CSV file with a header.
+    With ``as_of``, exports after that day don't count for it; give such runs a
+    latest-positions table of their own.  ``unreadable`` are violations of
+    exports whose rows could not be read; they are reported with the others.
+    Returns the violations of the failing exports.
     """
     rows = pos.clean_sheet_rows(sheets)
     status = pos.export_status(rows).persist()
@@ -62,19 +64,35 @@ def run_position_sync(sheets: DataFrame, snapshot_path: str, latest_path: str,
     if violations_path:
         sinks.publish(violations, violations_path)
     sinks.merge_snapshots(pos.snapshots(rows, status), snapshot_path)
-    stored = read_snapshots(sheets.sparkSession, snapshot_path)
-    newest = stored.groupBy("portfolio_id").agg(F.max("as_of").alias("as_of"))
-    if as_of is not None:
-        newest = stored.filter(F.col("as_of") <= F.lit(as_of)).groupBy("portfolio_id").agg(
-            F.max("as_of").alias("as_of"))
-    latest = stored.join(newest, ["portfolio_id", "as_of"]).select(
-        "portfolio_id", F.col("as_of").alias("snapshot_date"), "ticker", "shares", "name", "sector"
-    )
-    handoff.write_positions(latest, latest_path)
+    handoff.write_positions(_newest_positions(status, snapshot_path, latest_path, as_of), latest_path)
     status.unpersist()
     return violations
 
 
+def _newest_positions(status: DataFrame, snapshot_path: str, latest_path: str, as_of) -> DataFrame:
+    """Each portfolio's newest snapshot, after the exports in ``status`` have been merged into the snapshot table.
+
+    A portfolio without a new export keeps its rows of the latest-positions
+    table, and so does one whose new exports are all older.  The others are read
+    from the months of their new exports.  Only a first run, or one for a given
+    ``as_of``, reads the whole snapshot history.
+    """
+    spark = status.sparkSession
+    stored = read_snapshots(spark, snapshot_path)
+    columns = ["portfolio_id", F.col("as_of").alias("snapshot_date"), "ticker", "shares", "name", "sector"]
+    if as_of is not None or not sinks.path_exists(spark, os.path.join(latest_path, "_CURRENT")):
+        known = stored if as_of is None else stored.filter(F.col("as_of") <= F.lit(as_of))
+        newest = known.groupBy("portfolio_id").agg(F.max("as_of").alias("as_of"))
+        return stored.join(newest, ["portfolio_id", "as_of"]).select(*columns)
+    latest = handoff.read_positions(spark, latest_path)
+    dates = latest.groupBy("portfolio_id").agg(F.max("snapshot_date").alias("snapshot_date"))
+    new = status.filter("passed").groupBy("portfolio_id").agg(F.max("as_of").alias("as_of")).join(dates, "portfolio_id", "left").filter(
+        F.col("snapshot_date").isNull() | (F.col("as_of") >= F.col("snapshot_date"))).select("portfolio_id", "as_of")
+    months = [r["month"] for r in new.select(F.trunc("as_of", "month").alias("month")).distinct().collect()]
+    fresh = stored.filter(F.col("month").isin(months)).join(new, ["portfolio_id", "as_of"]).select(*columns)
+    return latest.join(new, "portfolio_id", "left_anti").unionByName(fresh)
+
+
 def read_snapshots(spark: SparkSession, snapshot_path: str) -> DataFrame:
     """The stored snapshot table."""
     return sinks.read_snapshot_table(spark, snapshot_path)

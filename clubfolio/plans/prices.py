@@ -132,12 +132,11 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     )
 
 
-def merge_deliveries(bars: DataFrame, table_path: str, first=None, last=None) -> None:
-    """Merge the usable deliveries fetched on the UTC dates ``first`` to ``last`` into the stored price table.
+def _fetched(bars: DataFrame, first=None, last=None) -> DataFrame:
+    """Deliveries fetched on the UTC dates ``first`` to ``last``.
 
-    The merge is a maximum over (fetched_at, close), so replaying a day changes
-    nothing and one pass over many days equals a pass for each.  The range is
-    tested on ``fetched_at`` itself, so the scan skips other days' row groups.
+    The range is tested on ``fetched_at`` itself, so the scan skips other days'
+    row groups.
     """
     def midnight(day):
         return F.lit(_dt.datetime.combine(as_date(day), _dt.time(), _dt.timezone.utc))
@@ -146,7 +145,29 @@ def merge_deliveries(bars: DataFrame, table_path: str, first=None, last=None) ->
         bars = bars.filter(F.col("fetched_at") >= midnight(first))
     if last is not None:
         bars = bars.filter(F.col("fetched_at") < midnight(as_date(last) + _dt.timedelta(days=1)))
-    sinks.merge_price_rows(px.current_bars(px.usable_deliveries(bars)), table_path)
+    return bars
+
+
+def merge_deliveries(bars: DataFrame, table_path: str, first=None, last=None) -> None:
+    """Merge the usable deliveries fetched on the UTC dates ``first`` to ``last`` into the stored price table.
+
+    The merge is a maximum over (fetched_at, close), so replaying a day changes
+    nothing and one pass over many days equals a pass for each.
+    """
+    sinks.merge_price_rows(px.current_bars(px.usable_deliveries(_fetched(bars, first, last))), table_path)
+
+
+def merge_fetch_day(bars: DataFrame, table_path: str, fetch_date) -> DataFrame:
+    """Merge one fetch day's deliveries into the stored price table and return the bars that changed.
+
+    Columns: fetch_date, ticker, date, change ('inserted' or 'replaced'),
+    old_close, new_close and fetched_at.  Merging a finished day again changes
+    nothing and returns no rows.
+    """
+    usable = px.current_bars(px.usable_deliveries(_fetched(bars, fetch_date, fetch_date)))
+    changes = sinks.price_changes(usable, table_path)
+    sinks.merge_price_rows(usable, table_path)
+    return changes.select(F.lit(as_date(fetch_date)).alias("fetch_date"), *changes.columns)
 
 
 def price_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -161,21 +182,25 @@ def price_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None
     return sinks.read_price_table(spark, path).select(*px.PRICE_COLUMNS)
 
 
-def price_upsert_daily(spark: SparkSession, data_dir: str, fetch_date=None) -> DataFrame:
-    """The bars that each fetch day's merge inserts or replaces, of all days or of ``fetch_date``.
+def price_upsert_daily(spark: SparkSession, data_dir: str, fetch_date=None, table_path: str | None = None) -> DataFrame:
+    """The bars that a fetch day's merge into the stored price table inserts or replaces; by default those of every day.
 
-    A day's winning delivery of a bar replaces the stored one, which is the
-    winner of the last earlier day that had one, so all days are compared in
-    one pass.
+    With ``fetch_date`` that day is merged into the table at ``table_path``, or
+    into a new one that holds all earlier days.  Without it, all days are
+    compared in one pass: a day's winning delivery of a bar replaces the winner
+    of the last earlier day that had one.
     """
     from clubfolio.functions import utc_date
 
-    usable = px.usable_deliveries(tables.price_bars(spark, data_dir))
-    daily = (usable.groupBy(utc_date("fetched_at").alias("fetch_date"), "ticker", "date")
+    bars = tables.price_bars(spark, data_dir)
+    if fetch_date is not None:
+        if table_path is None:
+            table_path = os.path.join(tables.new_work_dir(spark, "price_upsert_daily"), "prices")
+            merge_deliveries(bars, table_path, last=as_date(fetch_date) - _dt.timedelta(days=1))
+        return merge_fetch_day(bars, table_path, fetch_date)
+    daily = (px.usable_deliveries(bars).groupBy(utc_date("fetched_at").alias("fetch_date"), "ticker", "date")
              .agg(F.max(F.struct("fetched_at", "close")).alias("w")))
     stored = F.lag("w.close").over(Window.partitionBy("ticker", "date").orderBy("fetch_date"))
-    changes = daily.withColumn("old_close", stored).select(
+    return daily.withColumn("old_close", stored).select(
         "fetch_date", "ticker", "date", F.when(F.col("old_close").isNull(), "inserted").otherwise("replaced").alias("change"),
         "old_close", F.col("w.close").alias("new_close"), F.col("w.fetched_at").alias("fetched_at"))
-    return changes if fetch_date is None else changes.filter(F.col("fetch_date") == F.lit(fetch_date))
-

@@ -185,8 +185,14 @@ def materialize(df: DataFrame) -> DataFrame:
     path = os.path.join(shared_dir(spark), "clubfolio", "tables", uuid.uuid4().hex)
     if _temporary.get() is not None:
         _temporary.get().append((spark, path))
+    return _store(df, path)
+
+
+def _store(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` to ``path``, by default a new one that outlives ``temporary_tables``, and read it back."""
+    path = path or os.path.join(shared_dir(df.sparkSession), "clubfolio", "tables", uuid.uuid4().hex)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -195,6 +201,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def _stored_months(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows of the months that ``incoming`` touches; a list of months, so other folders are never opened."""
+    return stored.filter(F.col("month").isin([r["month"] for r in incoming.select("month").distinct().collect()]))
+
+
 def _overwrite_partitions(merged: DataFrame, path: str, partition_col: str) -> None:
     # The hint brings a month's rows together, but lets adaptive execution split a large month.
     (merged.hint("rebalance", F.col(partition_col)).write.mode("overwrite")
@@ -255,8 +266,8 @@ def merge_snapshots(snaps: DataFrame, path: str) -> None:
     incoming = snaps.select(*cols).withColumn("month", F.trunc("as_of", "month")).withColumn("_new", F.lit(1))
     exists = path_exists(spark, path)
     if exists:
-        touched = incoming.select("month").distinct()
-        stored = read_snapshot_table(spark, path).join(touched, "month", "left_semi").select(*cols, "month")
+        incoming = materialize(incoming)
+        stored = _stored_months(incoming, read_snapshot_table(spark, path)).select(*cols, "month")
         incoming = incoming.unionByName(stored.withColumn("_new", F.lit(0)))
     keys = ["portfolio_id", "as_of"]
     winners = incoming.groupBy(*keys).agg(F.max(F.struct("exported_at", "export_id", "_new")).alias("w"))
@@ -283,6 +294,26 @@ def latest_delivery(rows: DataFrame, keys=("ticker", "date")) -> DataFrame:
     ).select(*PRICE_COLUMNS)
 
 
+@temporary_tables()
+def price_changes(bars: DataFrame, path: str) -> DataFrame:
+    """What merging ``bars`` into the stored price table would insert or replace, worked out before it does.
+
+    Returns ticker, date, change ('inserted' or 'replaced'), old_close,
+    new_close and fetched_at, written to the shared folder.
+    """
+    spark = bars.sparkSession
+    incoming = materialize(latest_delivery(bars).withColumn("month", F.trunc("date", "month")))
+    stored = spark.createDataFrame([], PRICE_TABLE)
+    if path_exists(spark, path):
+        stored = _stored_months(incoming, read_price_table(spark, path))
+    old = stored.select("ticker", "date", F.struct("fetched_at", "close").alias("old"))
+    later = F.col("old").isNull() | (F.struct("fetched_at", "close") > F.col("old"))
+    changes = incoming.join(old, ["ticker", "date"], "left").filter(later).select(
+        "ticker", "date", F.when(F.col("old").isNull(), "inserted").otherwise("replaced").alias("change"),
+        F.col("old.close").alias("old_close"), F.col("close").alias("new_close"), "fetched_at")
+    return _store(changes)
+
+
 @temporary_tables()
 def merge_price_rows(bars: DataFrame, path: str) -> None:
     """Upsert clean bars into a price table partitioned by month of ``date``.
@@ -296,8 +327,8 @@ def merge_price_rows(bars: DataFrame, path: str) -> None:
     incoming = bars.select(*PRICE_COLUMNS).withColumn("month", F.trunc("date", "month"))
     exists = path_exists(spark, path)
     if exists:
-        touched = incoming.select("month").distinct()
-        stored = read_price_table(spark, path).join(touched, "month", "left_semi")
+        incoming = materialize(incoming)
+        stored = _stored_months(incoming, read_price_table(spark, path))
         incoming = incoming.unionByName(stored.select(*PRICE_COLUMNS, "month"))
     merged = latest_delivery(incoming.drop("month")).withColumn("month", F.trunc("date", "month"))
     _overwrite_partitions(materialize(merged) if exists else merged, path, "month")

@@ -45,6 +45,10 @@ def test_cleaning_a_sheet(spark):
     assert status.passed
 
 
+def test_a_sheet_without_any_share_count_passes(spark):
+    assert pos.export_status(pos.clean_sheet_rows(sheet(spark, [("AAA", "", None, None), ("BBB", None, None, None)]))).first().passed
+
+
 @pytest.mark.parametrize("cells,rule", [
     ([("AAA", "$5", None, None)], "junk_shares"),
     ([("AAA", "(5)", None, None)], "junk_shares"),
