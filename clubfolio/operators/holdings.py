@@ -163,6 +163,28 @@ def sector_weights(holdings_with_sector: DataFrame, keys=("portfolio_id",)) -> D
     )
 
 
+def exposure_rollup(holdings: DataFrame, roles: DataFrame) -> DataFrame:
+    """What all portfolios together hold, by month, sector and role, with subtotals and totals.
+
+    ``holdings`` has portfolio_id, month, ticker, sector and value, one snapshot
+    for each portfolio and month; ``roles`` (portfolio_id, ticker, role) has one
+    role for each.  ``level`` tells subtotals, whose sector or role is null, from
+    groups without a sector or role.  Positions are added up for each portfolio
+    before they are counted at the four levels.
+    """
+    base = holdings.join(roles, ["portfolio_id", "ticker"], "left").groupBy(
+        "month", "portfolio_id", clean_sector("sector").alias("sector"), "role").agg(
+        F.count(F.lit(1)).alias("positions"), F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"))
+    month, sector, role = F.col("month"), F.col("sector"), F.col("role")
+    sums = base.groupingSets([[month, sector, role], [month, sector], [month, role], [month]], month, sector, role).agg(
+        F.grouping_id().alias("left_out"), F.count_distinct("portfolio_id").alias("portfolios"),
+        F.sum("positions").alias("positions"), F.sum("value").alias("value"))
+    level = F.element_at(F.array(*[F.lit(name) for name in ("sector_role", "sector", "role", "total")]), F.col("left_out").cast("int") + 1)
+    total = F.max(F.when(F.col("level") == "total", F.col("value"))).over(Window.partitionBy("month"))
+    return sums.withColumn("level", level).select(
+        "month", "level", "sector", "role", "portfolios", "positions", "value", F.try_divide("value", total).alias("weight"))
+
+
 def concentration(holdings: DataFrame) -> DataFrame:
     """Concentration of each portfolio: Herfindahl index of its weights and the
     effective number of holdings (its inverse), from non-null weights."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubfolio.functions import VALID_ROLES, clean_role, clean_ticker
@@ -59,6 +59,39 @@ def universe_violations(entries: DataFrame) -> DataFrame:
     return blank.unionByName(unknown).unionByName(conflicting)
 
 
+def _with_one_left_out(ticker: Column) -> Column:
+    """The text itself, and every text that is left when one of its characters goes."""
+    gone = F.transform(F.sequence(F.lit(1), F.length(ticker)),
+                       lambda i: F.concat(F.substring(ticker, F.lit(1), i - 1), F.substring(ticker, i + 1, F.length(ticker))))
+    return F.array_distinct(F.concat(F.array(ticker), gone))
+
+
+def _neighbours_swapped(a: Column, b: Column) -> Column:
+    """Whether ``b`` is ``a`` with two neighbouring characters swapped, for texts of equal length."""
+    places = F.when(F.length(a) > 1, F.sequence(F.lit(1), F.length(a) - 1)).otherwise(F.array().cast("array<int>"))
+    return F.exists(places, lambda i: b == F.concat(
+        F.substring(a, F.lit(1), i - 1), F.substring(a, i + 1, F.lit(1)), F.substring(a, i, F.lit(1)), F.substring(a, i + 2, F.length(a))))
+
+
+def one_slip_away(typed: DataFrame, known: DataFrame) -> DataFrame:
+    """(ticker, suggestion): known tickers one slip away from each typed one that isn't known.
+
+    A slip is a character replaced, added or left out, or two neighbours
+    swapped.  Texts one slip apart agree after one character is left out of one
+    or both, so they meet in a join on these shorter texts; what meets there by
+    chance is then compared.
+    """
+    known = known.select(F.col("ticker").alias("suggestion")).distinct()
+    unknown = typed.select("ticker").distinct().join(known, F.col("ticker") == F.col("suggestion"), "left_anti")
+    longest = known.agg(F.coalesce(F.max(F.length("suggestion")), F.lit(0))).first()[0]
+    unknown = unknown.filter(F.length("ticker") <= longest + 1)  # longer ones are more than a slip away
+    a = unknown.select("ticker", F.explode(_with_one_left_out(F.col("ticker"))).alias("shorter"))
+    b = known.select("suggestion", F.explode(_with_one_left_out(F.col("suggestion"))).alias("shorter"))
+    pairs = a.join(b, "shorter").select("ticker", "suggestion").distinct()
+    swapped = (F.length("ticker") == F.length("suggestion")) & _neighbours_swapped(F.col("ticker"), F.col("suggestion"))
+    return pairs.filter((F.levenshtein("ticker", "suggestion") == 1) | swapped)
+
+
 def reconcile(held: DataFrame, tracked: DataFrame) -> DataFrame:
     """Tickers held but not tracked as HOLDING, and tracked as HOLDING but not held."""
     h = held.select("portfolio_id", "ticker").distinct().withColumn("h", F.lit(True))

@@ -12,6 +12,7 @@ from clubfolio.operators import factors as fac
 from clubfolio.operators import prices as px
 from clubfolio.operators import regression as reg
 from clubfolio.operators import returns as ret
+from clubfolio.operators import stability
 from clubfolio.operators.macro import monthly_changes
 from clubfolio.operators.optimisation import minimum_variance
 from clubfolio.plans.common import DEFAULT_AS_OF, LOOKBACK_MONTHS, clean_universe, usable_prices
@@ -249,6 +250,16 @@ def factor_model_history(spark: SparkSession, data_dir: str, months: int = LOOKB
     )
 
 
+def loading_breaks(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, penalty: float | None = None) -> DataFrame:
+    """Months at which a portfolio's alpha or factor loadings changed, with the loadings of each stretch between them."""
+    return stability.loading_breaks(regression_input(spark, data_dir, as_of), penalty=penalty)
+
+
+def alpha_bootstrap_intervals(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Confidence intervals for each portfolio's alpha that assume neither normal nor independent residuals."""
+    return stability.alpha_intervals(*_fits(spark, data_dir, as_of))
+
+
 # --- risk summaries ----------------------------------------------------------------
 
 def historical_value_at_risk(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

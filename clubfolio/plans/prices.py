@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clubfolio.functions import as_date, lookback_start
+from clubfolio.functions import as_date, lookback_start, month_start
 from clubfolio.operators import prices as px
 from clubfolio.plans.common import (
     DEFAULT_AS_OF,
@@ -132,6 +132,39 @@ def approx_return_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
     )
 
 
+def store_return_summaries(returns: DataFrame, path: str, accuracy: int = 800) -> None:
+    """Write one quantile summary for each month of ``returns`` (date, ret); other months' summaries stay as they are.
+
+    A summary has a bounded size whatever the number of returns, and is built
+    before the shuffle.  With ``accuracy`` 800 ranks are off by about 0.3 % of the
+    returns.
+    """
+    summaries = returns.groupBy(month_start("date").alias("month")).agg(
+        F.count("ret").alias("n_returns"), F.kll_sketch_agg_double("ret", F.lit(accuracy)).alias("summary"))
+    (summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(path))
+
+
+def quantiles_from_summaries(spark: SparkSession, path: str, months: int = 12, accuracy: int = 800) -> DataFrame:
+    """Quantiles of the returns in the ``months`` calendar months that end with each stored month, without reading prices."""
+    stored = spark.read.schema("n_returns long, summary binary, month date").parquet(path)
+    ends = F.broadcast(stored.select("month"))  # one row for each month of the feed
+    spans = stored.withColumn("month", F.explode(F.sequence("month", F.add_months("month", months - 1), F.expr("INTERVAL 1 MONTH"))))
+    merged = spans.join(ends, "month", "left_semi").groupBy("month").agg(
+        F.sum("n_returns").alias("n_returns"), F.kll_merge_agg_double("summary", F.lit(accuracy)).alias("summary"))
+    return merged.select("month", "n_returns", *[
+        F.kll_sketch_get_quantile_double("summary", F.lit(p / 100)).alias(f"p{p:02d}") for p in (5, 25, 50, 75, 95)])
+
+
+def return_quantile_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Market-wide quantiles of daily returns over the twelve months up to each month, from stored monthly summaries.
+
+    Columns: month, n_returns (exact) and the estimates p05, p25, p50, p75, p95.
+    """
+    path = os.path.join(work_dir or tables.new_work_dir(spark, "return_quantile_store"), "summaries")
+    store_return_summaries(px.daily_returns(px.clean_closes(usable_prices(spark, data_dir))), path)
+    return quantiles_from_summaries(spark, path)
+
+
 def _fetched(bars: DataFrame, first=None, last=None) -> DataFrame:
     """Deliveries fetched on the UTC dates ``first`` to ``last``.
 

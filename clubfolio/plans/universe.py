@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clubfolio.functions import clean_ticker
 from clubfolio.operators import prices as px
 from clubfolio.operators import universe as uni
 from clubfolio.plans.common import DEFAULT_AS_OF, clean_universe as _clean_universe
 from clubfolio.plans.common import current_positions, usable_prices
-from clubfolio.sources import tables
+from clubfolio.sources import sinks, tables
 
 
 def clean_universe(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,3 +47,16 @@ def universe_unpriced_tickers(spark: SparkSession, data_dir: str, as_of=DEFAULT_
         .join(last, "ticker", "left")
         .select("portfolio_id", "ticker", "role", "last_close_date")
     )
+
+
+def mistyped_tickers(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Tickers that clubs typed and that have no price, with every priced ticker one slip away: portfolio_id, ticker, suggestion.
+
+    Typed are the tickers held now, tracked in the universe lists (whatever
+    the role) and named in the weights kept by hand.
+    """
+    lists = [current_positions(spark, data_dir, as_of), tables.universe_entries(spark, data_dir), tables.model_weights(spark, data_dir)]
+    typed = reduce(DataFrame.unionByName, [t.select("portfolio_id", clean_ticker("ticker").alias("ticker")) for t in lists])
+    typed = sinks.materialize(typed.filter(F.col("ticker") != "").distinct())
+    priced = sinks.materialize(usable_prices(spark, data_dir).select("ticker").distinct())
+    return typed.join(uni.one_slip_away(typed, priced), "ticker").select("portfolio_id", "ticker", "suggestion")

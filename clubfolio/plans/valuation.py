@@ -7,11 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clubfolio.functions import as_date
+from clubfolio.functions import as_date, month_start
 from clubfolio.operators import accounts
 from clubfolio.operators import holdings as hold
 from clubfolio.operators import similarity
-from clubfolio.plans.common import DEFAULT_AS_OF, current_positions, usable_prices
+from clubfolio.plans.common import DEFAULT_AS_OF, clean_universe, current_positions, usable_prices
 from clubfolio.plans.positions import daily_snapshots
 from clubfolio.sources import sinks, tables
 
@@ -140,6 +140,17 @@ def similar_portfolios(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return similarity.similar_portfolios(holdings_valuation_per_ticker(spark, data_dir, as_of), threshold)
 
 
+def exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What all clubs together hold, by month, sector and role in the universe; see ``operators.holdings``.
+
+    A month counts each portfolio's last snapshot that can be valued.
+    """
+    valued = sinks.materialize(hold.value_positions(_history_priced(spark, data_dir)).withColumn("month", month_start("as_of")))
+    last = valued.groupBy("portfolio_id", "month").agg(F.max("as_of").alias("as_of"))
+    roles = clean_universe(spark, data_dir).groupBy("portfolio_id", "ticker").agg(F.min("role").alias("role"))
+    return hold.exposure_rollup(valued.join(last, ["portfolio_id", "month", "as_of"], "left_semi"), roles)
+
+
 def portfolio_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turnover between consecutive valued snapshots of every portfolio."""
     return hold.turnover(holdings_history(spark, data_dir))

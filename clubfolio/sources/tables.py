@@ -57,12 +57,19 @@ FACTOR_LINES = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+MODEL_WEIGHTS = T.StructType([
+    T.StructField("portfolio_id", T.LongType()),
+    T.StructField("ticker", T.StringType()),
+    T.StructField("weight", T.DoubleType()),
+])
+
 SCHEMAS = {
     "position_sheets": POSITION_SHEETS,
     "price_bars": PRICE_BARS,
     "universe_entries": UNIVERSE_ENTRIES,
     "macro_observations": MACRO_OBSERVATIONS,
     "factor_lines": FACTOR_LINES,
+    "model_weights": MODEL_WEIGHTS,
 }
 
 
@@ -101,6 +108,11 @@ def factor_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "factor_lines")
 
 
+def model_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw model_weights table."""
+    return read_table(spark, data_dir, "model_weights")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables.
 

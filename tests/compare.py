@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-RAW_TABLES = ("position_sheets", "price_bars", "universe_entries", "macro_observations", "factor_lines")
+RAW_TABLES = ("position_sheets", "price_bars", "universe_entries", "macro_observations", "factor_lines", "model_weights")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
