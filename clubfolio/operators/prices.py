@@ -25,7 +25,7 @@ import itertools
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubfolio.functions import as_date, clean_ticker, month_start, utc_date
+from clubfolio.functions import as_date, clean_ticker, month_index, month_start, utc_date
 
 PRICE_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume", "fetched_at"]
 
@@ -174,6 +174,17 @@ def monthly_bars(usable: DataFrame, start=None, end=None) -> DataFrame:
     )
 
 
+def monthly_close_series(usable: DataFrame) -> DataFrame:
+    """(ticker, first_index, closes): month-end closes from a ticker's first month to its last, null in months without one.
+
+    ``first_index`` is the first month as ``month_index`` counts it.
+    """
+    bars = monthly_bars(usable).select("ticker", month_index("month").alias("m"), "close").groupBy("ticker").agg(
+        F.min("m").alias("first_index"), F.max("m").alias("last_index"), F.map_from_entries(F.collect_list(F.struct("m", "close"))).alias("by_month"))
+    return bars.select("ticker", "first_index", F.transform(
+        F.sequence("first_index", "last_index"), lambda m: F.try_element_at("by_month", m)).alias("closes"))
+
+
 def revisions(usable: DataFrame) -> DataFrame:
     """Bars with two or more distinct usable closes: first and final versions."""
     first = F.min(F.struct("fetched_at", "close")).alias("first")

@@ -16,7 +16,7 @@ carries look-ahead bias; that is the model's definition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubfolio.operators.skew import fan_out_join
@@ -82,6 +82,36 @@ def portfolio_returns(weights: DataFrame, rets: DataFrame, keys, tol: float = 1e
     )
 
 
+def _months_held(closes) -> Column:
+    """Bit i is set when the i-th close of an array is known; an array has at most 63."""
+    at = F.sequence(F.lit(0), F.size(closes) - 1)
+    return F.aggregate(at, F.lit(0).cast("long"), lambda bits, i: bits.bitwiseOR(
+        F.when(F.get(closes, i).isNotNull(), F.call_function("shiftleft", F.lit(1).cast("long"), i)).otherwise(F.lit(0).cast("long"))))
+
+
+def returns_from_closes(held: DataFrame, keys, tol: float = 1e-6) -> DataFrame:
+    """``portfolio_returns`` of books whose positions carry their month-end closes: (keys..., month, portfolio_return).
+
+    ``held`` has keys, ticker, weight, first_month and closes, an array with one
+    entry for each month from first_month on, null where there is no bar.  The
+    months in which any or all of a book's tickers have a bar are two bit sets,
+    so a position stays one row until the complete months are known, and only
+    these are added up.
+    """
+    keys = list(keys)
+    bits = held.withColumn("bits", _months_held(F.col("closes")))
+    books = bits.groupBy(*keys).agg(
+        F.bit_or("bits").alias("any"), F.bit_and("bits").alias("all"), F.max(F.size("closes")).alias("n"),
+        F.coalesce(F.sum("weight"), F.lit(0.0)).alias("total")).filter(F.abs(F.col("total") - 1) < tol)
+    before = lambda i: F.length(F.bin(F.col("any").bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), i) - 1))) - 1
+    steps = F.filter(F.transform(F.sequence(F.lit(0), F.col("n") - 1), lambda i: F.struct(i.alias("now"), before(i).cast("int").alias("before"))),
+                     lambda s: (s["now"] > 0) & (F.getbit("all", s["now"]) == 1) & (F.getbit("all", s["before"]) == 1))
+    ret = F.try_divide(F.get("closes", F.col("step.now")), F.get("closes", F.col("step.before"))) - F.lit(1.0)
+    return (held.join(books.select(*keys, steps.alias("steps")), keys).withColumn("step", F.explode("steps"))
+            .groupBy(*keys, F.add_months("first_month", F.col("step.now")).alias("month"))
+            .agg(F.sum(F.col("weight") * ret).alias("portfolio_return")))
+
+
 def regression_input(port_rets: DataFrame, factors: DataFrame, keys) -> DataFrame:
     """Portfolio returns matched to factor months exactly; excess over the risk-free rate.
 

@@ -210,10 +210,9 @@ def ticker_factor_loadings(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 def factor_model_history(spark: SparkSession, data_dir: str, months: int = LOOKBACK_MONTHS) -> DataFrame:
     """Refit every portfolio's model at each snapshot date with that day's weights.
 
-    Each (portfolio, as_of) is a book.  Month-end bars come from one
-    month-bar table for whole months and, for the as_of month itself, the
-    last clean close on or before as_of; both are joined to the books on
-    (ticker, month), an equi-join whose rows are bounded by the lookback.
+    Each (portfolio, as_of) is a book.  A ticker's month-end closes are one
+    array, which each position is joined to once; its last entry is the last
+    clean close on or before as_of.
     """
     from clubfolio.plans.valuation import holdings_history
 
@@ -221,27 +220,19 @@ def factor_model_history(spark: SparkSession, data_dir: str, months: int = LOOKB
     hist = holdings_history(spark, data_dir)
     weights = sinks.materialize(ret.book_weights(hist, keys))
     usable = usable_prices(spark, data_dir)
-    full = px.monthly_bars(usable).select("ticker", "month", "close")
+    series = px.monthly_close_series(usable)
     closes = px.clean_closes(usable).withColumn("month", F.trunc("date", "month"))
-    ticker_asof = weights.select("ticker", "as_of").distinct().withColumn("month", F.trunc("as_of", "month"))
     partial = (
-        closes.join(ticker_asof, ["ticker", "month"])
+        closes.join(weights.select("ticker", "as_of").distinct().withColumn("month", F.trunc("as_of", "month")), ["ticker", "month"])
         .filter(F.col("date") <= F.col("as_of"))
-        .groupBy("ticker", "as_of", "month")
-        .agg(F.max(F.struct("date", "close")).alias("w"))
-        .select("ticker", "as_of", "month", F.col("w.close").alias("close"))
+        .groupBy("ticker", "as_of")
+        .agg(F.max(F.struct("date", "close"))["close"].alias("last_close"))
     )
-    book_months = weights.select(
-        *keys, "ticker",
-        F.explode(F.sequence(lookback_start_col("as_of", months), F.trunc("as_of", "month"),
-                             F.expr("INTERVAL 1 MONTH"))).alias("month"),
-    )
-    whole = book_months.filter(F.col("month") < F.trunc("as_of", "month")).join(full, ["ticker", "month"])
-    last = book_months.filter(F.col("month") == F.trunc("as_of", "month")).join(
-        partial, ["ticker", "as_of", "month"])
-    bars = sinks.materialize(whole.unionByName(last))
-    rets = ret.ticker_returns(bars, keys)
-    port = ret.portfolio_returns(weights, rets, keys)
+    start = lookback_start_col("as_of", months)
+    whole = F.transform(F.sequence(month_index(start), month_index("as_of") - 1), lambda m: F.get("closes", m - F.col("first_index")))
+    held = weights.join(series, "ticker").join(partial, ["ticker", "as_of"], "left").select(
+        *keys, "ticker", "weight", start.alias("first_month"), F.concat(whole, F.array("last_close")).alias("closes"))
+    port = ret.returns_from_closes(sinks.materialize(held), keys)
     rows = ret.regression_input(port, factor_file_load(spark, data_dir), keys)
     books = hist.select(*keys).distinct()
     fits = reg.solve(books.join(reg.moments(rows, keys), keys, "left").fillna({"n": 0}))

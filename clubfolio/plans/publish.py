@@ -14,9 +14,10 @@ from clubfolio.sources import handoff, sinks, tables
 
 @sinks.temporary_tables()
 def write_cleaned_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         as_of=DEFAULT_AS_OF) -> DataFrame:
+                         as_of=DEFAULT_AS_OF, holdings: DataFrame | None = None) -> DataFrame:
     """Publish clean prices (partitioned by year), holdings and universe; return prices read back.
 
+    ``holdings`` may pass in the holdings that the valuation job has stored.
     Each table is published as a new version and then pointed to, so a
     failed write leaves the previous tables readable.
     """
@@ -29,7 +30,7 @@ def write_cleaned_tables(spark: SparkSession, data_dir: str, out_dir: str | None
     check_unique_bars(prices)
     prices_root = os.path.join(out_dir, "prices")
     sinks.publish(prices.withColumn("year", F.year("date")), prices_root, partition_by=["year"])
-    sinks.publish(holdings_valuation(spark, data_dir, as_of), os.path.join(out_dir, "holdings"))
+    sinks.publish(holdings if holdings is not None else holdings_valuation(spark, data_dir, as_of), os.path.join(out_dir, "holdings"))
     sinks.publish(clean_universe(spark, data_dir), os.path.join(out_dir, "universe"))
     return sinks.read_published(spark, prices_root).select(
         "ticker", "date", "open", "high", "low", "close", "volume", "fetched_at",
@@ -69,8 +70,8 @@ def nightly_portfolio_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Run the club's whole workload for one date and return what each step wrote.
 
     Steps, each reading what the previous one handed on: sync sheets into
-    snapshots and the latest-positions CSV; publish clean prices, holdings
-    and universe; value the synced positions into the holdings CSV; fit every
+    snapshots and the latest-positions CSV; value the synced positions into
+    the holdings CSV; publish clean prices, holdings and universe; fit every
     portfolio's model from those weights and publish coefficients, fit
     statistics and residual diagnostics; align macro series with the factor
     months; write the dashboard exports.  The summary has one row per table
@@ -93,15 +94,15 @@ def nightly_portfolio_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     record("sync", "snapshots", sinks.read_snapshot_table(spark, os.path.join(sync_dir, "snapshots")),
            os.path.join(sync_dir, "snapshots"))
 
-    cleaned = write_cleaned_tables(spark, data_dir, os.path.join(out_dir, "cleaned"), as_of)
-    record("prices", "prices", cleaned, os.path.join(out_dir, "cleaned", "prices"))
-
     holdings = valuation.run_valuation(
         spark, data_dir, os.path.join(sync_dir, "positions_latest"),
         os.path.join(out_dir, "valuation", "holdings_latest"),
         os.path.join(out_dir, "valuation", "violations"), as_of)
     record("valuation", "holdings", holdings, os.path.join(out_dir, "valuation", "holdings_latest"))
 
+    cleaned = write_cleaned_tables(spark, data_dir, os.path.join(out_dir, "cleaned"), as_of, holdings)
+    record("prices", "prices", cleaned, os.path.join(out_dir, "cleaned", "prices"))
+
     written = model.run_factor_model(spark, data_dir, os.path.join(out_dir, "valuation", "holdings_latest"),
                                      os.path.join(out_dir, "model"), as_of)
     for name, path in written.items():
@@ -112,9 +113,9 @@ def nightly_portfolio_run(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     export_dir = os.path.join(out_dir, "exports")
     summary_df = valuation.portfolio_summary_export(spark, data_dir, as_of,
-                                                    os.path.join(export_dir, "portfolio_summary"))
+                                                    os.path.join(export_dir, "portfolio_summary"), holdings)
     record("exports", "portfolio_summary", summary_df, os.path.join(export_dir, "portfolio_summary"))
-    current = valuation.positions_current_export(spark, data_dir, as_of,
-                                                 os.path.join(export_dir, "positions_current"))
+    held = handoff.read_positions(spark, os.path.join(sync_dir, "positions_latest"))
+    current = valuation.positions_current_export(spark, data_dir, as_of, os.path.join(export_dir, "positions_current"), holdings, held)
     record("exports", "positions_current", current, os.path.join(export_dir, "positions_current"))
     return spark.createDataFrame(summary, RUN_SUMMARY)

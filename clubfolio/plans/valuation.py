@@ -191,10 +191,13 @@ def portfolio_summary(holdings: DataFrame) -> DataFrame:
 
 @sinks.temporary_tables()
 def portfolio_summary_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                             export_dir: str | None = None) -> DataFrame:
-    """Write the dashboard summary as one CSV file with a header; return what was written."""
+                             export_dir: str | None = None, holdings: DataFrame | None = None) -> DataFrame:
+    """Write the dashboard summary as one CSV file with a header; return what was written.
+
+    ``holdings`` may pass in the valued holdings that another job has stored.
+    """
     export_dir = export_dir or os.path.join(tables.new_work_dir(spark, "exports"), "portfolio_summary")
-    summary = portfolio_summary(holdings_valuation(spark, data_dir, as_of))
+    summary = portfolio_summary(holdings if holdings is not None else holdings_valuation(spark, data_dir, as_of))
     sinks.publish(summary, export_dir, fmt="csv", single_file=True)
     return sinks.read_published(spark, export_dir, fmt="csv", schema=summary.schema)
 
@@ -208,12 +211,15 @@ def positions_current(holdings: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 @sinks.temporary_tables()
-def positions_current_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
-                             export_dir: str | None = None) -> DataFrame:
-    """Write current positions with prices and weights as one CSV file; return what was written."""
+def positions_current_export(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, export_dir: str | None = None,
+                             holdings: DataFrame | None = None, positions: DataFrame | None = None) -> DataFrame:
+    """Write current positions with prices and weights as one CSV file; return what was written.
+
+    ``holdings`` and ``positions`` may pass in what other jobs have stored.
+    """
     export_dir = export_dir or os.path.join(tables.new_work_dir(spark, "exports"), "positions_current")
-    p = current_positions(spark, data_dir, as_of)
-    out = positions_current(holdings_valuation(spark, data_dir, as_of, p), p)
+    p = positions if positions is not None else current_positions(spark, data_dir, as_of)
+    out = positions_current(holdings if holdings is not None else holdings_valuation(spark, data_dir, as_of, p), p)
     sinks.publish(out, export_dir, fmt="csv", single_file=True)
     return sinks.read_published(spark, export_dir, fmt="csv", schema=out.schema)
 

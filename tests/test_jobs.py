@@ -1,9 +1,11 @@
 """The chained nightly run hands tables from job to job."""
 
+import os
 import tempfile
 
 from clubfolio.plans import publish
 from clubfolio.sources import handoff, sinks
+from tests.compare import assert_same_rows
 
 
 def test_nightly_run_chains_the_jobs(spark, data_dir_for):
@@ -17,6 +19,13 @@ def test_nightly_run_chains_the_jobs(spark, data_dir_for):
     books = holdings.select("portfolio_id").distinct().count()
     assert coef.count() == 4 * books
     assert summary[("exports", "portfolio_summary")].rows == books
+    # Every later table says the same as the stored holdings.
+    want = holdings.select("portfolio_id", "ticker", "value", "weight").toPandas()
+    published = sinks.read_published(spark, os.path.join(out, "cleaned", "holdings"))
+    exported = sinks.read_published(spark, summary[("exports", "positions_current")].path, "csv",
+                                    "portfolio_id long, as_of date, ticker string, name string, sector string, shares double, price double, value double, weight double")
+    for table in (published, exported):
+        assert_same_rows(table.select("portfolio_id", "ticker", "value", "weight"), want)
 
 
 def test_handoff_chain_matches_direct_results(spark, data_dir_for):
