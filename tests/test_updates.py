@@ -122,3 +122,16 @@ def test_omnibus_of_a_published_example(spark):
                                  "g int, month int, excess_return double, mkt_rf double, smb double, hml double")
     got = reg.residual_diagnostics(rows, reg.group_fit(rows, ["g"]), ["g"]).first()
     assert got.omnibus == pytest.approx(14.75, abs=0.1) and got.omnibus_p_value == pytest.approx(0.0006, abs=1e-4)
+
+
+def test_macro_revisions_of_invented_observations(spark):
+    day = lambda n: dt.date(2025, 1, n)
+    observed = spark.createDataFrame([
+        ("A", "2024-12-01", "1.0", day(5)), ("A", "2024-12-01", "1.50", day(9)), ("A", "2024-12-01", "1.2", day(7)),
+        ("B", "2024-12-01", "2", day(5)), ("B", "2024-12-01", " 2.0 ", day(6)),
+        ("C", "2024-12-01", ".", day(5)), ("C", "2024-12-01", "3", day(6)), ("D", "2024-12-01", "4", day(5)), ("A", "2024-11-01", "4", day(5)),
+    ], "series_id string, observation_date string, value string, vintage_date date")
+    got = {r.series_id: (r.vintages, r.first_vintage, r.latest_vintage, r.first_value, r.latest_value, r.changed)
+           for r in macro.revisions(observed).collect()}
+    assert got == {"A": (3, day(5), day(9), "1.0", "1.50", True), "B": (2, day(5), day(6), "2", " 2.0 ", False),
+                   "C": (2, day(5), day(6), ".", "3", True)}
