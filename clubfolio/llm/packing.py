@@ -2,12 +2,13 @@
 
 The configuration linear program has a variable for each way to fill a
 sequence with lengths and asks that every length be covered.  It is solved by
-multiplicative weights: lengths that lag behind get a higher price, and a
-knapsack over the capacity finds the most valuable filling at these prices.
-Each filling is used a whole number of times, rounded down, and what no dense
-filling covers is packed by best fit, longest first.  The histogram has at most ``capacity`` rows, so planning costs the
-same for any number of pieces; Spark then only numbers the pieces of each
-length and looks up their places.
+multiplicative weights: the price of a length falls with each filling that
+holds it, and a knapsack over the capacity finds the dearest filling at these
+prices.  The fractional amounts of the fillings are scaled to the histogram and
+rounded down, and what they leave is packed by best fit, longest first.  The
+histogram has at most ``capacity`` rows, so planning costs the same for any
+number of pieces; Spark then only numbers the pieces of each length and looks
+up their places.
 """
 
 from __future__ import annotations
@@ -51,31 +52,40 @@ def dearest_filling(lengths: np.ndarray, prices: np.ndarray, supply: np.ndarray,
     return tuple((int(lengths[i]), min(n, int(supply[i]))) for i, n in sorted(copies.items(), reverse=True) if supply[i])
 
 
-def solve_configurations(histogram: dict[int, int], capacity: int, steps: int = 400, rate: float = 0.01) -> list[tuple[Pattern, int]]:
-    """Fillings and how often to use each; no length is used beyond its count.
+def solve_configurations(histogram: dict[int, int], capacity: int, steps: int = 250, rate: float = 1.0) -> dict[Pattern, float]:
+    """Fillings and the fractional number of sequences that use each; together they hold as much as the histogram.
 
-    Every step buys the dearest filling as often as its lengths last, rounded
-    down.  Long pieces start with a higher price for their length, since they
-    leave fewer choices, and what stays uncovered gets dearer with each step.
+    A length's weight is multiplied by exp(-rate * gain) whenever a filling
+    covers more of it, measured in average coverages.  Long pieces start with a
+    higher price for their length, since they leave fewer choices.
     """
+    if not histogram:
+        return {}
     lengths = np.array(sorted(histogram), np.int64)
-    left = np.array([histogram[x] for x in lengths], np.int64)
-    prices = lengths * (1 + lengths / capacity)
-    used: list[tuple[Pattern, int]] = []
+    supply = np.array([histogram[x] for x in lengths], np.int64)
+    value = np.log(lengths * (1 + lengths / capacity))
+    covered = np.zeros(len(lengths))
+    used: dict[Pattern, int] = {}
     for _ in range(steps):
-        open_ = np.flatnonzero(left)
-        if not len(open_):
-            break
-        filling = dearest_filling(lengths[open_], prices[open_] / prices[open_].max(), left[open_], capacity)
-        if capacity - sum(x * n for x, n in filling) > capacity // 128:
-            break
-        rows = np.searchsorted(lengths, [x for x, _ in filling])
-        each = np.array([n for _, n in filling])
-        times = int((left[rows] // each).min())
-        left[rows] -= each * times
-        used.append((filling, times))
-        prices = prices * np.where(left > 0, 1 + rate * left / np.maximum(left.max(), 1), 1)
-    return used
+        weight = value - rate * covered / supply * supply.sum() / max(covered.sum(), 1)
+        filling = dearest_filling(lengths, np.exp(weight - weight.max()), supply, capacity)
+        used[filling] = used.get(filling, 0) + 1
+        covered[np.searchsorted(lengths, [x for x, _ in filling])] += [n for _, n in filling]
+    scale = (lengths * supply).sum() / (lengths * covered).sum()
+    return {filling: times * scale for filling, times in used.items()}
+
+
+def round_down(fillings: dict[Pattern, float], histogram: dict[int, int]) -> list[tuple[Pattern, int]]:
+    """Whole numbers of sequences for each filling, most used first; no length is used beyond its count."""
+    left = dict(histogram)
+    plan = []
+    for filling, amount in sorted(fillings.items(), key=lambda f: (-f[1], f[0])):
+        times = min(int(amount), *[left[x] // n for x, n in filling])
+        if times > 0:
+            plan.append((filling, times))
+            for x, n in filling:
+                left[x] -= n * times
+    return plan
 
 
 def best_fit(histogram: dict[int, int], capacity: int) -> list[tuple[Pattern, int]]:
@@ -116,7 +126,7 @@ def plan_packing(histogram: dict[int, int], capacity: int) -> list[tuple[Pattern
     """Fillings and how many sequences use each; together they hold every piece exactly once."""
     left = {x: n for x, n in histogram.items() if n and x < capacity}
     plan = [(((capacity, 1),), histogram[capacity])] if histogram.get(capacity) else []
-    for filling, many in solve_configurations(left, capacity):
+    for filling, many in round_down(solve_configurations(left, capacity), left):
         plan.append((filling, many))
         for x, n in filling:
             left[x] -= n * many

@@ -122,6 +122,36 @@ def test_packing_plan_is_dense_and_complete(seed):
     assert sum(m for _, m in plan) <= 1.03 * max(lengths.sum() / 1024, (lengths > 512).sum()) + 1
 
 
+def fewest_sequences(pieces, capacity):
+    """The exact optimum for a few pieces: sets of pieces that fit together, by dynamic programming over subsets."""
+    best = [(0, 0)] + [(len(pieces), capacity)] * (2 ** len(pieces) - 1)
+    for chosen in range(1, len(best)):
+        for i, size in enumerate(pieces):
+            if chosen >> i & 1:
+                full, used = best[chosen ^ 1 << i]
+                best[chosen] = min(best[chosen], (full, used + size) if full and used + size <= capacity else (full + 1, size))
+    return best[-1][0]
+
+
+def test_packing_plan_against_the_exact_optimum():
+    rng, extra = random.Random(8), 0
+    for _ in range(40):
+        pieces = [rng.randrange(1, 21) for _ in range(rng.randrange(1, 11))]
+        plan = packing.plan_packing(Counter(pieces), 20)
+        assert sum((Counter({x: n * many for x, n in filling}) for filling, many in plan), Counter()) == Counter(pieces)
+        extra += sum(many for _, many in plan) - fewest_sequences(pieces, 20)
+    assert extra <= 2
+
+
+def test_fractional_fillings_cover_the_lengths_evenly():
+    histogram = {600: 500, 400: 500, 300: 900, 100: 300}  # 600 + 400 and 300 * 3 + 100 fill 1000 without waste
+    fillings = packing.solve_configurations(histogram, 1000)
+    assert sum(fillings.values()) == pytest.approx(800, rel=0.02)
+    for length, n in histogram.items():
+        assert sum(amount * dict(filling).get(length, 0) for filling, amount in fillings.items()) == pytest.approx(n, rel=0.15)
+    assert sum(many for _, many in packing.round_down(fillings, histogram)) > 0.85 * 800
+
+
 def test_top_k_matches_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = [(i, rng.integers(-2, 3, 5).astype(float).tolist()) for i in range(60)]
