@@ -214,41 +214,54 @@ def _locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = end
 
 
+def _prints(text: str) -> Iterator[tuple[int, str, bytes]]:
+    """Number, text (with the spaces around it) and 128-bit hash of every window of a segment."""
+    gaps = _gaps(text)
+    for i, (a, b) in enumerate(zip(gaps, gaps[WINDOW:], strict=False)):
+        window = text[a:b + 1]
+        yield i, window, hashlib.blake2b(window.encode("latin-1"), digest_size=16).digest()
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window of a part's segments: how often it stands there, and where first."""
+    """Every window of a part's segments, as its hash: how often it stands there, and where first."""
     for batch in batches:
         for at in range(0, len(batch), SHARD_SEGMENTS):
-            found: dict[tuple[int, str], tuple[int, tuple[int, int]]] = {}
+            found: dict[tuple[int, bytes], tuple[int, tuple[int, int]]] = {}
             rows = batch.slice(at, SHARD_SEGMENTS)
             for part, segment, docs, starts in zip(*(rows[c].to_pylist() for c in ("part", "segment", "docs", "starts")), strict=True):
-                text, (doc, start) = f" {segment.decode('latin-1')} ", min(zip(docs, starts, strict=True))
-                gaps = _gaps(text)
-                for i, (a, b) in enumerate(zip(gaps, gaps[WINDOW:], strict=False)):
-                    key, here = (part, text[a + 1:b]), (doc, start + i)
-                    times, first = found.get(key, (0, here))
-                    found[key] = times + len(docs), min(first, here)
+                doc, start = min(zip(docs, starts, strict=True))
+                for i, _, window in _prints(f" {segment.decode('latin-1')} "):
+                    times, first = found.get((part, window), (0, (doc, start + i)))
+                    found[part, window] = times + len(docs), min(first, (doc, start + i))
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part for part, _ in found], pa.int64()), pa.array([w.encode("latin-1") for _, w in found], pa.binary()),
+                [pa.array([part for part, _ in found], pa.int64()), pa.array([window for _, window in found], pa.binary()),
                  pa.array([n for n, _ in found.values()], pa.int64()), pa.array([doc for _, (doc, _) in found.values()], pa.int64()),
                  pa.array([start for _, (_, start) in found.values()], pa.int32())],
                 ["part", "window", "n", "doc_id", "start"])
 
 
 def _locate_in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats in parts that hold segments and, as phrases, the recurring windows with their earliest places."""
+    """Repeats in parts that hold segments and the hashes of their recurring windows, with the earliest places of these.
+
+    The part has the windows' text, which goes into its automaton.
+    """
     import ahocorasick
 
     for table in whole_groups(batches, "part"):
-        automaton = ahocorasick.Automaton()
+        first: dict[bytes, tuple[int, int]] = {}
         segments, spans = [], []
-        for text, docs, starts, phrase in zip(*(table[c].to_pylist() for c in ("text", "docs", "starts", "phrase")), strict=True):
-            text = f" {text.decode('latin-1')} "
-            if phrase:
-                automaton.add_word(text, (docs[0], starts[0]))
+        for text, docs, starts, is_print in zip(*(table[c].to_pylist() for c in ("text", "docs", "starts", "is_print")), strict=True):
+            if is_print:
+                first[text] = docs[0], starts[0]
             else:
-                segments.append((text, zip(docs, starts, strict=True)))
-        if not len(automaton):
+                segments.append((f" {text.decode('latin-1')} ", zip(docs, starts, strict=True)))
+        if not first:
             continue
+        automaton = ahocorasick.Automaton()
+        for text, _ in segments:
+            for _, window, digest in _prints(text):
+                if digest in first:
+                    automaton.add_word(window, first[digest])
         automaton.make_automaton()
         for text, places in segments:
             begins = {at: i - WINDOW for i, at in enumerate(_gaps(text))}
@@ -263,16 +276,14 @@ def _locate_in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 def _crowded_passages(segments: DataFrame) -> DataFrame:
     """Spans to remove among segments whose anchors have too many for one task.
 
-    Windows are counted by a hash first, so that few of those that stand once are shuffled as text.
+    Windows are counted and sent back to their parts by a hash alone, one row
+    for each part that holds them.
     """
-    windows = (segments.mapInArrow(_windows, "part long, window binary, n long, doc_id long, start int")
-               .withColumn("print", F.xxhash64("window")))
-    prints = windows.groupBy("print").agg(F.sum("n").alias("n")).filter("n > 1")
-    recurring = likely_members(windows, prints, "print").groupBy("window").agg(
-        F.sum("n").alias("n"), F.min(F.struct("doc_id", "start")).alias("first"), F.collect_set("part").alias("parts")).filter("n > 1")
-    phrases = recurring.select(F.explode("parts").alias("part"), F.col("window").alias("text"), F.array("first.doc_id").alias("docs"),
-                               F.array("first.start").alias("starts"), F.lit(True).alias("phrase"))
-    rows = segments.select("part", F.col("segment").alias("text"), "docs", "starts", F.lit(False).alias("phrase")).unionByName(phrases)
+    windows = materialize(segments.mapInArrow(_windows, "part long, window binary, n long, doc_id long, start int"))
+    recurring = windows.groupBy("window").agg(F.sum("n").alias("n"), F.min(F.struct("doc_id", "start")).alias("first")).filter("n > 1")
+    known = windows.select("part", "window").join(recurring, "window").select(
+        "part", F.col("window").alias("text"), F.array("first.doc_id").alias("docs"), F.array("first.start").alias("starts"), F.lit(True).alias("is_print"))
+    rows = segments.select("part", F.col("segment").alias("text"), "docs", "starts", F.lit(False).alias("is_print")).unionByName(known)
     return rows.repartition("part").sortWithinPartitions("part").mapInArrow(_locate_in_parts, "doc_id long, start long, stop long")
 
 

@@ -35,6 +35,8 @@ VALUES = 64
 LEVELS = 2
 SPLIT_ABOVE = 8192
 BLOCK = 2048
+#: Pairs looked at together; two blocks of near copies have over eight million.
+PAIRS = 1 << 18
 #: How far below the threshold a pair's share of equal MinHash values may lie: five standard deviations.
 SLACK = 5 * math.sqrt(0.8 * 0.2 / VALUES)
 
@@ -151,7 +153,8 @@ def _linked(threshold: float):
                 sizes = np.array([len(s) for s in sets])
                 common = overlaps(sets)
                 a, b = np.nonzero(np.triu(common >= threshold * (sizes[:, None] + sizes - common) - 1e-3, 1))
-                new = _new_pairs(leaves, run, side, a + start, b + start)
+                new = [_new_pairs(leaves, run, side, a[i:i + PAIRS] + start, b[i:i + PAIRS] + start) for i in range(0, len(a), PAIRS)]
+                new = np.concatenate([np.zeros(0, bool), *new])
                 a, b = a[new], b[new]
                 own = copies[start:end]
                 count = np.bincount(a, own[b], end - start) + np.bincount(b, own[a], end - start)
