@@ -35,6 +35,8 @@ VALUES = 64
 LEVELS = 2
 SPLIT_ABOVE = 8192
 BLOCK = 2048
+#: Text whose shingles are hashed together; every byte needs many times its size.
+SIGNED_BYTES = 1 << 18
 #: Pairs looked at together; two blocks of near copies have over eight million.
 PAIRS = 1 << 18
 #: How far below the threshold a pair's share of equal MinHash values may lie: five standard deviations.
@@ -63,7 +65,7 @@ def shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for texts in text_slices(batch["text"]):
+        for texts in text_slices(batch["text"], SIGNED_BYTES):
             hashes, offsets = shingles(texts)
             filled = np.flatnonzero(np.diff(offsets))
             out = np.empty((len(filled), VALUES), np.int32)
