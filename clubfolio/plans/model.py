@@ -14,6 +14,7 @@ from clubfolio.operators import regression as reg
 from clubfolio.operators import returns as ret
 from clubfolio.operators import stability
 from clubfolio.operators.macro import monthly_changes
+from clubfolio.operators.momentum import momentum_factor as momentum_returns
 from clubfolio.operators.optimisation import minimum_variance
 from clubfolio.plans.common import DEFAULT_AS_OF, LOOKBACK_MONTHS, clean_universe, usable_prices
 from clubfolio.sources import handoff, sinks, tables
@@ -55,6 +56,11 @@ def factor_head_tail(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
     return fac.head_tail(factor_file_load(spark, data_dir), n)
 
 
+def momentum_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A monthly momentum factor from the whole price feed, a fourth one beside those of the factor file."""
+    return momentum_returns(usable_prices(spark, data_dir))
+
+
 # --- monthly returns -----------------------------------------------------------
 
 def _holdings(spark, data_dir, as_of):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clubfolio.functions import as_date, month_start
 from clubfolio.operators import accounts
 from clubfolio.operators import holdings as hold
+from clubfolio.operators import rebalancing
 from clubfolio.operators import similarity
 from clubfolio.plans.common import DEFAULT_AS_OF, clean_universe, current_positions, usable_prices
 from clubfolio.plans.positions import daily_snapshots
@@ -140,6 +141,26 @@ def similar_portfolios(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
     return similarity.similar_portfolios(holdings_valuation_per_ticker(spark, data_dir, as_of), threshold)
 
 
+def target_weight_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portfolios whose weights file does not sum to 1 within 1e-6, with the sum; they get no orders."""
+    return rebalancing.checked_targets(tables.model_weights(spark, data_dir)).filter(~F.col("weights_ok")).drop("weights_ok")
+
+
+@sinks.temporary_tables()
+def rebalance_orders(spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Write the orders that bring every portfolio to the weights its club has set; return them as stored.
+
+    Portfolios that are left out because their weights do not sum to 1 are
+    written beside them; see ``operators.rebalancing``.
+    """
+    work_dir = work_dir or tables.new_work_dir(spark, "rebalancing")
+    positions = current_positions(spark, data_dir, as_of).select("portfolio_id", "as_of", "ticker", "shares")
+    orders = rebalancing.rebalance_orders(positions, tables.model_weights(spark, data_dir), usable_prices(spark, data_dir), as_of)
+    sinks.publish(target_weight_violations(spark, data_dir), os.path.join(work_dir, "target_weight_violations"))
+    sinks.publish(orders, os.path.join(work_dir, "orders"))
+    return sinks.read_published(spark, os.path.join(work_dir, "orders"))
+
+
 def exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What all clubs together hold, by month, sector and role in the universe; see ``operators.holdings``.
 
