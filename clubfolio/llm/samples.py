@@ -14,8 +14,8 @@ def fold(key: str, folds: int) -> Column:
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows_per_label: int) -> list[tuple[str, object]]:
-    """Up to ``rows_per_label`` texts of every label value that occurs, as (text, label), to the driver.
+def labelled_rows(docs: DataFrame, labels: DataFrame, label: str, rows_per_label: int) -> DataFrame:
+    """(text, label) of up to ``rows_per_label`` documents of every label value that occurs.
 
     ``labels`` has doc_id and ``label``, with few values.  Rows are picked by
     a hash of doc_id, so a rerun picks the same.  Counts of the labels tell below
@@ -31,5 +31,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows_per_labe
     ordered = Window.partitionBy("label").orderBy("_place", "doc_id")
     picked = (known.join(F.broadcast(counts), "label").filter(enough)
               .withColumn("_row", F.row_number().over(ordered)).filter(F.col("_row") <= rows_per_label).select("doc_id", "label"))
-    rows = docs.filter(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-    return [(r.text, r.label) for r in rows.collect()]
+    return docs.filter(F.col("text").isNotNull()).select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "label")
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, rows_per_label: int) -> list[tuple[str, object]]:
+    """``labelled_rows`` as (text, label) on the driver, for labels with two or three values."""
+    return [(r.text, r.label) for r in labelled_rows(docs, labels, label, rows_per_label).collect()]
