@@ -22,6 +22,7 @@ from __future__ import annotations
 import contextlib
 import contextvars
 import datetime as _dt
+import functools
 import os
 import uuid
 
@@ -172,6 +173,30 @@ def temporary_tables():
             _delete(spark, path)
 
 
+def stored_result(job):
+    """Make a job write its result as a table that stays and remove all tables that it wrote on the way.
+
+    A job's result is lazy and may read its intermediate tables, so they can
+    only go once it is stored.  Within another such job the result is itself an
+    intermediate table and goes with the others.
+    """
+    @functools.wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        outer = _temporary.get()
+        with temporary_tables():
+            result = job(*args, **kwargs)
+            path = _new_path(result.sparkSession)
+            if outer is not None:
+                outer.append((result.sparkSession, path))
+            return _store(result, path)
+
+    return run
+
+
+def _new_path(spark: SparkSession) -> str:
+    return os.path.join(shared_dir(spark), "clubfolio", "tables", uuid.uuid4().hex)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as Parquet in the shared folder and read it back.
 
@@ -182,7 +207,7 @@ def materialize(df: DataFrame) -> DataFrame:
     the optimizer the table's real size, so a small one can be broadcast.
     """
     spark = df.sparkSession
-    path = os.path.join(shared_dir(spark), "clubfolio", "tables", uuid.uuid4().hex)
+    path = _new_path(spark)
     if _temporary.get() is not None:
         _temporary.get().append((spark, path))
     return _store(df, path)
@@ -190,7 +215,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 def _store(df: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``df`` to ``path``, by default a new one that outlives ``temporary_tables``, and read it back."""
-    path = path or os.path.join(shared_dir(df.sparkSession), "clubfolio", "tables", uuid.uuid4().hex)
+    path = path or _new_path(df.sparkSession)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 

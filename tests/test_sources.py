@@ -152,3 +152,22 @@ def test_write_cleaned_tables(spark, data_dir_for):
     prices_dir = sinks.current_version(spark, os.path.join(out, "prices"))
     assert any(name.startswith("year=") for name in os.listdir(prices_dir.replace("file:", "")))
     assert sinks.read_published(spark, os.path.join(out, "universe")).count() > 0
+
+
+def test_stored_result_is_all_that_stays(spark):
+    folder = os.path.join(sinks.shared_dir(spark), "clubfolio", "tables")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+
+    @sinks.stored_result
+    def inner(n):
+        return sinks.materialize(spark.range(n)).filter("id > 0")
+
+    @sinks.stored_result
+    def outer():
+        return inner(5).crossJoin(sinks.materialize(spark.range(2).toDF("other")))
+
+    assert outer().count() == 8
+    assert len(set(os.listdir(folder)) - before) == 1
+    with pytest.raises(ZeroDivisionError):
+        sinks.stored_result(lambda: sinks.materialize(spark.range(1 // 0)))()
+    assert len(set(os.listdir(folder)) - before) == 1
