@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from clubfolio.llm import (components, language, mixing, packing, quality, queries, repeats, sharding, similar, tokens, topk,
                            toxicity, url_filter)
+from clubfolio.sources.sinks import materialize
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -333,7 +334,7 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, data_dir_for):
     data = data_dir_for("odd")
     docs = spark.read.parquet(os.path.join(data, "documents.parquet")).withColumn("kept", F.lit("extra"))
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        docs = corpus_pipeline.materialize(stage(spark, docs, data))
+        docs = materialize(stage(spark, docs, data))
         assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", "kept"]
         assert docs.count() > 500
     assert corpus_pipeline.STAGES[-1][1](spark, docs, data).count() >= docs.count()
@@ -345,7 +346,7 @@ def test_pipeline_takes_any_column_names_and_empty_tables(spark, docs, data_dir_
     names = ["times", "_cut", "a.b", "copy", "d", "c`"]  # made up to clash with names that stages use
     rows = docs.select("*", *[F.col("doc_id").alias(n) for n in names])
     for _, stage in corpus_pipeline.STAGES[:-1]:
-        out = corpus_pipeline.materialize(stage(spark, rows, data_dir_for("odd")))
+        out = materialize(stage(spark, rows, data_dir_for("odd")))
         assert out.columns == rows.columns and out.count() > 0
         assert all(len(set(r)) == 1 for r in out.select("doc_id", *[F.col(f"`{n.replace('`', '``')}`") for n in names]).collect())
     for _, stage in corpus_pipeline.STAGES:
@@ -364,3 +365,13 @@ def test_pipeline_ends_in_sequences_of_token_ids(spark, docs):
         sequences[r.sequence_id] += np.frombuffer(r.ids, "<u4").tolist()
     assert max(map(len, sequences.values())) <= 1024
     assert sum(map(Counter, sequences.values()), Counter()) == want
+
+
+def test_pipeline_leaves_only_its_result(spark, data_dir_for):
+    import corpus_pipeline
+
+    folder = os.path.join(spark.conf.get("spark.checkpoint.dir"), "clubfolio", "tables")
+    before = set(os.listdir(folder)) if os.path.exists(folder) else set()
+    packed = corpus_pipeline.run(spark, data_dir_for("odd"))
+    assert packed.count() > 500
+    assert len(set(os.listdir(folder)) - before) == 1
