@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clubfolio.llm import mixing, packing, quality, repeats, similar
-from clubfolio.sources.sinks import materialize
+from clubfolio.sources.sinks import stored_result
 
 
 def _column(name: str, table: str = "d") -> Column:
@@ -80,9 +80,14 @@ STAGES = [
 ]
 
 
+@stored_result
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table and return the packed pieces with their token ids."""
+    """Apply all stages to the documents table and return the packed pieces with their token ids.
+
+    A stage's intermediate tables are removed when its result is written, and
+    the results of all stages but the last at the end.
+    """
     docs = spark.read.parquet(os.path.join(data_dir, "documents.parquet"))
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
-    return docs
+    for _, stage in STAGES[:-1]:
+        docs = stored_result(stage)(spark, docs, data_dir)
+    return STAGES[-1][1](spark, docs, data_dir)
