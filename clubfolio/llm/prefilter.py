@@ -11,10 +11,14 @@ BITS = 1 << 26
 def likely_members(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
     """The rows of ``rows`` whose ``key`` may be in ``members``; none that is in it gets lost.
 
-    Keys are hashed to a bitmap of 8 MB, which is broadcast.  The more members
-    there are, the fewer other rows it stops, so an exact join has to follow, of
-    what is computed from these rows: Spark would run a join of the rows first.
+    Keys are hashed to a bitmap of 8 MB, which is broadcast, so rows are dropped
+    where they are.  It lets up to an eighth of the other rows through, so an
+    exact join has to follow, of what is computed from these rows: Spark would
+    run a join of the rows first.  More members than the bitmap can tell apart
+    take that join at once, which shuffles the rows but nothing made from them.
     """
+    if members.count() > BITS // 8:
+        return rows.join(members, key, "left_semi")
     place = F.pmod(F.xxhash64(key), F.lit(BITS)) + 1
     bitmap = (members.select(place.alias("_place"))
               .groupBy(F.bitmap_bucket_number("_place").alias("_bucket"))

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clubfolio.llm import (components, language, mixing, packing, quality, queries, repeats, sharding, similar, tokens, topk,
+from clubfolio.llm import (components, language, mixing, packing, prefilter, quality, queries, repeats, sharding, similar, tokens, topk,
                            toxicity, url_filter)
 from clubfolio.sources.sinks import materialize
 
@@ -191,6 +191,7 @@ def test_similar_documents_match_brute_force(docs):
 def test_large_buckets_are_split_and_compared_in_blocks(spark, docs, monkeypatch):
     want = rows_of(similar.similar_documents(docs), "doc_id", "class_id", "n_links")
     monkeypatch.setattr(similar, "BLOCK", 2)
+    monkeypatch.setattr(prefilter, "BITS", 8)  # too small for the members
     assert rows_of(similar.similar_documents(docs), "doc_id", "class_id", "n_links") == want
 
 
@@ -205,6 +206,15 @@ def test_split_buckets_keep_pairs_at_the_threshold(spark, monkeypatch):
     assert found >= 0.999 * len(rows)
 
 
+def test_members_pass_whatever_their_number(spark, monkeypatch):
+    rows = spark.range(3000).select("id", F.lit("x").alias("text"))
+    members = rows.filter("id % 3 = 0").select("id")
+    few = prefilter.likely_members(rows, members, "id")
+    assert few.join(members, "id").count() == 1000 and few.count() < 1010
+    monkeypatch.setattr(prefilter, "BITS", 1 << 10)
+    assert sorted(prefilter.likely_members(rows, members, "id").collect()) == sorted(rows.filter("id % 3 = 0").collect())
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     assert rows_of(components.smallest_members(edges), "node", "root") == {
