@@ -1,9 +1,12 @@
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from clubfolio.sources.tables import SCHEMAS
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -16,6 +19,18 @@ def data_dir_for():
     return pick
 
 
+@pytest.fixture(scope="session")
+def in_part_files(data_dir_for):
+    """The tables of the folder "odd", each stored as a folder of two part files."""
+    top, d = tempfile.mkdtemp(prefix="clubfolio-parts-"), data_dir_for("odd")
+    for name in SCHEMAS:
+        rows = pq.read_table(os.path.join(d, f"{name}.parquet"))
+        os.mkdir(folder := os.path.join(top, f"{name}.parquet"))
+        for i in range(2):
+            pq.write_table(rows.slice(i * (rows.num_rows // 2), None if i else rows.num_rows // 2), os.path.join(folder, f"part-{i}.parquet"))
+    return top
+
+
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="clubfolio-tests-")
