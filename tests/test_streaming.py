@@ -84,6 +84,13 @@ def test_sheet_sync_stream(spark, data_dir_for, work):
     assert violations.filter("rule is null").count() == 0
 
 
+@pytest.mark.parametrize("job, sql", [
+    (jobs.streaming_delivery_monitor, "delivery_monitor"),
+], ids=lambda x: getattr(x, "__name__", ""))
+def test_reads_tables_in_part_files(spark, data_dir_for, in_part_files, job, sql):
+    assert_same_rows(job(spark, in_part_files), duckdb_result(data_dir_for("odd"), reference_sql(sql)))
+
+
 def test_sync_stopped_after_any_day(spark, data_dir_for, work):
     d = data_dir_for("odd")
     stops = [_dt.date(2025, 3, 1), _dt.date(2025, 3, 2), _dt.date(2025, 10, 15)]
