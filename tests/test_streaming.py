@@ -89,6 +89,7 @@ def test_sheet_sync_stream(spark, data_dir_for, work):
     (jobs.streaming_holdings_revaluation, "holdings_at_own_prices"),
     (jobs.streaming_latest_close, "latest_close"),
     (jobs.streaming_price_upsert, "current_bars"),
+    (jobs.streaming_sheet_sync, "daily_snapshots"),
 ], ids=lambda x: getattr(x, "__name__", ""))
 def test_reads_tables_in_part_files(spark, data_dir_for, in_part_files, job, sql):
     assert_same_rows(job(spark, in_part_files), duckdb_result(data_dir_for("odd"), reference_sql(sql)))
