@@ -388,3 +388,17 @@ def test_security_master_takes_the_most_common_spelling(spark):
 def test_t_distribution_against_its_table(spark, df, crit, p):
     row = spark.range(1).select(stats.t_975(F.lit(df)).alias("crit"), stats.t_two_sided_p(F.lit(2.0), F.lit(df)).alias("p")).first()
     assert math.isclose(row.crit, crit, abs_tol=1e-6) and math.isclose(row.p, p, abs_tol=1e-6)
+
+
+@pytest.mark.parametrize("changes, returns, months, correlation, beta", [
+    ([1.0, 2.0, 3.0], [0.1, 0.2, 0.3], 3, 1.0, 0.1),
+    ([1.0, 1.0, 1.0], [0.1, 0.2, 0.4], 3, None, None),
+    ([1.0, 2.0, 4.0], [0.1, 0.1, 0.1], 3, None, None),
+    ([1.0, 1.0], [0.1, 0.2], 2, None, None),
+])
+def test_sensitivity_to_a_constant_series_is_null(spark, changes, returns, months, correlation, beta):
+    month = [dt.date(2024, m, 1) for m in (1, 2, 3)]
+    port = spark.createDataFrame([(1, m, r) for m, r in zip(month, returns)], "portfolio_id long, month date, portfolio_return double")
+    series = spark.createDataFrame([("S", m, c) for m, c in zip(month, changes)], "series_id string, month date, change double")
+    row = ret.sensitivity(port, series).first()
+    assert (row.months, row.correlation, row.beta) == (months, correlation and pytest.approx(correlation), beta and pytest.approx(beta))
