@@ -402,3 +402,14 @@ def test_sensitivity_to_a_constant_series_is_null(spark, changes, returns, month
     series = spark.createDataFrame([("S", m, c) for m, c in zip(month, changes)], "series_id string, month date, change double")
     row = ret.sensitivity(port, series).first()
     assert (row.months, row.correlation, row.beta) == (months, correlation and pytest.approx(correlation), beta and pytest.approx(beta))
+
+
+def test_quality_profile_deals_a_long_feed_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(px, "DELIVERIES_PER_TASK", 10, raising=False)
+    bar = lambda t, d, c, late=0: (t, dt.date(2024, 1, 1) + dt.timedelta(d), c, c, c, c, 1, dt.datetime(2024, 1, 1, 20, tzinfo=dt.timezone.utc) + dt.timedelta(d + late))
+    feed = [bar("AAA", d, 5.0) for d in range(300)] * 2 + [bar(" aaa", 0, 6.0, late=3), bar("AAA", 1, None), bar("AAA", 2, 0.0), bar("BBB", 0, math.nan)]
+    profile = px.quality_profile(spark.createDataFrame(feed, PRICE_BARS))
+    assert {tuple(r) for r in profile.collect()} == {
+        ("AAA", 603, 1, 0, 1, 300, 1, 1, 2, dt.date(2024, 1, 1), dt.date(2024, 10, 26)), ("BBB", 1, 0, 1, 0, 0, 0, 0, 1, None, None)}
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert ", 61), REPARTITION_BY_NUM" in plan
