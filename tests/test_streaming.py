@@ -71,6 +71,13 @@ def test_delivery_monitor_stream(spark, data_dir_for, work):
     assert_same_rows(jobs.delivery_monitor_table(spark, work), duckdb_result(d, reference_sql("delivery_monitor")))
 
 
+def test_delivery_monitor_of_an_empty_feed(spark, work):
+    pq.write_table(pa.table({"ticker": pa.array([], pa.string())}), os.path.join(work, "price_bars.parquet"))
+    got = jobs.streaming_delivery_monitor(spark, work)
+    assert got.columns == ["fetch_date", "deliveries", "unusable", "late", "tickers", "repeats"]
+    assert got.count() == 0
+
+
 def test_sheet_sync_stream(spark, data_dir_for, work):
     d = data_dir_for("odd")
     landing = os.path.join(work, "landing")
